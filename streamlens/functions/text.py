@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # ends.  Spark's own trim() only removes spaces.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def strip_control(col: Column) -> Column:
