@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.operators.grouped import map_sorted_groups
 from streamlens.operators.ordered import lookback_frame, prior_max, seconds_bucket
 from streamlens.sources.topics import ARRIVAL_ORDER
 
@@ -62,6 +63,8 @@ def event_time_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int
 # ---------------------------------------------------------------- anchored --
 
 def _anchor_segment(pdf: pd.DataFrame, timer_ms: int, min_rows: int) -> pd.DataFrame:
+    # Segments are separated by gaps longer than the timer, so chaining
+    # through several of them at once still starts a burst at each segment.
     pdf = pdf.sort_values(["ts_ms", "ingest_time", "kafka_partition", "kafka_offset"], kind="mergesort")
     ts = pdf["ts_ms"].to_numpy()
     fire = np.empty(len(ts), dtype=np.int64)
@@ -95,7 +98,12 @@ def anchored_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int =
     seg = (prior_max(starts, "_start", order=["ts_ms"], bucket=["_tb"], keys=["app_name"],
                      out="segment", inclusive=True)
            .select("app_name", "segment", "kafka_partition", "kafka_offset", "ts_ms", "ingest_time"))
-    fired = seg.groupBy("app_name", "segment").applyInPandas(
+    # Whole segments are grouped by the hour they start in: one Python call
+    # handles many short segments, and a long run of errors is still cut at
+    # every real gap.
+    seg = seg.withColumn("_seg_hour", F.floor(F.col("segment") / F.lit(3_600_000)).cast("bigint"))
+    fired = map_sorted_groups(
+        seg, ["app_name", "_seg_hour"], ["ts_ms", "ingest_time", "kafka_partition", "kafka_offset"],
         lambda pdf: _anchor_segment(pdf, timer_ms, min_rows),
         schema="kafka_partition int, kafka_offset bigint, fire_ms bigint")
     return rows.join(fired, on=["kafka_partition", "kafka_offset"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
@@ -154,7 +162,8 @@ def replay_alerts(errors: DataFrame, sort_by_event_time: bool = False, timer_ms:
         staged = rows.withColumn("_b", seconds_bucket("ingest_time", bucket_seconds))
     seen = prior_max(staged.select("app_name", "ts_ms", *ARRIVAL_ORDER, "_b"), "ts_ms",
                      order=order, bucket=["_b"], out="prior_max_ts", inclusive=False)
-    fired = seen.drop("_b").groupBy("app_name").applyInPandas(
+    fired = map_sorted_groups(
+        seen.drop("_b"), ["app_name"], order,
         lambda pdf: _drain_releases(pdf, order, timer_ms, delay_ms, min_rows),
         schema="kafka_partition int, kafka_offset bigint, fire_ms bigint")
     return rows.join(fired, on=["kafka_partition", "kafka_offset"], how="inner").select(*SLIM_COLUMNS, "fire_ms")

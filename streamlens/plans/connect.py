@@ -10,9 +10,9 @@ from streamlens.sources.topics import read_table
 
 
 def connect_streams(spark: SparkSession, folder: str) -> DataFrame:
-    ints = read_table(spark, folder, "behavior_lines").select(
+    ints = read_table(spark, folder, "behavior_lines", spread=False).select(
         F.col("line_id").alias("src_id"), F.col("line_no").alias("int_value"))
-    texts = read_table(spark, folder, "text_lines").select(
+    texts = read_table(spark, folder, "text_lines", spread=False).select(
         F.col("line_id").alias("src_id"), F.col("value").alias("text_value"))
     return C.connect(ints, texts)
 

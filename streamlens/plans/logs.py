@@ -165,14 +165,14 @@ def top_error_messages(spark: SparkSession, folder: str, k: int = 5, salt_bucket
 
 def log_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """(partition, offset) keys stored more than once, with their copy count."""
-    return (read_table(spark, folder, LOG_TABLE)
+    return (read_table(spark, folder, LOG_TABLE, spread=False)
             .groupBy("kafka_partition", "kafka_offset").agg(F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") > 1))
 
 
 def log_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope texts sent as more than one distinct message."""
-    msgs = distinct_messages(read_table(spark, folder, LOG_TABLE)
+    msgs = distinct_messages(read_table(spark, folder, LOG_TABLE, spread=False)
                              .select("kafka_partition", "kafka_offset", "ingest_time", "value")
                              .where(F.col("value").isNotNull()))
     return (msgs.groupBy("value")
@@ -197,7 +197,7 @@ def ingest_lag_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_
 
 def topic_tail(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct message as stored, nothing parsed or filtered."""
-    return distinct_messages(read_table(spark, folder, LOG_TABLE)
+    return distinct_messages(read_table(spark, folder, LOG_TABLE, spread=False)
                              .select("kafka_partition", "kafka_offset", "ingest_time", "value"))
 
 

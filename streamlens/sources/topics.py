@@ -24,9 +24,20 @@ TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, ingest_time timestamp
                 "topic string, value string")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed table ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table stored in fewer splits than the session's
+    default parallelism (a small file or a single row group) is spread
+    round-robin over that many partitions, so that CPU-heavy decoding uses
+    every core.  Large tables already have enough splits and are left as
+    read."""
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def distinct_messages(df: DataFrame, key=MESSAGE_KEY) -> DataFrame:
