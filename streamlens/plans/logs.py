@@ -234,3 +234,60 @@ def rolling_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def timer_alert_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return T.sink_lines(log_timer_alerts(spark, folder))
+
+
+# --------------------------------------------------------- archive, analytics --
+
+def archive_logs(logs: DataFrame, rejects: DataFrame, path: str, reject_path: str,
+                 files_per_partition: int = 8) -> None:
+    """Write accepted logs as Parquet partitioned by app_name and event_date,
+    and rejects (with reason) beside them.
+
+    Partitions are replaced dynamically: rerunning a date rewrites only that
+    date's folders, so a rerun never duplicates rows.  Rows of one
+    (app, date) are spread over up to ``files_per_partition`` writers by a
+    hash of the message key, which keeps a busy application from landing in
+    a single task while bounding the file count."""
+    salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(files_per_partition))
+    (logs.repartition("app_name", "event_date", salt)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("app_name", "event_date").parquet(path))
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reason").parquet(reject_path))
+
+
+ARCHIVE_SCHEMA = ("kafka_partition int, kafka_offset bigint, ts_ms bigint, event_time timestamp, "
+                  "log_time string, path string, request_id string, level string, host_name string, "
+                  "thread_name string, class_name string, tx_id string, message string, raw string, "
+                  "app_name string, event_date date")
+
+
+def log_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive accepted messages under the shared checkpoint folder and
+    return the rows as read back from the archive."""
+    from streamlens.session import scratch_path
+    logs = parsed_logs(spark, folder).withColumn("event_date", F.to_date("event_time"))
+    base = scratch_path(spark, "log-archive")
+    archive_logs(logs, log_rejects(spark, folder), f"{base}/logs", f"{base}/rejects")
+    # Partition values are read with the declared types; an empty app name is
+    # stored as the default partition and read back as null.
+    back = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{base}/logs")
+    return back.select(*L.PARSED_COLUMNS[:8], F.coalesce("app_name", F.lit("")).alias("app_name"),
+                       *L.PARSED_COLUMNS[9:], "event_date")
+
+
+def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per application and masked template."""
+    from streamlens.operators.analytics import template_counts
+    logs = parsed_logs(spark, folder).withColumn(
+        "is_error", L.error_by_message(F.col("level"), F.col("message")))
+    return template_counts(logs)
+
+
+def log_anomaly_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Application minutes whose error count is unusual against the
+    application's previous hour."""
+    from streamlens.operators.analytics import anomalous_minutes
+    per_minute = error_rate_by_minute(spark, folder).select("app_name", "minute", "n_messages", "n_errors")
+    return anomalous_minutes(per_minute).select(
+        "app_name", "minute", "n_messages", "n_errors", "baseline_mean", "baseline_std", "z_score", "is_anomaly")
