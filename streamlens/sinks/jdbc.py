@@ -41,7 +41,9 @@ def append_batch(df: DataFrame, url: str, table: str, properties: dict[str, str]
     out = df
     if batch_id is not None:
         out = df.withColumn(batch_column, F.lit(int(batch_id)).cast("bigint"))
-        _execute(df.sparkSession, url, f"DELETE FROM {table} WHERE {batch_column} = ?", [batch_id], props)
+        jvm = df.sparkSession.sparkContext._jvm
+        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(batch_column)
+        _execute(df.sparkSession, url, f"DELETE FROM {table} WHERE {column} = ?", [batch_id], props)
     if num_partitions:
         out = out.coalesce(num_partitions)
     (out.write.mode("append").option("batchsize", str(batch_size))
