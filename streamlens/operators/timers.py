@@ -20,12 +20,18 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.grouped import map_sorted_groups
-from streamlens.operators.ordered import lookback_frame, prior_max, seconds_bucket
+from streamlens.operators.ordered import (
+    asof_at_or_after,
+    lookback_frame,
+    prior_max,
+    running_count,
+    seconds_bucket,
+)
 from streamlens.sources.topics import ARRIVAL_ORDER
 
 TIMER_MS = 15_000
@@ -143,23 +149,14 @@ def _drain_releases(pdf: pd.DataFrame, order: list[str], timer_ms: int, delay_ms
     return out[size >= min_rows]
 
 
-def replay_alerts(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
-                  delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
-                  bucket_seconds: int = 60) -> DataFrame:
-    """The drain-everything timer job replayed over ``errors`` (slim error
-    rows with ingest_time), in arrival order or sorted by event time.
-
-    The watermark is global: the largest ts among rows processed so far.
-    It is computed with the bucketed running max (no single task sees all
-    rows); each application's sequence is then replayed with vectorised
-    binary searches."""
+def replay_alerts_grouped(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
+                          delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
+                          bucket_seconds: int = 60) -> DataFrame:
+    """The drain-everything replay with each application's rows in one
+    sorted Python group (see :func:`replay_alerts` for the fully
+    distributed form; both give the same rows)."""
     rows = errors.select(*SLIM_COLUMNS, "ingest_time")
-    if sort_by_event_time:
-        order = ["ts_ms", *ARRIVAL_ORDER]
-        staged = rows.withColumn("_b", F.floor(F.col("ts_ms") / F.lit(bucket_seconds * 1000)).cast("bigint"))
-    else:
-        order = list(ARRIVAL_ORDER)
-        staged = rows.withColumn("_b", seconds_bucket("ingest_time", bucket_seconds))
+    order, staged = _processing_order(rows, sort_by_event_time, bucket_seconds)
     seen = prior_max(staged.select("app_name", "ts_ms", *ARRIVAL_ORDER, "_b"), "ts_ms",
                      order=order, bucket=["_b"], out="prior_max_ts", inclusive=False)
     fired = map_sorted_groups(
@@ -169,6 +166,80 @@ def replay_alerts(errors: DataFrame, sort_by_event_time: bool = False, timer_ms:
     return rows.join(fired, on=["kafka_partition", "kafka_offset"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
 
 
+def _processing_order(rows: DataFrame, sort_by_event_time: bool, bucket_seconds: int):
+    if sort_by_event_time:
+        order = ["ts_ms", *ARRIVAL_ORDER]
+        b = F.floor(F.col("ts_ms") / F.lit(bucket_seconds * 1000)).cast("bigint")
+    else:
+        order = list(ARRIVAL_ORDER)
+        b = seconds_bucket("ingest_time", bucket_seconds)
+    return order, rows.withColumn("_b", b)
+
+
+_NEVER = 2**62  # a watermark no timer reaches before the end of input
+
+
+def replay_alerts(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
+                  delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
+                  max_group_rows: int = 2_000_000) -> DataFrame:
+    """The drain-everything timer job replayed over ``errors`` (slim error
+    rows with ingest_time), in arrival order or sorted by event time.
+
+    The row count of the busiest application is measured first (a small
+    aggregate).  Up to ``max_group_rows`` rows per application, each
+    application is replayed as one sorted group in Python, which needs the
+    fewest stages; beyond that the fully distributed form runs, in which no
+    application's rows meet in one task."""
+    errors = errors.persist(StorageLevel.MEMORY_AND_DISK)
+    largest = errors.groupBy("app_name").count().agg(F.max("count")).first()[0]
+    if largest is not None and largest > max_group_rows:
+        return replay_alerts_distributed(errors, sort_by_event_time, timer_ms, delay_ms, min_rows)
+    return replay_alerts_grouped(errors, sort_by_event_time, timer_ms, delay_ms, min_rows)
+
+
+def replay_alerts_distributed(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
+                              delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
+                              bucket_seconds: int = 60, block: int = 1 << 16) -> DataFrame:
+    """The drain-everything replay with every step a distributed DataFrame
+    operation; no application's rows meet in one task:
+
+    1. the global watermark before each row (bucketed running max) and each
+       row's position ``i`` within its application (bucketed running count);
+    2. ``gap[i]``: the watermark reached before the application's next row
+       (a self-join on position; unbounded after its last row);
+    3. timer ``t_j = ts_j + timer`` fires in gap ``max(j, K)`` with ``K`` the
+       first gap at or above ``t_j`` (an as-of lookup: gaps never decrease);
+    4. each gap where timers fire drains the buffer; its fire time is the
+       smallest such timer (a hash aggregate);
+    5. a row is released by the first drain at or after it, and the drain's
+       size is its position minus the previous drain's (two as-of lookups).
+    """
+    rows = errors.select(*SLIM_COLUMNS, "ingest_time")
+    order, staged = _processing_order(rows, sort_by_event_time, bucket_seconds)
+    seen = prior_max(staged, "ts_ms", order=order, bucket=["_b"], out="_seen", inclusive=False)
+    pos = running_count(seen, order=order, bucket=["_b"], keys=["app_name"], out="_pos").drop("_b")
+    pos = pos.persist(StorageLevel.MEMORY_AND_DISK)
+    following = pos.select("app_name", (F.col("_pos") - 1).alias("_pos"), F.col("_seen").alias("_next_seen"))
+    gaps = (pos.select("app_name", "_pos").join(following, on=["app_name", "_pos"], how="left")
+            .select("app_name", "_pos",
+                    F.coalesce(F.col("_next_seen") - F.lit(delay_ms), F.lit(_NEVER)).alias("_gap")))
+    timers = pos.select("app_name", "_pos", (F.col("ts_ms") + F.lit(timer_ms)).alias("_t"))
+    fired = asof_at_or_after(timers, gaps, ["app_name"], "_t", "_gap", "_pos", "_k", width=timer_ms * 4)
+    drains = (fired.select("app_name", F.greatest("_pos", "_k").alias("_d"), "_t")
+              .groupBy("app_name", "_d").agg(F.min("_t").alias("fire_ms"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    negated = drains.select("app_name", "_d", (-F.col("_d")).alias("_neg"))
+    previous = asof_at_or_after(
+        negated.select("app_name", "_d", (F.col("_neg") + 1).alias("_probe")),
+        negated, ["app_name"], "_probe", "_neg", "_neg", "_prev_neg", width=block)
+    sized = (drains.join(previous, on=["app_name", "_d"], how="inner")
+             .withColumn("_size", F.col("_d") + F.coalesce(F.col("_prev_neg"), F.lit(0)))
+             .where(F.col("_size") >= min_rows).select("app_name", "_d", "fire_ms"))
+    released = asof_at_or_after(pos.select(*SLIM_COLUMNS, "_pos"), drains.select("app_name", "_d"),
+                                ["app_name"], "_pos", "_d", "_d", "_d", width=block)
+    return released.join(sized, on=["app_name", "_d"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
+
+
 def sink_lines(released: DataFrame) -> DataFrame:
     """The log line written per released row: ``sink value = (ts,app,level,line)``."""
     text = F.concat(F.lit("sink value = ("), F.col("ts_ms").cast("string"), F.lit(","), F.col("app_name"),

@@ -68,14 +68,21 @@ def slim_errors(request, spark):
     return df, [r.asDict() for r in df.collect()]
 
 
-def test_replay_in_arrival_order(slim_errors):
+@pytest.mark.parametrize("form", [T.replay_alerts_grouped, T.replay_alerts_distributed])
+def test_replay_in_arrival_order(slim_errors, form):
     df, rows = slim_errors
-    assert _result(T.replay_alerts(df)) == replay_model(rows)
+    assert _result(form(df)) == replay_model(rows)
 
 
-def test_replay_sorted_by_event_time(slim_errors):
+@pytest.mark.parametrize("form", [T.replay_alerts_grouped, T.replay_alerts_distributed])
+def test_replay_sorted_by_event_time(slim_errors, form):
     df, rows = slim_errors
-    assert _result(T.replay_alerts(df, sort_by_event_time=True)) == replay_model(rows, True)
+    assert _result(form(df, sort_by_event_time=True)) == replay_model(rows, True)
+
+
+def test_replay_switches_to_distributed_form(slim_errors):
+    df, rows = slim_errors
+    assert _result(T.replay_alerts(df, max_group_rows=10)) == replay_model(rows)
 
 
 def test_anchored(slim_errors):
@@ -110,6 +117,7 @@ def test_worked_examples(spark, seconds, event_time, anchored, replay):
     assert _released_seconds(T.event_time_alerts(rows)) == sorted(event_time)
     assert _released_seconds(T.anchored_alerts(rows)) == sorted(anchored)
     assert _released_seconds(T.replay_alerts(rows, sort_by_event_time=True)) == sorted(replay)
+    assert _released_seconds(T.replay_alerts_distributed(rows, sort_by_event_time=True)) == sorted(replay)
 
 
 def test_other_application_blocks_release(spark):
