@@ -238,21 +238,20 @@ def timer_alert_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------- archive, analytics --
 
-def archive_logs(logs: DataFrame, rejects: DataFrame, path: str, reject_path: str,
-                 files_per_partition: int = 8) -> None:
+def archive_logs(logs: DataFrame, rejects: DataFrame, path: str, reject_path: str) -> None:
     """Write accepted logs as Parquet partitioned by app_name and event_date,
     and rejects (with reason) beside them.
 
     Partitions are replaced dynamically: rerunning a date rewrites only that
-    date's folders, so a rerun never duplicates rows.  Rows of one
-    (app, date) are spread over up to ``files_per_partition`` writers by a
-    hash of the message key, which keeps a busy application from landing in
-    a single task while bounding the file count."""
-    salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(files_per_partition))
-    (logs.repartition("app_name", "event_date", salt)
+    date's folders, so a rerun never duplicates rows.  The rebalance hint
+    lets AQE size the write tasks from runtime statistics: a busy
+    application's folder is split over several writers and small folders
+    are merged, so file sizes stay reasonable at any scale."""
+    (logs.hint("rebalance", "app_name", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("app_name", "event_date").parquet(path))
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rejects.hint("rebalance", "reason")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason").parquet(reject_path))
 
 
