@@ -87,32 +87,98 @@ def _anchor_segment(pdf: pd.DataFrame, timer_ms: int, min_rows: int) -> pd.DataF
     return out[keep]
 
 
-def anchored_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int = MIN_RELEASE) -> DataFrame:
-    """Bursts anchored at their first error; a row more than ``timer_ms``
-    after the anchor opens the next burst.
-
-    A gap longer than ``timer_ms`` between consecutive errors always starts
-    a new burst, so each application's rows are cut into independent
-    segments there (found with a bounded look-back frame and a bucketed
-    running max), and only one segment at a time is chained, in Python with
-    a binary search per burst."""
+def _segments(errors: DataFrame, timer_ms: int) -> DataFrame:
     rows = errors.select(*SLIM_COLUMNS, "ingest_time")
     framed = lookback_frame(rows, "ts_ms", timer_ms, {"_before": lambda c: F.count(F.lit(1))},
                             keys=["app_name"], exclude_current_peers=True)
     starts = framed.withColumn("_start", F.when(F.col("_before") == 0, F.col("ts_ms")))
     starts = starts.withColumn("_tb", F.floor(F.col("ts_ms") / F.lit(3_600_000)).cast("bigint"))
-    seg = (prior_max(starts, "_start", order=["ts_ms"], bucket=["_tb"], keys=["app_name"],
-                     out="segment", inclusive=True)
-           .select("app_name", "segment", "kafka_partition", "kafka_offset", "ts_ms", "ingest_time"))
+    return prior_max(starts, "_start", order=["ts_ms"], bucket=["_tb"], keys=["app_name"],
+                     out="segment", inclusive=True).drop("_tb", "_before", "_start")
+
+
+def anchored_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int = MIN_RELEASE,
+                    max_group_rows: int = 2_000_000) -> DataFrame:
+    """Bursts anchored at their first error; a row more than ``timer_ms``
+    after the anchor opens the next burst.
+
+    A gap longer than ``timer_ms`` between consecutive errors always starts
+    a new burst, so each application's rows are cut into independent
+    segments there.  When the largest segment holds at most
+    ``max_group_rows`` rows, whole segments are chained in Python (one
+    binary search per burst); otherwise the distributed pointer-doubling
+    form runs."""
+    seg = _segments(errors, timer_ms).persist(StorageLevel.MEMORY_AND_DISK)
+    largest = seg.groupBy("app_name", "segment").count().agg(F.max("count")).first()[0]
+    if largest is not None and largest > max_group_rows:
+        return anchored_alerts_distributed(errors, timer_ms, min_rows)
     # Whole segments are grouped by the hour they start in: one Python call
     # handles many short segments, and a long run of errors is still cut at
     # every real gap.
     seg = seg.withColumn("_seg_hour", F.floor(F.col("segment") / F.lit(3_600_000)).cast("bigint"))
     fired = map_sorted_groups(
-        seg, ["app_name", "_seg_hour"], ["ts_ms", "ingest_time", "kafka_partition", "kafka_offset"],
+        seg.select("app_name", "_seg_hour", "kafka_partition", "kafka_offset", "ts_ms", "ingest_time"),
+        ["app_name", "_seg_hour"], ["ts_ms", "ingest_time", "kafka_partition", "kafka_offset"],
         lambda pdf: _anchor_segment(pdf, timer_ms, min_rows),
         schema="kafka_partition int, kafka_offset bigint, fire_ms bigint")
-    return rows.join(fired, on=["kafka_partition", "kafka_offset"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
+    return (seg.select(*SLIM_COLUMNS).join(fired, on=["kafka_partition", "kafka_offset"], how="inner")
+            .select(*SLIM_COLUMNS, "fire_ms"))
+
+
+def anchored_alerts_distributed(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int = MIN_RELEASE,
+                                block: int = 1 << 16) -> DataFrame:
+    """The anchored rule by pointer doubling, with no per-application task.
+
+    Rows get their position within the application (by time, then arrival)
+    and ``next``: the first position more than ``timer_ms`` later (an as-of
+    lookup).  The anchors are the chain ``1, next(1), next(next(1)), ...``.
+    Jump tables ``J[k+1] = J[k](J[k])`` (each checkpointed to cut lineage)
+    let the anchor set grow as ``A = A + J[k](A)``, doubling the covered
+    chain length per round; anchors lie more than ``timer_ms`` apart, so
+    the number of rounds is logarithmic in the time span.  Each row then
+    finds its anchor (the nearest anchor at or before it) and the burst size
+    is ``next(anchor) - anchor``."""
+    spark = errors.sparkSession
+    from streamlens.session import checkpoint_root
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    order = ["ts_ms", *ARRIVAL_ORDER]
+    rows = errors.select(*SLIM_COLUMNS, "ingest_time").withColumn(
+        "_b", F.floor(F.col("ts_ms") / F.lit(3_600_000)).cast("bigint"))
+    pos = (running_count(rows, order=order, bucket=["_b"], keys=["app_name"], out="_pos").drop("_b")
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    probes = pos.select("app_name", "_pos", (F.col("ts_ms") + F.lit(timer_ms + 1)).alias("_after"))
+    nxt = asof_at_or_after(probes, pos.select("app_name", "ts_ms", "_pos"), ["app_name"],
+                           "_after", "ts_ms", "_pos", "_next", width=timer_ms * 4)
+    jump = nxt.select("app_name", "_pos", F.col("_next").alias("_to")).checkpoint()
+    anchors = pos.where(F.col("_pos") == 1).select("app_name", "_pos").checkpoint()
+    size = anchors.count()
+    while True:
+        reached = (anchors.join(jump, on=["app_name", "_pos"], how="inner")
+                   .where(F.col("_to").isNotNull()).select("app_name", F.col("_to").alias("_pos")))
+        grown = anchors.unionByName(reached).distinct().checkpoint()
+        new_size = grown.count()
+        anchors = grown
+        if new_size == size:
+            break
+        size = new_size
+        hop = jump.select(F.col("app_name").alias("_app"), F.col("_pos").alias("_mid"),
+                          F.col("_to").alias("_to2"))
+        jump = (jump.join(hop, (F.col("app_name") == F.col("_app")) & (F.col("_to") == F.col("_mid")), "left")
+                .select("app_name", "_pos", F.col("_to2").alias("_to")).checkpoint())
+    bursts = (anchors.join(nxt.select("app_name", "_pos", "_next"), on=["app_name", "_pos"], how="inner")
+              .join(pos.select("app_name", "_pos", "ts_ms"), on=["app_name", "_pos"], how="inner")
+              .select("app_name", (-F.col("_pos")).alias("_neg"), "_pos", "_next",
+                      (F.col("ts_ms") + F.lit(timer_ms)).alias("fire_ms")))
+    last = pos.groupBy("app_name").agg(F.max("_pos").alias("_n"))
+    bursts = (bursts.join(last, on="app_name", how="inner")
+              .withColumn("_size", F.coalesce(F.col("_next"), F.col("_n") + 1) - F.col("_pos"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    probe = pos.select(*SLIM_COLUMNS, (-F.col("_pos")).alias("_probe"))
+    mapped = asof_at_or_after(probe, bursts.select("app_name", "_neg"), ["app_name"], "_probe", "_neg",
+                              "_neg", "_anchor_neg", width=block)
+    return (mapped.join(bursts.select("app_name", F.col("_neg").alias("_anchor_neg"), "fire_ms", "_size"),
+                        on=["app_name", "_anchor_neg"], how="inner")
+            .where(F.col("_size") >= min_rows).select(*SLIM_COLUMNS, "fire_ms"))
 
 
 # ------------------------------------------------------------------ replay --

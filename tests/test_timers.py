@@ -90,6 +90,11 @@ def test_anchored(slim_errors):
     assert _result(T.anchored_alerts(df)) == anchored_model(rows)
 
 
+def test_anchored_distributed(slim_errors):
+    df, rows = slim_errors
+    assert _result(T.anchored_alerts(df, max_group_rows=2)) == anchored_model(rows)
+
+
 def _made_up(spark, seconds, app="a"):
     # Made-up error rows for one application, arriving in the listed order.
     t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -116,6 +121,7 @@ def test_worked_examples(spark, seconds, event_time, anchored, replay):
     rows = _made_up(spark, seconds)
     assert _released_seconds(T.event_time_alerts(rows)) == sorted(event_time)
     assert _released_seconds(T.anchored_alerts(rows)) == sorted(anchored)
+    assert _released_seconds(T.anchored_alerts_distributed(rows)) == sorted(anchored)
     assert _released_seconds(T.replay_alerts(rows, sort_by_event_time=True)) == sorted(replay)
     assert _released_seconds(T.replay_alerts_distributed(rows, sort_by_event_time=True)) == sorted(replay)
 
