@@ -46,7 +46,7 @@ def _materialize(df: DataFrame, *cols: Column) -> DataFrame:
     """Evaluate ``cols`` once per row behind a generator.
 
     The optimizer inlines projected expressions into pushed-down filters; for
-    JSON parsing and splitting that would repeat the work per reference.
+    JSON parsing and splitting that would repeat the work for each use.
     Columns produced by a generator cannot be inlined, so each is computed
     exactly once."""
     return df.select("*", F.inline(F.array(F.struct(*cols))))

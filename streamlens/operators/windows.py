@@ -160,3 +160,26 @@ def merge_incidents(alerts: DataFrame, memberships: DataFrame) -> DataFrame:
                     F.timestamp_millis("start_ms").alias("incident_start"),
                     F.timestamp_millis("end_ms").alias("incident_end"),
                     "n_windows", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors")))
+
+
+def error_bursts(errors: DataFrame, gap_ms: int = 30_000) -> DataFrame:
+    """Per application, runs of errors with no silence longer than
+    ``gap_ms``: start, end, error count and distinct hosts.
+
+    A row starts a burst when no error of its application lies in the
+    ``gap_ms`` before it (a bounded look-back frame); each row's burst is the
+    latest start at or before it (a bucketed running max).  Neither step
+    puts a busy application into one task."""
+    from streamlens.operators.ordered import lookback_frame
+    rows = errors.select("app_name", "host_name", "ts_ms")
+    framed = lookback_frame(rows, "ts_ms", gap_ms, {"_before": lambda c: F.count(F.lit(1))},
+                            keys=["app_name"], exclude_current_peers=True)
+    starts = (framed.withColumn("_start", F.when(F.col("_before") == 0, F.col("ts_ms")))
+              .withColumn("_tb", F.floor(F.col("ts_ms") / F.lit(3_600_000)).cast("bigint")))
+    tagged = prior_max(starts, "_start", order=["ts_ms"], bucket=["_tb"], keys=["app_name"],
+                       out="_burst", inclusive=True)
+    return (tagged.groupBy("app_name", "_burst")
+            .agg(F.max("ts_ms").alias("_end"), F.count(F.lit(1)).alias("n_errors"),
+                 F.countDistinct("host_name").alias("n_hosts"))
+            .select("app_name", F.timestamp_millis("_burst").alias("burst_start"),
+                    F.timestamp_millis("_end").alias("burst_end"), "n_errors", "n_hosts"))

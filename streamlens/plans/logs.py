@@ -290,3 +290,8 @@ def log_anomaly_minutes(spark: SparkSession, folder: str) -> DataFrame:
     per_minute = error_rate_by_minute(spark, folder).select("app_name", "minute", "n_messages", "n_errors")
     return anomalous_minutes(per_minute).select(
         "app_name", "minute", "n_messages", "n_errors", "baseline_mean", "baseline_std", "z_score", "is_anomaly")
+
+
+def error_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per application, error bursts separated by more than 30 s of silence."""
+    return W.error_bursts(errors_by_message(spark, folder))

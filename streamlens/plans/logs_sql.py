@@ -2,7 +2,7 @@
 check of the Spark plans.  Tables are views named after the landed tables."""
 
 # Decoded log messages: one row per distinct (partition, offset) with the
-# decoding verdict.  Shared by the statements below.
+# decoding outcome.  Shared by the statements below.
 _DECODED = r"""
 msgs AS (SELECT DISTINCT kafka_partition, kafka_offset, ingest_time, value FROM log_records),
 j AS (SELECT *, TRY_CAST(value AS JSON) AS doc FROM msgs),
@@ -161,3 +161,12 @@ SELECT kafka_partition, kafka_offset, ts_ms, app_name, level, line, fire_ms FROM
 
 INGEST_LAG_COUNTS = f"""WITH {_DECODED}
 SELECT app_name, count(*) AS n, max(epoch_ms(ingest_time) - ts_ms) AS max_lag FROM parsed GROUP BY 1"""
+
+ERROR_BURSTS = f"""WITH {_DECODED},
+l AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY app_name ORDER BY ts_ms, kafka_partition, kafka_offset) <= 30000
+                     THEN 0 ELSE 1 END AS new_burst FROM err_msg),
+b AS (SELECT *, sum(new_burst) OVER (PARTITION BY app_name ORDER BY ts_ms, kafka_partition, kafka_offset
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM l)
+SELECT app_name, epoch_ms(min(ts_ms)) AS burst_start, epoch_ms(max(ts_ms)) AS burst_end,
+       count(*) AS n_errors, count(DISTINCT host_name) AS n_hosts
+FROM b GROUP BY app_name, burst"""

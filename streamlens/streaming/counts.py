@@ -19,7 +19,7 @@ def word_count_stream(lines: DataFrame, id_col: str = "line_id", value_col: str
     return Wd.word_counts(Wd.tokenize(lines, id_col, value_col))
 
 
-def page_view_stream(lines: DataFrame, quarantine: bool = False) -> DataFrame:
+def page_view_stream(lines: DataFrame) -> DataFrame:
     """Page-view count under the single key 'pv' (no row until the first
     page view).  Needs ``line_id``, ``file_name``, ``line_no`` and ``value``."""
     decoded = B.decode_behavior_lines(lines)

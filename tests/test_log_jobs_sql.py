@@ -29,6 +29,7 @@ CASES = [
     (P.log_envelope_encode, S.LOG_ENVELOPE_ENCODE, ("value",)),
     (P.rolling_alerts, S.ROLLING_ALERTS, ()),
     (P.timer_alerts_event_time, S.TIMER_ALERTS_EVENT_TIME, ()),
+    (P.error_bursts, S.ERROR_BURSTS, ()),
 ]
 
 

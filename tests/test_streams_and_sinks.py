@@ -89,3 +89,45 @@ def test_bulk_index_resends_only_failed_items(spark):
             for line in body.decode().strip().split("\n")[0::2]]
     assert max(len(b.decode().strip().split("\n")) // 2 for _, b in calls) <= 40
     assert set(sent) == {r["doc_id"] for r in rows}
+
+
+def test_config_load_job_is_idempotent_per_batch(spark, tmp_path):
+    from streamlens.streaming.jobs import config_load_job
+    d = data_dir("sf0.001")
+    _link(os.path.join(d, "config_messages.parquet"), str(tmp_path / "src"))
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "src"))
+    q = config_load_job(stream, url, props, str(tmp_path / "ck"), str(tmp_path / "quarantine"),
+                        trigger={"availableNow": True})
+    q.awaitTermination(600)
+    back = spark.read.jdbc(url, "t_config", properties=props).drop("batch_id")
+    expected = R.config_load(spark, d)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_metric_index_job_sends_every_document(spark, tmp_path):
+    from streamlens.streaming.jobs import metric_index_job
+    d = data_dir("sf0.001")
+    _link(os.path.join(d, "metric_messages.parquet"), str(tmp_path / "src"))
+    out = str(tmp_path / "sent")
+
+    def fake(url, body):
+        # Made-up cluster that accepts everything and records the ids it got.
+        lines = body.decode().strip().split("\n")
+        ids = [json.loads(x)["index"]["_id"] for x in lines[0::2]]
+        os.makedirs(out, exist_ok=True)
+        with open(os.path.join(out, ids[0]), "w") as fh:
+            fh.write("\n".join(ids))
+        return {"items": [{"index": {"status": 201}} for _ in ids]}
+
+    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "src"))
+    q = metric_index_job(stream, ["http://search:9200"], str(tmp_path / "ck"), str(tmp_path / "quarantine"),
+                         trigger={"availableNow": True}, transport=fake)
+    q.awaitTermination(600)
+    sent = set()
+    for name in os.listdir(out):
+        with open(os.path.join(out, name)) as fh:
+            sent |= set(fh.read().split("\n"))
+    expected = {r["doc_id"] for r in M.metric_bulk_requests(spark, d).collect()}
+    assert sent == expected
