@@ -109,33 +109,39 @@ def lookback_frame(df: DataFrame, ts: str, lookback: int, aggs: dict,
 
 
 def asof_at_or_after(probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_value: str,
-                     entry_value: str, payload: str, out: str, width: int) -> DataFrame:
+                     entry_value: str, payload: str, out: str, width: int,
+                     probe_id: Sequence[str]) -> DataFrame:
     """For every probe row, the ``payload`` of the entry (same keys) with
     the smallest ``entry_value`` at or after ``probe_value``; ties between
     equal entry values go to the smallest payload.  Null when none.
 
+    ``probe_id`` names columns that identify a probe row uniquely; results
+    are joined back on them (a deterministic key, so recomputing a lost
+    partition cannot mismatch rows).
+
     Probes and entries are bucketed by value (``width`` per bucket).  Inside
     a (keys, bucket) partition, walking values downwards, the last entry
     seen is the nearest one at or above each probe: a running
     ``last(ignorenulls)``, which Spark evaluates incrementally.  Probes whose
     bucket holds no entry at or above them take the first entry of the next
     non-empty bucket from a table with one row per (keys, bucket)."""
-    keys = _names(keys)
+    keys, ids = _names(keys), _names(probe_id)
+    extra_ids = [c for c in ids if c not in keys]
     ptype = entries.schema[payload].dataType.simpleString()
-    p = probes.select("*", F.col(probe_value).alias("_av"), F.monotonically_increasing_id().alias("_aid"))
-    probe_cols = p.columns
-    p = p.persist(StorageLevel.MEMORY_AND_DISK)
+    p = probes.select("*", F.col(probe_value).alias("_av")).persist(StorageLevel.MEMORY_AND_DISK)
+    probe_cols = [c for c in p.columns if c != "_av"]
     e = entries.select(*keys, F.col(entry_value).alias("_av"), F.col(payload).alias("_ap"))
     bucket = F.floor(F.col("_av") / F.lit(width)).cast("bigint")
-    both = (p.select(*keys, "_av", F.lit(1).alias("_kind"), F.lit(None).cast(ptype).alias("_ap"), "_aid")
-            .unionByName(e.select(*keys, "_av", F.lit(0).alias("_kind"), "_ap",
-                                  F.lit(None).cast("bigint").alias("_aid")))
-            .withColumn("_ab", bucket))
+    probe_side = p.select(*keys, "_av", F.lit(1).alias("_kind"), F.lit(None).cast(ptype).alias("_ap"),
+                          *[F.col(c) for c in extra_ids])
+    entry_side = e.select(*keys, "_av", F.lit(0).alias("_kind"), "_ap",
+                          *[F.lit(None).cast(p.schema[c].dataType.simpleString()).alias(c) for c in extra_ids])
+    both = probe_side.unionByName(entry_side).withColumn("_ab", bucket)
     w = (Window.partitionBy(*keys, "_ab")
          .orderBy(F.col("_av").desc(), F.col("_kind").asc(), F.col("_ap").desc())
          .rowsBetween(Window.unboundedPreceding, 0))
     hits = (both.withColumn("_hit", F.last("_ap", ignorenulls=True).over(w))
-            .where(F.col("_kind") == 1).select("_aid", "_ab", *keys, "_hit"))
+            .where(F.col("_kind") == 1).select(*keys, *extra_ids, "_ab", "_hit"))
     firsts = (e.withColumn("_ab", bucket).groupBy(*keys, "_ab")
               .agg(F.min(F.struct("_av", "_ap"))["_ap"].alias("_first")))
     missing = hits.where(F.col("_hit").isNull()).select(*keys, "_ab").distinct()
@@ -146,5 +152,5 @@ def asof_at_or_after(probes: DataFrame, entries: DataFrame, keys: Sequence[str],
            .withColumn("_next", F.last("_first", ignorenulls=True).over(wb))
            .where(F.col("_k") == 1).select(*keys, "_ab", "_next"))
     resolved = (hits.join(nxt, on=[*keys, "_ab"], how="left")
-                .select("_aid", F.coalesce("_hit", "_next").alias(out)))
-    return p.join(resolved, on="_aid", how="inner").select(*[c for c in probe_cols if c not in ("_av", "_aid")], out)
+                .select(*keys, *extra_ids, F.coalesce("_hit", "_next").alias(out)))
+    return p.select(*probe_cols).join(resolved, on=[*keys, *extra_ids], how="inner")

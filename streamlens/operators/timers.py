@@ -148,7 +148,7 @@ def anchored_alerts_distributed(errors: DataFrame, timer_ms: int = TIMER_MS, min
            .persist(StorageLevel.MEMORY_AND_DISK))
     probes = pos.select("app_name", "_pos", (F.col("ts_ms") + F.lit(timer_ms + 1)).alias("_after"))
     nxt = asof_at_or_after(probes, pos.select("app_name", "ts_ms", "_pos"), ["app_name"],
-                           "_after", "ts_ms", "_pos", "_next", width=timer_ms * 4)
+                           "_after", "ts_ms", "_pos", "_next", width=timer_ms * 4, probe_id=["app_name", "_pos"])
     jump = nxt.select("app_name", "_pos", F.col("_next").alias("_to")).checkpoint()
     anchors = pos.where(F.col("_pos") == 1).select("app_name", "_pos").checkpoint()
     size = anchors.count()
@@ -175,7 +175,7 @@ def anchored_alerts_distributed(errors: DataFrame, timer_ms: int = TIMER_MS, min
               .persist(StorageLevel.MEMORY_AND_DISK))
     probe = pos.select(*SLIM_COLUMNS, (-F.col("_pos")).alias("_probe"))
     mapped = asof_at_or_after(probe, bursts.select("app_name", "_neg"), ["app_name"], "_probe", "_neg",
-                              "_neg", "_anchor_neg", width=block)
+                              "_neg", "_anchor_neg", width=block, probe_id=["app_name", "_probe"])
     return (mapped.join(bursts.select("app_name", F.col("_neg").alias("_anchor_neg"), "fire_ms", "_size"),
                         on=["app_name", "_anchor_neg"], how="inner")
             .where(F.col("_size") >= min_rows).select(*SLIM_COLUMNS, "fire_ms"))
@@ -290,19 +290,20 @@ def replay_alerts_distributed(errors: DataFrame, sort_by_event_time: bool = Fals
             .select("app_name", "_pos",
                     F.coalesce(F.col("_next_seen") - F.lit(delay_ms), F.lit(_NEVER)).alias("_gap")))
     timers = pos.select("app_name", "_pos", (F.col("ts_ms") + F.lit(timer_ms)).alias("_t"))
-    fired = asof_at_or_after(timers, gaps, ["app_name"], "_t", "_gap", "_pos", "_k", width=timer_ms * 4)
+    fired = asof_at_or_after(timers, gaps, ["app_name"], "_t", "_gap", "_pos", "_k", width=timer_ms * 4,
+                             probe_id=["app_name", "_pos"])
     drains = (fired.select("app_name", F.greatest("_pos", "_k").alias("_d"), "_t")
               .groupBy("app_name", "_d").agg(F.min("_t").alias("fire_ms"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     negated = drains.select("app_name", "_d", (-F.col("_d")).alias("_neg"))
     previous = asof_at_or_after(
         negated.select("app_name", "_d", (F.col("_neg") + 1).alias("_probe")),
-        negated, ["app_name"], "_probe", "_neg", "_neg", "_prev_neg", width=block)
+        negated, ["app_name"], "_probe", "_neg", "_neg", "_prev_neg", width=block, probe_id=["app_name", "_d"])
     sized = (drains.join(previous, on=["app_name", "_d"], how="inner")
              .withColumn("_size", F.col("_d") + F.coalesce(F.col("_prev_neg"), F.lit(0)))
              .where(F.col("_size") >= min_rows).select("app_name", "_d", "fire_ms"))
     released = asof_at_or_after(pos.select(*SLIM_COLUMNS, "_pos"), drains.select("app_name", "_d"),
-                                ["app_name"], "_pos", "_d", "_d", "_d", width=block)
+                                ["app_name"], "_pos", "_d", "_d", "_d", width=block, probe_id=["app_name", "_pos"])
     return released.join(sized, on=["app_name", "_d"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
 
 
