@@ -1,30 +1,20 @@
 """The exact streaming alert job, stopped and resumed, equals the batch job."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import running_count, seconds_bucket
 from streamlens.plans import logs as P
-from streamlens.sources.topics import ARRIVAL_ORDER, TOPIC_SCHEMA, read_table
 from streamlens.streaming.window_alerts import ExactWindowAlertJob
 from tests.compare import assert_same, to_pandas
 from tests.conftest import data_dir
+from tests.streams import topic_stream, write_chunks
 
 
 def _write_chunks(spark, folder, out, n_chunks, first, last):
-    """Test input: the table's rows cut into files by arrival order."""
-    raw = read_table(spark, folder, "log_records", spread=False).withColumn("_b", seconds_bucket("ingest_time", 3600))
-    ranked = running_count(raw, order=list(ARRIVAL_ORDER), bucket=["_b"], out="_rank").cache()
-    total = ranked.count()
-    for i in range(first, last):
-        lo, hi = i * total // n_chunks, (i + 1) * total // n_chunks
-        (ranked.where((F.col("_rank") > lo) & (F.col("_rank") <= hi)).drop("_rank", "_b")
-         .coalesce(1).write.parquet(f"{out}/{i:05d}"))
+    write_chunks(spark, folder, "log_records", out, n_chunks, first, last)
 
 
 def _run(spark, job, source, checkpoint):
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
-    q = job.start(stream, checkpoint, trigger={"availableNow": True})
+    q = job.start(topic_stream(spark, source), checkpoint, trigger={"availableNow": True})
     q.awaitTermination(600)
 
 
