@@ -12,22 +12,38 @@ from streamlens.sources.topics import ARRIVAL_ORDER, distinct_messages, read_tab
 
 LOG_TABLE = "log_records"
 
+# Columns the window-alert jobs need from each error row.
+_ALERT_COLUMNS = ["app_name", "ts_ms", "ingest_time", "raw"]
+
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return L.decode_envelopes(read_table(spark, folder, LOG_TABLE))
 
 
-def parsed_logs(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
-    """Accepted log messages, one row per distinct message."""
-    return distinct_messages(L.accepted_logs(_decoded(spark, folder))
-                             .select(*L.PARSED_COLUMNS, *extra))
+def _narrow(df: DataFrame, columns) -> DataFrame:
+    """Keep the message key plus ``columns`` (all when empty).  Narrowing
+    happens before de-duplication, whose whole-row grouping would otherwise
+    carry every column through the shuffle."""
+    if not columns:
+        return df
+    key = ["kafka_partition", "kafka_offset"]
+    return df.select(*key, *[c for c in columns if c not in key])
+
+
+def parsed_logs(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Accepted log messages, one row per distinct message, with the message
+    key and ``columns`` (the log_parse columns when none are named)."""
+    logs = L.accepted_logs(_decoded(spark, folder))
+    return distinct_messages(_narrow(logs, columns or L.PARSED_COLUMNS))
 
 
-def errors_by_message(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted messages that are errors by level or message text, with
-    arrival columns; filtered before de-duplication so the shuffle is small."""
+def errors_by_message(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Accepted messages that are errors by level or message text, one row
+    per distinct message with the key and ``columns`` (all when none);
+    filtered and narrowed before de-duplication so the shuffle is small."""
     logs = L.accepted_logs(_decoded(spark, folder))
-    return distinct_messages(logs.where(L.error_by_message(F.col("level"), F.col("message"))))
+    errs = logs.where(L.error_by_message(F.col("level"), F.col("message")))
+    return distinct_messages(_narrow(errs, columns))
 
 
 def errors_by_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +72,7 @@ def log_slim_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_errors_by_message(spark: SparkSession, folder: str) -> DataFrame:
-    return errors_by_message(spark, folder).select(*L.PARSED_COLUMNS)
+    return errors_by_message(spark, folder, *L.PARSED_COLUMNS).select(*L.PARSED_COLUMNS)
 
 
 def log_errors_by_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,29 +81,29 @@ def log_errors_by_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
-    return L.encode_envelopes(parsed_logs(spark, folder))
+    return L.encode_envelopes(parsed_logs(spark, folder, "ts_ms", *L.LOG_FIELDS))
 
 
 def log_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Error logs per application in every 30 s window sliding by 10 s."""
-    return W.window_counts(errors_by_message(spark, folder))
+    return W.window_counts(errors_by_message(spark, folder, "app_name", "ts_ms"))
 
 
 def log_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with at least three errors, late rows left out of closed windows."""
-    return W.window_alerts(errors_by_message(spark, folder))
+    return W.window_alerts(errors_by_message(spark, folder, *_ALERT_COLUMNS))
 
 
 def window_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return W.window_alerts(errors_by_message(spark, folder), with_logs=False)
+    return W.window_alerts(errors_by_message(spark, folder, *_ALERT_COLUMNS[:-1]), with_logs=False)
 
 
 def window_alerts_all_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return W.window_alerts(errors_by_message(spark, folder), late_rows_excluded=False)
+    return W.window_alerts(errors_by_message(spark, folder, *_ALERT_COLUMNS), late_rows_excluded=False)
 
 
 def late_error_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return W.late_rows(errors_by_message(spark, folder))
+    return W.late_rows(errors_by_message(spark, folder, *_ALERT_COLUMNS[:-1]))
 
 
 def log_alert_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +113,7 @@ def log_alert_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    errors = errors_by_message(spark, folder).select(
+    errors = errors_by_message(spark, folder, *_ALERT_COLUMNS[:-1]).select(
         "kafka_partition", "kafka_offset", "ingest_time", "app_name", "ts_ms").cache()
     members = W.counted_memberships(errors)
     alerts = (members.groupBy("app_name", "window_start_ms", "window_end_ms")
@@ -137,7 +153,7 @@ def error_rate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def errors_by_host(spark: SparkSession, folder: str) -> DataFrame:
-    errs = errors_by_message(spark, folder)
+    errs = errors_by_message(spark, folder, "app_name", "host_name", "event_time")
     return (errs.groupBy("app_name", "host_name")
             .agg(F.count(F.lit(1)).alias("n_errors"),
                  F.min("event_time").alias("first_error"), F.max("event_time").alias("last_error")))
@@ -151,7 +167,7 @@ def top_error_messages(spark: SparkSession, folder: str, k: int = 5, salt_bucket
     ranked in one task: the top ``k`` within each hash slice of messages,
     then the top ``k`` among those candidates (exact, since the overall top
     ``k`` are each in their slice's top ``k``)."""
-    errs = errors_by_message(spark, folder).select("app_name", "message")
+    errs = errors_by_message(spark, folder, "app_name", "message").select("app_name", "message")
     counts = errs.groupBy("app_name", "message").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("message").asc()]
     sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("message"), F.lit(salt_buckets)))
@@ -186,7 +202,7 @@ def ingest_lag_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_
     ``percentile_approx`` keeps a mergeable sketch per partition, so a busy
     application is summarised without sorting its rows; ``accuracy`` 10,000
     bounds the rank error at 0.0001 n."""
-    logs = parsed_logs(spark, folder, "ingest_time")
+    logs = parsed_logs(spark, folder, "app_name", "ts_ms", "ingest_time")
     lag = (F.unix_millis("ingest_time") - F.col("ts_ms"))
     pct = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (logs.groupBy("app_name")
@@ -278,7 +294,7 @@ def log_archive(spark: SparkSession, folder: str) -> DataFrame:
 def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per application and masked template."""
     from streamlens.operators.analytics import template_counts
-    logs = parsed_logs(spark, folder).withColumn(
+    logs = parsed_logs(spark, folder, "app_name", "level", "message", "event_time").withColumn(
         "is_error", L.error_by_message(F.col("level"), F.col("message")))
     return template_counts(logs)
 
@@ -294,4 +310,4 @@ def log_anomaly_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Per application, error bursts separated by more than 30 s of silence."""
-    return W.error_bursts(errors_by_message(spark, folder))
+    return W.error_bursts(errors_by_message(spark, folder, "app_name", "host_name", "ts_ms"))

@@ -124,7 +124,7 @@ def test_percentiles_within_rank_tolerance(spark, folder):
         for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
             assert _rank_ok(values, q, r[col])
     lags = {}
-    for r in P.parsed_logs(spark, d, "ingest_time").select(
+    for r in P.parsed_logs(spark, d, "app_name", "ts_ms", "ingest_time").select(
             "app_name", (F.unix_millis("ingest_time") - F.col("ts_ms")).alias("lag")).collect():
         lags.setdefault(r["app_name"], []).append(r["lag"])
     for r in P.ingest_lag_percentiles(spark, d).collect():
