@@ -69,6 +69,19 @@ def running_count(df: DataFrame, order: Sequence[str], bucket: Sequence[str],
             .drop("_carry_n", "_within_n"))
 
 
+def with_order_buckets(df: DataFrame, order: Sequence[str], out: str = "_ob",
+                       buckets: int | None = None) -> DataFrame:
+    """Add ``out``: a bucket number that is monotone in ``order`` and holds
+    about the same number of rows in every bucket, whatever the skew of the
+    order's leading column (a burst of arrivals in one second, or many rows
+    with one timestamp).  The rows are range-partitioned on the full order
+    (Spark samples the keys to choose even bounds) and the range partition
+    number becomes the bucket.  ``buckets`` defaults to the session's
+    shuffle partition count."""
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *_names(order)).withColumn(out, F.spark_partition_id().cast("bigint"))
+
+
 def block_of(col: str | Column, size: int) -> Column:
     """Bucket for an integer order column: consecutive blocks of ``size`` values."""
     c = F.col(col) if isinstance(col, str) else col

@@ -31,6 +31,7 @@ from streamlens.operators.ordered import (
     prior_max,
     running_count,
     seconds_bucket,
+    with_order_buckets,
 )
 from streamlens.sources.topics import ARRIVAL_ORDER
 
@@ -217,7 +218,7 @@ def _drain_releases(pdf: pd.DataFrame, order: list[str], timer_ms: int, delay_ms
 
 def replay_alerts_grouped(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
                           delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
-                          bucket_seconds: int = 60) -> DataFrame:
+                          bucket_seconds: int | None = None) -> DataFrame:
     """The drain-everything replay with each application's rows in one
     sorted Python group (see :func:`replay_alerts` for the fully
     distributed form; both give the same rows)."""
@@ -232,12 +233,16 @@ def replay_alerts_grouped(errors: DataFrame, sort_by_event_time: bool = False, t
     return rows.join(fired, on=["kafka_partition", "kafka_offset"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
 
 
-def _processing_order(rows: DataFrame, sort_by_event_time: bool, bucket_seconds: int):
+def _processing_order(rows: DataFrame, sort_by_event_time: bool, bucket_seconds: int | None = None):
+    """The processing order and a bucket column ``_b`` monotone in it:
+    equal-count ranges of the order (or fixed time spans with
+    ``bucket_seconds``)."""
+    order = ["ts_ms", *ARRIVAL_ORDER] if sort_by_event_time else list(ARRIVAL_ORDER)
+    if bucket_seconds is None:
+        return order, with_order_buckets(rows, order, out="_b")
     if sort_by_event_time:
-        order = ["ts_ms", *ARRIVAL_ORDER]
         b = F.floor(F.col("ts_ms") / F.lit(bucket_seconds * 1000)).cast("bigint")
     else:
-        order = list(ARRIVAL_ORDER)
         b = seconds_bucket("ingest_time", bucket_seconds)
     return order, rows.withColumn("_b", b)
 
@@ -265,7 +270,7 @@ def replay_alerts(errors: DataFrame, sort_by_event_time: bool = False, timer_ms:
 
 def replay_alerts_distributed(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
                               delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
-                              bucket_seconds: int = 60, block: int = 1 << 16) -> DataFrame:
+                              bucket_seconds: int | None = None, block: int = 1 << 16) -> DataFrame:
     """The drain-everything replay with every step a distributed DataFrame
     operation; no application's rows meet in one task:
 

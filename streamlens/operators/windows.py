@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import prior_max, seconds_bucket
+from streamlens.operators.ordered import prior_max, seconds_bucket, with_order_buckets
 from streamlens.sources.topics import ARRIVAL_ORDER
 
 WINDOW_MS = 30_000
@@ -38,13 +38,19 @@ def assign_windows(df: DataFrame, ts_col: str = "ts_ms", size_ms: int = WINDOW_M
             .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
 
 
-def with_arrival_watermark(errors: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def with_arrival_watermark(errors: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Add ``prior_max_ts``: the largest ts_ms among error rows that arrived
     strictly earlier (by ingest_time, kafka_partition, kafka_offset).
 
     The global running max is computed per arrival bucket plus a carry-in
-    from earlier buckets, so no single task sees all rows."""
-    staged = errors.withColumn("_arrival_bucket", seconds_bucket("ingest_time", bucket_seconds))
+    from earlier buckets, so no single task sees all rows.  Buckets are
+    ranges of the arrival order holding equal row counts (a burst of
+    arrivals is split like any other stretch); with ``bucket_seconds`` they
+    are fixed spans of arrival time instead."""
+    if bucket_seconds:
+        staged = errors.withColumn("_arrival_bucket", seconds_bucket("ingest_time", bucket_seconds))
+    else:
+        staged = with_order_buckets(errors, ARRIVAL_ORDER, out="_arrival_bucket")
     return (prior_max(staged, "ts_ms", order=list(ARRIVAL_ORDER), bucket=["_arrival_bucket"],
                       out="prior_max_ts")
             .drop("_arrival_bucket"))
@@ -79,7 +85,7 @@ def _collect_logs_in_arrival_order():
 def window_alerts(errors: DataFrame, with_logs: bool = True, late_rows_excluded: bool = True,
                   min_logs: int = MIN_ALERT_LOGS, size_ms: int = WINDOW_MS,
                   slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS,
-                  bucket_seconds: int = 60) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """Per (app_name, window) with at least ``min_logs`` counted error rows:
     window bounds, n_logs and (optionally) the raw envelopes in arrival order.
 
@@ -104,7 +110,7 @@ def window_alerts(errors: DataFrame, with_logs: bool = True, late_rows_excluded:
 
 
 def late_rows(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-              delay_ms: int = DELAY_MS, bucket_seconds: int = 60) -> DataFrame:
+              delay_ms: int = DELAY_MS, bucket_seconds: int | None = None) -> DataFrame:
     """Error rows left out of at least one window because it had closed:
     missed (windows lost) and lag_ms (largest earlier-arrived ts_ms minus own)."""
     rows = with_arrival_watermark(
@@ -122,7 +128,7 @@ def late_rows(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE
 
 
 def counted_memberships(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                        delay_ms: int = DELAY_MS, bucket_seconds: int = 60) -> DataFrame:
+                        delay_ms: int = DELAY_MS, bucket_seconds: int | None = None) -> DataFrame:
     """(app_name, window_start_ms, kafka_partition, kafka_offset) for every
     window a row is counted in under the streaming lateness rule."""
     rows = with_arrival_watermark(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import logs as L
 from streamlens.operators import windows as W
-from streamlens.operators.ordered import prior_max, seconds_bucket
+from streamlens.operators.ordered import prior_max, with_order_buckets
 from streamlens.sources.topics import ARRIVAL_ORDER
 from streamlens.streaming import state
 
@@ -79,9 +79,9 @@ class ExactWindowAlertJob:
                   .select("kafka_partition", "kafka_offset", "ingest_time", "app_name", "ts_ms", "raw")
                   .distinct()
                   .join(seen_keys.select("kafka_partition", "kafka_offset"),
-                        on=["kafka_partition", "kafka_offset"], how="left_anti")
-                  .withColumn("_b", seconds_bucket("ingest_time", 60)))
-        rows = prior_max(errors, "ts_ms", order=list(ARRIVAL_ORDER), bucket=["_b"], out="_within")
+                        on=["kafka_partition", "kafka_offset"], how="left_anti"))
+        staged = with_order_buckets(errors, ARRIVAL_ORDER, out="_b")
+        rows = prior_max(staged, "ts_ms", order=list(ARRIVAL_ORDER), bucket=["_b"], out="_within")
         carry = F.lit(carry_ts).cast("bigint")
         rows = rows.withColumn("prior_max_ts", F.greatest(F.col("_within"), carry)).drop("_within", "_b")
         counted = (W.assign_windows(rows, size_ms=self.size_ms, slide_ms=self.slide_ms)
