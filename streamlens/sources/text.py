@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.operators.ordered import running_count
+
 
 def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """One row per line, with ``file_name`` and a 1-based ``line_no`` per file
-    in batch mode.  No header handling, quoting or trimming happens here."""
+    """One row per line with ``file_name`` and, in batch mode, a 1-based
+    ``line_no`` per file.  No header handling, quoting or trimming happens.
+
+    A large file is read as several splits in parallel.  Each split's byte
+    offset orders the splits of a file and the row id orders lines inside a
+    split, so line numbers are a running count per file with the splits as
+    buckets: no file is ever numbered by a single task."""
     if streaming:
         return (spark.readStream.text(path)
                 .select(F.input_file_name().alias("file_name"), "value"))
-    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
-    # Line numbers: a file is read by one task in order when it is not split,
-    # so a per-file running count is the line number.
-    from pyspark.sql import Window
-    w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
-    return lines.withColumn("line_no", F.row_number().over(w).cast("int"))
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), "value")
+    numbered = running_count(lines, order=["_split", "_row"], bucket=["_split"], keys=["file_name"],
+                             out="line_no")
+    return numbered.select("file_name", F.col("line_no").cast("int").alias("line_no"), "value")
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
