@@ -21,13 +21,17 @@ def print_stream(df: DataFrame, label: str | None = None, checkpoint: str | None
     return writer.start()
 
 
+def alert_count_lines(alerts: DataFrame, batch_id: int, label: str = "alert") -> DataFrame:
+    """One report line per alert: batch, application, window start, log count."""
+    return alerts.select(F.format_string(
+        f"{label} batch=%d app=%s window_start=%s logs=%d", F.lit(batch_id), F.col("app_name"),
+        F.col("window_start").cast("string"), F.col("n_logs")).alias("line"))
+
+
 def alert_count_reporter(label: str = "alert"):
     """A callback for alert batches printing one line per alert with its
-    log count.  Lines are printed by the executors holding the alerts, so
-    nothing is gathered on the driver."""
+    log count.  Lines are printed by the executors holding the alerts (into
+    their logs), so nothing is gathered on the driver."""
     def report(alerts: DataFrame, batch_id: int) -> None:
-        lines = alerts.select(F.format_string(
-            f"{label} batch=%d app=%s window_start=%s logs=%d", F.lit(batch_id), F.col("app_name"),
-            F.col("window_start").cast("string"), F.col("n_logs")).alias("line"))
-        lines.foreach(lambda row: print(row["line"]))
+        alert_count_lines(alerts, batch_id, label).foreach(lambda row: print(row["line"]))
     return report

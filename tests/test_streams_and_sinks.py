@@ -131,3 +131,15 @@ def test_metric_index_job_sends_every_document(spark, tmp_path):
             sent |= set(fh.read().split("\n"))
     expected = {r["doc_id"] for r in M.metric_bulk_requests(spark, d).collect()}
     assert sent == expected
+
+
+def test_alert_count_lines(spark):
+    from streamlens.sinks.console import alert_count_lines, alert_count_reporter
+    # Made-up alerts.
+    alerts = spark.createDataFrame([("a", "2026-03-02 00:00:00", 3), ("b", "2026-03-02 00:00:10", 5)],
+                                   "app_name string, window_start string, n_logs bigint")
+    alerts = alerts.withColumn("window_start", F.to_timestamp("window_start"))
+    lines = sorted(r["line"] for r in alert_count_lines(alerts, 4).collect())
+    assert lines == ["alert batch=4 app=a window_start=2026-03-02 00:00:00 logs=3",
+                     "alert batch=4 app=b window_start=2026-03-02 00:00:10 logs=5"]
+    alert_count_reporter()(alerts, 4)
