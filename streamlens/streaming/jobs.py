@@ -83,3 +83,14 @@ def page_view_job(lines: DataFrame, checkpoint: str, quarantine_path: str, trigg
     query = (counts.writeStream.outputMode("update").format("console")
              .option("checkpointLocation", checkpoint + "/counts").trigger(**(trigger or _MINUTE)).start())
     return quarantine, query
+
+
+def timer_alert_job(messages: DataFrame, checkpoint: str, lines_path: str, trigger: dict | None = None):
+    """Log topic -> keyed-state timer alerts, one ``sink value = (...)``
+    line per released row, appended to text files (exactly once with the
+    checkpoint: the file sink records which micro-batches it committed)."""
+    from streamlens.operators.timers import sink_lines
+    from streamlens.streaming.timer_alerts import timer_alert_stream
+    return (sink_lines(timer_alert_stream(messages)).writeStream.format("text")
+            .option("path", lines_path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or _MINUTE)).start())

@@ -28,3 +28,19 @@ def test_stop_and_resume_releases_the_same_rows(spark, tmp_path):
     b = spark.read.schema(OUTPUT_SCHEMA).parquet(str(tmp_path / "out2"))
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_timer_alert_job_writes_one_line_per_released_row(spark, tmp_path):
+    from streamlens.streaming.jobs import timer_alert_job
+    d = data_dir("sf0.001")
+    src = str(tmp_path / "src")
+    write_chunks(spark, d, "log_records", src, 4, 0, 4)
+    q = timer_alert_job(topic_stream(spark, src), str(tmp_path / "ck"), str(tmp_path / "lines"),
+                        trigger={"availableNow": True})
+    q.awaitTermination(600)
+    # Lines are written unescaped, so a multi-line log message spans several
+    # physical lines; every file still starts with a record.
+    files = [r["value"] for r in spark.read.option("wholetext", True).text(str(tmp_path / "lines")).collect()]
+    files = [f for f in files if f]
+    assert files and all(f.startswith("sink value = (") for f in files)
+    assert sum(f.count("\nsink value = (") + 1 for f in files) > 3
