@@ -40,7 +40,7 @@ def test_timer_alert_job_writes_one_line_per_released_row(spark, tmp_path):
     q.awaitTermination(600)
     # Lines are written unescaped, so a multi-line log message spans several
     # physical lines; every file still starts with a record.
-    files = [r["value"] for r in spark.read.option("wholetext", True).text(str(tmp_path / "lines")).collect()]
+    files = [r["value"] for r in spark.read.text(str(tmp_path / "lines"), wholetext=True).collect()]
     files = [f for f in files if f]
     assert files and all(f.startswith("sink value = (") for f in files)
     assert sum(f.count("\nsink value = (") + 1 for f in files) > 3
