@@ -20,10 +20,18 @@ def _batch(spark, path, rows, first_offset):
     spark.createDataFrame(data, TOPIC_SCHEMA).coalesce(1).write.parquet(path)
 
 
-def test_window_closes_when_watermark_passes_its_end(spark, tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("later,expected", [
+    ([[("z", 15)]], [("a", -20000, 3)]),
+    ([[("z", 15)], [("y", 15)], [("a", 4)], [("z", 99)]], [("a", -20000, 3), ("a", -10000, 4), ("a", 0, 4)]),
+])
+def test_window_closes_when_watermark_passes_its_end(spark, tmp_path, later, expected):
     src = str(tmp_path / "src")
     _batch(spark, f"{src}/00000", [("a", 1), ("a", 2), ("a", 3)], 0)
-    _batch(spark, f"{src}/00001", [("z", 15)], 10)
+    for i, rows in enumerate(later, start=1):
+        _batch(spark, f"{src}/{i:05d}", rows, 10 * i)
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     q = (watermark_window_alerts(stream).writeStream.outputMode("append").format("parquet")
          .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
@@ -31,4 +39,4 @@ def test_window_closes_when_watermark_passes_its_end(spark, tmp_path):
     q.awaitTermination(600)
     got = [(r["app_name"], int(r["window_start"].timestamp() * 1000) - BASE_MS, r["n_logs"])
            for r in spark.read.parquet(str(tmp_path / "out")).collect()]
-    assert got == [("a", -20000, 3)]
+    assert sorted(got) == expected
