@@ -7,8 +7,9 @@ Every job takes the session and the folder that holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamlens.llm import quality
+from streamlens.llm import line_dedup, quality, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +21,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     report = quality.quality_report(table(spark, folder, "documents").select("doc_id", "text"))
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate class."""
+    classes = simhash.near_duplicate_classes(table(spark, folder, "documents"))
+    return classes.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                          "component_id")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines that match an earlier line of the corpus."""
+    return line_dedup.line_report(table(spark, folder, "documents"))
