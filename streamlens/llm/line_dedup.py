@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import cut_lineage
@@ -27,12 +27,6 @@ class LineRules:
     min_words: int = 5       # lines with fewer words are too short to tell and always stay
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(id, at, line): every line with its number from 0."""
-    return docs.select(F.col(doc_id).alias("id"),
-                       F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("at", "line"))
-
-
 def _rarity(docs: DataFrame, text: str) -> Column:
     """A constant table, one byte a hash cell: how common its words are, on a log scale.
 
@@ -63,10 +57,67 @@ def _ordered_words(line: Column, rarity: Column) -> Column:
         * (1 << 54) + F.shiftrightunsigned(h, 10)))
 
 
-def _bitmap(tokens: Column) -> Column:
+def _bitmap(tokens: Column, shift: int) -> Column:
     """Parity of the tokens in each of 64 cells: sets differ in at least as many tokens as bits."""
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright(t, shift).bitwiseAND(63).cast("int"))))
+
+
+def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: Column, rules: LineRules) -> DataFrame:
+    """One row per different line: its first place, its copies and what the join compares."""
+    t = rules.similarity
+    tokens = _long_lines(docs, doc_id, text, rules).select(
+        "id", "at", "key", _ordered_words(F.col("line"), rarity).alias("tokens"))
+    n = F.size("tokens")
+    prefix = n - F.ceil(n * F.lit(t) - F.lit(1e-9)).cast("int") + 1
+    return tokens.select(
+        "id", "at", "key", F.struct(
+            n.alias("n"), _bitmap(F.col("tokens"), 0).alias("low"), _bitmap(F.col("tokens"), 6).alias("high"),
+            F.slice("tokens", F.lit(1), prefix).alias("prefix")).alias("sketch")
+    ).groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
+                         F.first("sketch").alias("sketch"))
+
+
+def _may_match(a: str, b: str, t: float) -> Column:
+    """Whether no bound on length, position or bitmap tells entries ``a`` and ``b`` apart."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    least_shared = (n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)
+    apart = F.greatest(*[F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("low", "high")])
+    return (((n + m - apart) / 2 >= least_shared)
+            & (n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
+            & (F.least(n - F.col(f"{a}.i"), m - F.col(f"{b}.i")) >= least_shared))
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """A row per compared word of each line, with what the bounds need in ``entry``."""
+    return lines.select("key", "first", "sketch.n", "sketch.low", "sketch.high",
+                        F.posexplode("sketch.prefix").alias("i", "token")).select(
+        "token", F.struct("first", "key", "n", "low", "high", "i").alias("entry"))
+
+
+def _pairs_with_first(lines: DataFrame, t: float) -> DataFrame:
+    """(key, earlier): each line with the earliest line that shares a compared word."""
+    by_word = Window.partitionBy("token").orderBy("entry.first", "entry.key")
+    return _entries(lines).withColumn("lead", F.first("entry").over(by_word)).where(
+        (F.col("entry.first") > F.col("lead.first")) & _may_match("entry", "lead", t)
+    ).select("entry.key", F.col("lead.key").alias("earlier")).distinct()
+
+
+def _pairs_with_earlier(lines: DataFrame, all_lines: DataFrame, t: float) -> DataFrame:
+    """(key, earlier): each of ``lines`` with every earlier line that shares a compared word."""
+    asked = _entries(lines)
+    known = _entries(all_lines).select(F.col("token").alias("word"), F.col("entry").alias("lead"))
+    return asked.join(known, (F.col("token") == F.col("word")) & (
+        F.col("entry.first") > F.col("lead.first")) & _may_match("entry", "lead", t)
+    ).select("entry.key", F.col("lead.key").alias("earlier")).distinct()
+
+
+def _long_lines(docs: DataFrame, doc_id: str, text: str, rules: LineRules) -> DataFrame:
+    """(id, at, key, line) of the lines with enough words; equal lines have equal keys."""
+    enough = r"^[ \t-\r]*+([^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (rules.min_words - 1)
+    return docs.select(
+        F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line")
+    ).where(F.col("line").rlike(enough)).select("id", "at", F.xxhash64("line").alias("key"), "line")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -79,46 +130,31 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     and a line number are one line.
     """
     t = rules.similarity
-    lines = _lines(docs, doc_id, text)
     rarity = _rarity(docs, text)
-    keyed = lines.select("id", "at", F.xxhash64("line").alias("key"), "line").where(
-        F.col("line").rlike(r"^[ \t-\r]*+([^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (rules.min_words - 1)))
-    known = cut_lineage(keyed.groupBy("key").agg(
-        F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies")))
-
-    # One row per compared word of each different line.
-    tokens = keyed.select("key", _ordered_words(F.col("line"), rarity).alias("tokens"))
-    size = F.size("tokens")
-    prefix = size - F.ceil(size * F.lit(t) - F.lit(1e-9)).cast("int") + 1
-    entries = tokens.select(
-        "key", size.alias("n"), _bitmap(F.col("tokens")).alias("bits"),
-        F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("i", "token")
-    ).groupBy("token", "key").agg(*[F.first(c).alias(c) for c in ("n", "bits", "i")])
-
-    a, b = entries.alias("a"), entries.alias("b")
-    n, m = F.col("a.n"), F.col("b.n")
-    least_shared = (n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.key") < F.col("b.key"))
-                   & (n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
-                   & (F.least(n - F.col("a.i"), m - F.col("b.i")) >= least_shared)
-                   & ((n + m - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2 >= least_shared)
-                   ).select(F.col("a.key").alias("left"), F.col("b.key").alias("right")).distinct()
-    pairs = cut_lineage(pairs)
-
-    # The words of the paired lines, once each, decide.
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct()
-    sets = cut_lineage(tokens.join(wanted, "key").groupBy("key").agg(F.first("tokens").alias("tokens")).join(
-        known.select("key", "first"), "key"))
-    left = sets.select(F.col("key").alias("left"), F.col("tokens").alias("lt"), F.col("first").alias("lf"))
-    right = sets.select(F.col("key").alias("right"), F.col("tokens").alias("rt"), F.col("first").alias("rf"))
-    shared = F.size(F.array_intersect("lt", "rt"))
-    later = pairs.join(left, "left").join(right, "right").where(
-        shared >= F.lit(t) * (F.size("lt") + F.size("rt") - shared) - F.lit(1e-9)
-    ).select(F.when(F.col("lf") > F.col("rf"), F.col("left")).otherwise(F.col("right")).alias("key")).distinct()
-
-    removed = known.join(later.withColumn("near", F.lit(True)), "key", "left").where(
-        "near or copies > 1").select("key", "near", "first")
-    return keyed.select("id", "at", "key").join(removed, "key").where(
+    lines = cut_lineage(_different_lines(docs, doc_id, text, rarity, rules))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Keys of the pairs whose words, read where the line first occurs, are similar enough."""
+        pairs = cut_lineage(pairs)
+        firsts = lines.select("key", "first").join(
+            pairs.select(F.explode(F.array("key", "earlier")).alias("key")).distinct(), "key")
+        sets = cut_lineage(_long_lines(docs, doc_id, text, rules).join(firsts, "key").where(
+            F.struct("id", "at") == F.col("first")).select(
+                "key", _ordered_words(F.col("line"), rarity).alias("tokens")).dropDuplicates(["key"]))
+        earlier = sets.select(F.col("key").alias("earlier"), F.col("tokens").alias("others"))
+        shared = F.size(F.array_intersect("tokens", "others"))
+        return pairs.join(sets, "key").join(earlier, "earlier").where(
+            shared >= F.lit(t) * (F.size("tokens") + F.size("others") - shared) - F.lit(1e-9)
+        ).select("key").distinct()
+
+    # Most variants of a frequent line match the earliest one.  Settling those
+    # first keeps large families from being compared pair by pair.
+    settled = cut_lineage(verified(_pairs_with_first(lines, t)))
+    rest = lines.join(settled, "key", "left_anti")
+    near = settled.union(verified(_pairs_with_earlier(rest, lines, t))).withColumn("near", F.lit(True))
+
+    removed = lines.select("key", "first", "copies").join(near, "key", "left").where("near or copies > 1")
+    return _long_lines(docs, doc_id, text, rules).select("id", "at", "key").join(removed, "key").where(
         F.col("near").isNotNull() | (F.struct("id", "at") > F.col("first"))).select("id", "at")
 
 
