@@ -15,6 +15,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from streamlens.llm.components import cut_lineage
 from streamlens.llm.numbering import number_within
 
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # per worker; about 150 MB
 ROWS_PER_BUCKET = 50_000
 
 
@@ -45,7 +46,7 @@ class WordTokenizer:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self._index.update(zip(words, range(len(self._index), len(self._index) + len(words))))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
@@ -67,6 +68,12 @@ class WordTokenizer:
             yield self._ids[shift + np.arange(len(shift))]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer a worker process, so that its cache outlives a task."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int,
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's tokens, cut only where too long.
@@ -75,7 +82,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int,
     ``tokenizer`` is a tokenizer file that every worker can read.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _worker_tokenizer(tokenizer)
         for batch in batches:
             for first in range(0, len(batch), 64):
                 part = batch.iloc[first:first + 64]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import cut_lineage
@@ -74,10 +74,13 @@ def _stretches(hashed: DataFrame, window: int) -> DataFrame:
 def earliest_documents(stretches: pd.DataFrame, window: int) -> pd.DataFrame:
     """(content, earliest): per stretch, the smallest document id that holds each of its windows.
 
-    ``stretches`` has columns content, id (the smallest document with that
-    stretch) and codes (its words as whole numbers).
+    ``stretches`` has columns content, anchor, id (the smallest document with
+    that stretch) and codes (16 bits for each of its words).  The anchor is
+    mixed into the symbols: equal windows share it, and windows of one word
+    over and over would else be told apart by 16 bits alone.
     """
-    codes = [np.asarray(c, np.int64) * 2 + 1 for c in stretches["codes"]]  # odd, so never the separator
+    codes = [(np.asarray(c, np.int64) ^ (a << 16)) | 1 << 62
+             for a, c in zip(stretches["anchor"].to_numpy(np.int64), stretches["codes"])]
     sizes = np.array([len(c) for c in codes])
     begins = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(int((sizes + 1).sum()), np.int64)
@@ -109,20 +112,22 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     runs = _stretches(source.where("id is not null").select("id", hashes.alias("hashes")), window)
-    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(
-        "low < high").select("anchor")
-    wanted = cut_lineage(runs.join(shared, "anchor").groupBy("id").agg(
-        F.collect_set(F.struct("anchor", "start", "windows")).alias("runs")))
-
-    def coded(run, code):
-        own = F.slice(code, run["start"] + 1, run["windows"] + window - 1)
-        return let(own, lambda c: F.struct(
-            run["anchor"].alias("anchor"), run["start"].alias("start"), F.xxhash64(run["anchor"], c).alias("content"),
-            c.alias("codes")))
-
-    codes = F.transform(words(F.col("text")), lambda w: F.shiftright(F.xxhash64(w), 32).cast("int"))
-    found = source.join(wanted, "id").select("id", F.explode(let(
-        codes, lambda code: F.transform("runs", lambda run: coded(run, code)))).alias("run")).select("id", "run.*")
+    same = Window.partitionBy("anchor")
+    shared = runs.select("*", (F.min("id").over(same) < F.max("id").over(same)).alias("shared")).where("shared")
+    # Two flat arrays take a third of the space of an array of structs.
+    wanted = cut_lineage(shared.groupBy("id").agg(F.collect_set(F.struct(
+        "anchor", (F.col("start") * 16 + F.col("windows")).alias("place"))).alias("runs")).select(
+            "id", F.col("runs.anchor").alias("anchors"), F.col("runs.place").alias("places")))
+
+    def coded(anchor: Column, place: Column, code: Column) -> Column:
+        start = F.shiftright(place, 4)
+        return let(F.slice(code, start + 1, place.bitwiseAND(15) + window - 1), lambda own: F.struct(
+            anchor.alias("anchor"), start.alias("start"), F.xxhash64(anchor, own).alias("content"), own.alias("codes")))
+
+    # 16 bits of each word's hash: a window of 13 has over 200, and they travel.
+    codes = F.transform(words(F.col("text")), lambda w: F.shiftright(F.xxhash64(w), 48).cast("short"))
+    found = source.join(wanted, "id").select("id", F.explode(let(codes, lambda code: F.zip_with(
+        "anchors", "places", lambda a, p: coded(a, p, code)))).alias("run")).select("id", "run.*")
     shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     different = found.groupBy("content").agg(
         F.min("id").alias("id"), F.first("anchor").alias("anchor"), F.first("codes").alias("codes"))
