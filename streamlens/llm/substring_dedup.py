@@ -75,11 +75,11 @@ def earliest_documents(stretches: pd.DataFrame, window: int) -> pd.DataFrame:
     """(content, earliest): per stretch, the smallest document id that holds each of its windows.
 
     ``stretches`` has columns content, anchor, id (the smallest document with
-    that stretch) and codes (16 bits for each of its words).  The anchor is
+    that stretch) and codes (32 bits for each of its words).  The anchor is
     mixed into the symbols: equal windows share it, and windows of one word
-    over and over would else be told apart by 16 bits alone.
+    over and over would else be told apart by one code alone.
     """
-    codes = [(np.asarray(c, np.int64) ^ (a << 16)) | 1 << 62
+    codes = [(np.asarray(c, np.int64) ^ (a << 32)) | 1 << 62
              for a, c in zip(stretches["anchor"].to_numpy(np.int64), stretches["codes"])]
     sizes = np.array([len(c) for c in codes])
     begins = np.cumsum(sizes + 1) - sizes - 1
@@ -124,8 +124,8 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         return let(F.slice(code, start + 1, place.bitwiseAND(15) + window - 1), lambda own: F.struct(
             anchor.alias("anchor"), start.alias("start"), F.xxhash64(anchor, own).alias("content"), own.alias("codes")))
 
-    # 16 bits of each word's hash: a window of 13 has over 200, and they travel.
-    codes = F.transform(words(F.col("text")), lambda w: F.shiftright(F.xxhash64(w), 48).cast("short"))
+    # Half of each word's hash travels: enough to tell apart stretches that differ in one word.
+    codes = F.transform(words(F.col("text")), lambda w: F.shiftright(F.xxhash64(w), 32).cast("int"))
     found = source.join(wanted, "id").select("id", F.explode(let(codes, lambda code: F.zip_with(
         "anchors", "places", lambda a, p: coded(a, p, code)))).alias("run")).select("id", "run.*")
     shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
