@@ -71,7 +71,7 @@ def singular_directions(items: DataFrame, idf: np.ndarray, columns: np.ndarray,
         def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(basis)
             for batch in batches:
-                rows = _vectors(list(batch["words"]), idf, columns)
+                rows = _vectors([np.asarray(w, np.int64) for w in batch["words"]], idf, columns)
                 total += rows.T @ (rows @ basis)
             yield pd.DataFrame({"part": [total.tobytes()]})
 
@@ -125,6 +125,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
     queries = items.select(F.col(item_id).alias("item"), _plain_words(F.col(item_text)).alias("words")).where(
         F.size("words") > 0)
     known = queries.toPandas()
+    known["words"] = [np.asarray(w, np.int64) for w in known["words"]]
     kinds = docs.schema[doc_id].dataType.simpleString(), items.schema[item_id].dataType.simpleString()
     schema = f"{doc_id} {kinds[0]}, {item_id} {kinds[1]}, cosine double, common double"
     if known.empty:

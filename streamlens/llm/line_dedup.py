@@ -78,38 +78,54 @@ def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: Column, ru
                          F.first("sketch").alias("sketch"))
 
 
-def _may_match(a: str, b: str, t: float) -> Column:
-    """Whether no bound on length, position or bitmap tells entries ``a`` and ``b`` apart."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+def _may_match(t: float) -> Column:
+    """Whether no bound on length, position or bitmap tells an entry and its ``lead`` apart."""
+    n, m = F.col("n"), F.col("lead.n")
     least_shared = (n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)
-    apart = F.greatest(*[F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("low", "high")])
+    apart = F.greatest(*[F.bit_count(F.col(c).bitwiseXOR(F.col(f"lead.{c}"))) for c in ("low", "high")])
     return (((n + m - apart) / 2 >= least_shared)
             & (n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
-            & (F.least(n - F.col(f"{a}.i"), m - F.col(f"{b}.i")) >= least_shared))
+            & (F.least(n - F.col("i"), m - F.col("lead.i")) >= least_shared))
+
+
+ENTRY = ("id", "at", "key", "n", "low", "high", "i")
 
 
 def _entries(lines: DataFrame) -> DataFrame:
-    """A row per compared word of each line, with what the bounds need in ``entry``."""
-    return lines.select("key", "first", "sketch.n", "sketch.low", "sketch.high",
-                        F.posexplode("sketch.prefix").alias("i", "token")).select(
-        "token", F.struct("first", "key", "n", "low", "high", "i").alias("entry"))
+    """A row per compared word of each line, with its first place and what the bounds need."""
+    return lines.select("first.id", "first.at", "key", "sketch.n", "sketch.low", "sketch.high",
+                        F.posexplode("sketch.prefix").alias("i", "token"))
+
+
+def _later() -> Column:
+    return F.struct("id", "at") > F.struct("lead.id", "lead.at")
 
 
 def _pairs_with_first(lines: DataFrame, t: float) -> DataFrame:
     """(key, earlier): each line with the earliest line that shares a compared word."""
-    by_word = Window.partitionBy("token").orderBy("entry.first", "entry.key")
-    return _entries(lines).withColumn("lead", F.first("entry").over(by_word)).where(
-        (F.col("entry.first") > F.col("lead.first")) & _may_match("entry", "lead", t)
-    ).select("entry.key", F.col("lead.key").alias("earlier")).distinct()
+    by_word = Window.partitionBy("token").orderBy("id", "at", "key")
+    return _entries(lines).withColumn("lead", F.first(F.struct(*ENTRY)).over(by_word)).where(
+        _later() & _may_match(t)).select("key", F.col("lead.key").alias("earlier")).distinct()
 
 
 def _pairs_with_earlier(lines: DataFrame, all_lines: DataFrame, t: float) -> DataFrame:
     """(key, earlier): each of ``lines`` with every earlier line that shares a compared word."""
-    asked = _entries(lines)
-    known = _entries(all_lines).select(F.col("token").alias("word"), F.col("entry").alias("lead"))
-    return asked.join(known, (F.col("token") == F.col("word")) & (
-        F.col("entry.first") > F.col("lead.first")) & _may_match("entry", "lead", t)
-    ).select("entry.key", F.col("lead.key").alias("earlier")).distinct()
+    known = _entries(all_lines).select(F.col("token").alias("word"), F.struct(*ENTRY).alias("lead"))
+    return _entries(lines).join(known, (F.col("token") == F.col("word")) & _later() & _may_match(t)).select(
+        "key", F.col("lead.key").alias("earlier")).distinct()
+
+
+def _among(keys: DataFrame) -> Column:
+    """A test on ``key`` that all of ``keys`` pass and few others: a constant table of hash cells.
+
+    It keeps lines that no join will find from being shuffled.  The table's
+    size is fixed; with very many keys it lets more lines pass.
+    """
+    table = bytearray(RARITY_CELLS)
+    for cell, in keys.select(F.col("key").bitwiseAND(RARITY_CELLS - 1).cast("int")).distinct().collect():
+        table[cell] = 1
+    cell = F.col("key").bitwiseAND(RARITY_CELLS - 1).cast("int") + 1
+    return F.substring(F.lit(bytes(table)), cell, F.lit(1)) == F.lit(b"\x01")
 
 
 def _long_lines(docs: DataFrame, doc_id: str, text: str, rules: LineRules) -> DataFrame:
@@ -136,9 +152,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def verified(pairs: DataFrame) -> DataFrame:
         """Keys of the pairs whose words, read where the line first occurs, are similar enough."""
         pairs = cut_lineage(pairs)
-        firsts = lines.select("key", "first").join(
-            pairs.select(F.explode(F.array("key", "earlier")).alias("key")).distinct(), "key")
-        sets = cut_lineage(_long_lines(docs, doc_id, text, rules).join(firsts, "key").where(
+        firsts = cut_lineage(lines.select("key", "first").join(
+            pairs.select(F.explode(F.array("key", "earlier")).alias("key")).distinct(), "key"))
+        sets = cut_lineage(_long_lines(docs, doc_id, text, rules).where(_among(firsts)).join(firsts, "key").where(
             F.struct("id", "at") == F.col("first")).select(
                 "key", _ordered_words(F.col("line"), rarity).alias("tokens")).dropDuplicates(["key"]))
         earlier = sets.select(F.col("key").alias("earlier"), F.col("tokens").alias("others"))
