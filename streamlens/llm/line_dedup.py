@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from streamlens.llm.components import cut_lineage
 from streamlens.llm.text import words
 
-RARITY_CELLS = 1 << 20
+# Tables of so many cells go into plans as constants, which event logs repeat: keep them small.
+RARITY_CELLS = 1 << 17
 
 
 @dataclass(frozen=True)
