@@ -1,5 +1,6 @@
 """Column expressions shared by the operators (JVM-side, no Python UDFs)."""
 
+from streamlens.functions.json import json_kind
 from streamlens.functions.text import (
     CONTROL_AND_SPACE,
     int32_text,
@@ -8,7 +9,6 @@ from streamlens.functions.text import (
     split_dropping_trailing_empty,
     strip_control,
 )
-from streamlens.functions.json import json_kind, variant_number_to_long
 
 __all__ = [
     "CONTROL_AND_SPACE",
@@ -18,5 +18,4 @@ __all__ = [
     "json_kind",
     "split_dropping_trailing_empty",
     "strip_control",
-    "variant_number_to_long",
 ]

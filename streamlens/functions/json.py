@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Strict JSON: no single quotes and no bare NaN or Infinity.
+JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_kind(variant: Column) -> Column:
     """The JSON kind of a variant: 'string', 'integer', 'number', 'boolean',
@@ -19,8 +23,3 @@ def json_kind(variant: Column) -> Column:
             .when(s.startswith("OBJECT"), F.lit("object"))
             .when(s.startswith("ARRAY"), F.lit("array"))
             .otherwise(F.lit("other")))
-
-
-def variant_number_to_long(variant: Column) -> Column:
-    """A JSON number truncated toward zero to a long (null when out of range)."""
-    return F.try_variant_get(variant, "$", "decimal(38,9)").try_cast("bigint")

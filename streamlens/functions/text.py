@@ -26,7 +26,7 @@ def split_dropping_trailing_empty(col: Column, delimiter: str) -> Column:
     caller accepts, so the difference from dropping every piece is moot.
     """
     d = re.escape(delimiter)
-    return F.split(F.regexp_replace(col, f"(?:{d})+$", ""), d, -1)
+    return F.split(F.regexp_replace(col, rf"(?:{d})+\z", ""), d, -1)
 
 
 def is_int_text(col: Column) -> Column:

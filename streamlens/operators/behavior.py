@@ -23,9 +23,9 @@ def decode_behavior_lines(lines: DataFrame, value_col: str = "value") -> DataFra
     p = F.col("_p")
     staged = staged.select(
         "*",
-        int64_text(p[0]).alias("user_id"), int64_text(p[1]).alias("item_id"),
-        int32_text(p[2]).alias("category_id"), p[3].alias("behavior"),
-        int64_text(p[4]).alias("ts"))
+        int64_text(F.get(p, F.lit(0))).alias("user_id"), int64_text(F.get(p, F.lit(1))).alias("item_id"),
+        int32_text(F.get(p, F.lit(2))).alias("category_id"), F.get(p, F.lit(3)).alias("behavior"),
+        int64_text(F.get(p, F.lit(4))).alias("ts"))
     reason = (F.when(F.size("_p") < 5, F.lit("too_few_fields"))
               .when(F.col("user_id").isNull() | F.col("item_id").isNull()
                     | F.col("category_id").isNull() | F.col("ts").isNull(), F.lit("bad_number")))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.time import millis_timestamp
+from streamlens.functions.json import JSON_OPTIONS
 from streamlens.functions import (
     int64_text,
     json_kind,
@@ -25,7 +27,6 @@ LOG_FIELDS = ["log_time", "path", "request_id", "level", "app_name", "host_name"
 # (number or string) stays visible; _corrupt catches text that is not a JSON
 # object at all.
 ENVELOPE_SCHEMA = "struct<`@timestamp`: variant, log: variant, _corrupt: string>"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 REJECT_REASONS = ["bad_json", "no_log", "no_timestamp", "field_count"]
 
@@ -61,7 +62,7 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     are removed, so accepted rows and rejects come from one parse.
     """
     value = F.col(value_col)
-    env = F.from_json(value, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    env = F.from_json(value, ENVELOPE_SCHEMA, JSON_OPTIONS)
     staged = _materialize(df, env.alias("_env"))
     log_v = F.col("_env.log")
     line = F.when(json_kind(log_v) == "string", F.try_variant_get(log_v, "$", "string"))
@@ -85,7 +86,7 @@ def accepted_logs(decoded: DataFrame) -> DataFrame:
     fields = [F.col("parts")[i].alias(name) for i, name in enumerate(LOG_FIELDS)]
     keep = [c for c in ("kafka_partition", "kafka_offset", "ingest_time") if c in decoded.columns]
     return (decoded.where(F.col("reason").isNull())
-            .select(*keep, "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"),
+            .select(*keep, "ts_ms", millis_timestamp("ts_ms").alias("event_time"),
                     *fields, "raw", "line"))
 
 

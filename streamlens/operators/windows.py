@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.time import millis_timestamp
 from streamlens.operators.ordered import prior_max, seconds_bucket, with_order_buckets
 from streamlens.sources.topics import ARRIVAL_ORDER
 
@@ -64,8 +65,8 @@ def counted_in_window(delay_ms: int = DELAY_MS):
 
 
 def _as_window_columns(df: DataFrame) -> DataFrame:
-    return (df.withColumn("window_start", F.timestamp_millis("window_start_ms"))
-            .withColumn("window_end", F.timestamp_millis("window_end_ms")))
+    return (df.withColumn("window_start", millis_timestamp("window_start_ms"))
+            .withColumn("window_end", millis_timestamp("window_end_ms")))
 
 
 def window_counts(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
@@ -163,8 +164,8 @@ def merge_incidents(alerts: DataFrame, memberships: DataFrame) -> DataFrame:
               .groupBy("app_name", "incident_no").agg(F.count(F.lit(1)).alias("n_errors")))
     return (spans.join(errors, on=["app_name", "incident_no"], how="left")
             .select("app_name",
-                    F.timestamp_millis("start_ms").alias("incident_start"),
-                    F.timestamp_millis("end_ms").alias("incident_end"),
+                    millis_timestamp("start_ms").alias("incident_start"),
+                    millis_timestamp("end_ms").alias("incident_end"),
                     "n_windows", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors")))
 
 
@@ -187,5 +188,5 @@ def error_bursts(errors: DataFrame, gap_ms: int = 30_000) -> DataFrame:
     return (tagged.groupBy("app_name", "_burst")
             .agg(F.max("ts_ms").alias("_end"), F.count(F.lit(1)).alias("n_errors"),
                  F.countDistinct("host_name").alias("n_hosts"))
-            .select("app_name", F.timestamp_millis("_burst").alias("burst_start"),
-                    F.timestamp_millis("_end").alias("burst_end"), "n_errors", "n_hosts"))
+            .select("app_name", millis_timestamp("_burst").alias("burst_start"),
+                    millis_timestamp("_end").alias("burst_end"), "n_errors", "n_hosts"))

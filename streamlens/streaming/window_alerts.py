@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.time import millis_timestamp
 from streamlens.operators import logs as L
 from streamlens.operators import windows as W
 from streamlens.operators.ordered import prior_max, with_order_buckets
@@ -116,8 +117,8 @@ class ExactWindowAlertJob:
 
     def _emit(self, windows: DataFrame, batch_id: int) -> None:
         alerts = (windows.where(F.col("n_logs") >= self.min_logs)
-                  .select("app_name", F.timestamp_millis("window_start_ms").alias("window_start"),
-                          F.timestamp_millis("window_end_ms").alias("window_end"), "n_logs",
+                  .select("app_name", millis_timestamp("window_start_ms").alias("window_start"),
+                          millis_timestamp("window_end_ms").alias("window_end"), "n_logs",
                           F.transform("entries", lambda e: e["raw"]).alias("logs")))
         if not self.with_logs:
             alerts = alerts.withColumn("logs", F.lit(None).cast("array<string>"))
