@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import cut_lineage
-from streamlens.llm.text import words
+from streamlens.llm.text import let, words
 
-# Tables of so many cells go into plans as constants, which event logs repeat: keep them small.
 RARITY_CELLS = 1 << 17
+LEADING_WORDS = 4  # the rarest words by which variants of a frequent line are settled first
+ONE_STEP = 1 << 54  # the rarity stands above the 54 bits of a word's hash
 
 
 @dataclass(frozen=True)
@@ -28,113 +29,138 @@ class LineRules:
     min_words: int = 5       # lines with fewer words are too short to tell and always stay
 
 
-def _rarity(docs: DataFrame, text: str) -> Column:
-    """A constant table, one byte a hash cell: how common its words are, on a log scale.
+def _rarity(docs: DataFrame, text: str) -> DataFrame:
+    """One row with an array, an entry a hash cell: how common its words are, on a log scale.
 
     Any fixed order of words gives the same matches; this one keeps common
     words out of the compared prefixes.  All words of all documents count,
-    and the table's size does not depend on their number.
+    and the array's size does not depend on their number.  Only cells with a
+    single occurrence hold 0.
     """
     cells = docs.select(F.explode(words(F.col(text))).alias("word")).groupBy(
         F.xxhash64("word").bitwiseAND(RARITY_CELLS - 1).alias("cell")).count()
-    scale = F.least(F.lit(127), F.round(F.log2("count") * 4)).cast("int")
+    scale = F.least(F.lit(127), F.ceil(F.log2("count") * 4)).cast("int")
     packed = cells.groupBy(F.shiftright("cell", 8).alias("block")).agg(
         F.collect_list(F.col("cell").bitwiseAND(255).cast("int") * 128 + scale).alias("entries"))
-    table = bytearray(RARITY_CELLS)
+    table = [0] * RARITY_CELLS
     for block, entries in packed.collect():
         for entry in entries:
             table[block * 256 + entry // 128] = entry % 128
-    return F.lit(bytes(table))
+    return docs.sparkSession.createDataFrame([(table,)], "rarity array<tinyint>")
 
 
-def _ordered_words(line: Column, rarity: Column) -> Column:
-    """The line's different words as longs that sort from rare to common.
+def _with_tokens(lines: DataFrame, rarity: DataFrame) -> DataFrame:
+    """``lines`` with ``tokens``: a line's different words as longs that sort from rare to common.
 
     The upper bits hold the rarity and the lower ones the word's hash.
     """
-    hashes = F.array_distinct(F.transform(words(line), lambda w: F.xxhash64(w)))
-    return F.sort_array(F.transform(hashes, lambda h: F.ascii(F.substring(
-        rarity, h.bitwiseAND(RARITY_CELLS - 1).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
-        * (1 << 54) + F.shiftrightunsigned(h, 10)))
+    def ordered(table: Column) -> Column:
+        hashes = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
+        return F.sort_array(F.transform(hashes, lambda h: F.get(
+            table, h.bitwiseAND(RARITY_CELLS - 1).cast("int")).cast("long") * ONE_STEP + F.shiftrightunsigned(h, 10)))
 
+    return lines.withColumn("rarity", rarity.scalar()).withColumn(
+        "tokens", let(F.col("rarity"), ordered)).drop("rarity")
 
-def _bitmap(tokens: Column, shift: int) -> Column:
+
+def _bitmap(tokens: Column) -> Column:
     """Parity of the tokens in each of 64 cells: sets differ in at least as many tokens as bits."""
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftright(t, shift).bitwiseAND(63).cast("int"))))
+        "shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
 
 
-def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: Column, rules: LineRules) -> DataFrame:
+def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: DataFrame, rules: LineRules) -> DataFrame:
     """One row per different line: its first place, its copies and what the join compares."""
-    t = rules.similarity
-    tokens = _long_lines(docs, doc_id, text, rules).select(
-        "id", "at", "key", _ordered_words(F.col("line"), rarity).alias("tokens"))
     n = F.size("tokens")
-    prefix = n - F.ceil(n * F.lit(t) - F.lit(1e-9)).cast("int") + 1
-    return tokens.select(
-        "id", "at", "key", F.struct(
-            n.alias("n"), _bitmap(F.col("tokens"), 0).alias("low"), _bitmap(F.col("tokens"), 6).alias("high"),
-            F.slice("tokens", F.lit(1), prefix).alias("prefix")).alias("sketch")
+    prefix = n - F.ceil(n * F.lit(rules.similarity) - F.lit(1e-9)).cast("int") + 1
+    return _with_tokens(_long_lines(docs, doc_id, text, rules), rarity).select(
+        "id", "at", "key", F.struct(n.alias("n"), _bitmap(F.col("tokens")).alias("bits"),
+                                    F.slice("tokens", F.lit(1), prefix).alias("prefix")).alias("sketch")
     ).groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
                          F.first("sketch").alias("sketch"))
 
 
+def _position(side: str) -> Column:
+    """A word's place in its line; entries of settled lines hold its complement."""
+    return F.greatest(F.col(f"{side}.i"), F.bitwise_not(f"{side}.i"))
+
+
 def _may_match(t: float) -> Column:
-    """Whether no bound on length, position or bitmap tells an entry and its ``lead`` apart."""
-    n, m = F.col("n"), F.col("lead.n")
+    """Whether ``lead`` is earlier than ``own`` and no length, position or bitmap tells them apart."""
+    n, m = F.col("own.n"), F.col("lead.n")
     least_shared = (n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)
-    apart = F.greatest(*[F.bit_count(F.col(c).bitwiseXOR(F.col(f"lead.{c}"))) for c in ("low", "high")])
+    apart = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("lead.bits")))
     return (((n + m - apart) / 2 >= least_shared)
             & (n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
-            & (F.least(n - F.col("i"), m - F.col("lead.i")) >= least_shared))
+            & (F.least(n - F.col("own.i"), m - _position("lead")) >= least_shared)
+            & (F.struct("own.id", "own.at") > F.struct("lead.id", "lead.at")))
+
 
+ENTRY = ("id", "at", "n", "bits", "i")
 
-ENTRY = ("id", "at", "key", "n", "low", "high", "i")
 
+def _entries(lines: DataFrame, position: Column | None = None) -> DataFrame:
+    """A row per compared word of each line, with its first place and what the bounds need.
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """A row per compared word of each line, with its first place and what the bounds need."""
-    return lines.select("first.id", "first.at", "key", "sketch.n", "sketch.low", "sketch.high",
-                        F.posexplode("sketch.prefix").alias("i", "token"))
+    A word that occurs once in the corpus has no partner and is left out.
+    31 bits of a word are enough to meet in a join whose pairs are verified.
+    """
+    return lines.select("*", F.posexplode("sketch.prefix").alias("i", "word")).where(F.col("word") >= ONE_STEP).select(
+        "first.id", "first.at", "sketch.n", "sketch.bits", (F.col("i") if position is None else position).alias("i"),
+        F.col("word").bitwiseAND((1 << 31) - 1).cast("int").alias("token"))
 
 
-def _later() -> Column:
-    return F.struct("id", "at") > F.struct("lead.id", "lead.at")
+def _places(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.struct("own.id", "own.at").alias("place"),
+                        F.struct("lead.id", "lead.at").alias("earlier")).distinct()
 
 
 def _pairs_with_first(lines: DataFrame, t: float) -> DataFrame:
-    """(key, earlier): each line with the earliest line that shares a compared word."""
-    by_word = Window.partitionBy("token").orderBy("id", "at", "key")
-    return _entries(lines).withColumn("lead", F.first(F.struct(*ENTRY)).over(by_word)).where(
-        _later() & _may_match(t)).select("key", F.col("lead.key").alias("earlier")).distinct()
+    """(place, earlier): each line with the earliest line that shares one of its rarest words."""
+    by_word = Window.partitionBy("token").orderBy("id", "at")
+    return _places(_entries(lines).where(F.col("i") < LEADING_WORDS).withColumn(
+        "lead", F.first(F.struct(*ENTRY)).over(by_word)).alias("own").where(_may_match(t)))
 
 
-def _pairs_with_earlier(lines: DataFrame, all_lines: DataFrame, t: float) -> DataFrame:
-    """(key, earlier): each of ``lines`` with every earlier line that shares a compared word."""
-    known = _entries(all_lines).select(F.col("token").alias("word"), F.struct(*ENTRY).alias("lead"))
-    return _entries(lines).join(known, (F.col("token") == F.col("word")) & _later() & _may_match(t)).select(
-        "key", F.col("lead.key").alias("earlier")).distinct()
+def _pairs_with_earlier(lines: DataFrame, settled: DataFrame, t: float) -> DataFrame:
+    """(place, earlier): each line that is not settled with every earlier line that shares a compared word.
 
+    Both sides of the join are the same rows, so that they are shuffled once;
+    the test for settled lines stands inside ``when`` to keep it above that shuffle.
+    """
+    marked = lines.join(settled, F.col("first") == F.col("place"), "left")
+    entries = _entries(marked, F.when(F.col("place").isNull(), F.col("i")).otherwise(F.bitwise_not("i")))
+    wanted = F.when(F.col("own.i") >= 0, _may_match(t)).otherwise(F.col("lead.n") < 0)
+    return _places(entries.alias("own").join(
+        entries.alias("lead"), (F.col("own.token") == F.col("lead.token")) & wanted))
+
+
+def _cell(place: Column) -> Column:
+    return F.xxhash64(place).bitwiseAND(RARITY_CELLS - 1).cast("int")
 
-def _among(keys: DataFrame) -> Column:
-    """A test on ``key`` that all of ``keys`` pass and few others: a constant table of hash cells.
 
-    It keeps lines that no join will find from being shuffled.  The table's
-    size is fixed; with very many keys it lets more lines pass.
+def _among(places: DataFrame, place: Column) -> Column:
+    """A test that all of ``places`` pass and few others, by an array of hash cells.
+
+    It keeps lines that no join will find from being shuffled.  The array's
+    size is fixed; with very many places it lets more lines pass.
     """
-    table = bytearray(RARITY_CELLS)
-    for cell, in keys.select(F.col("key").bitwiseAND(RARITY_CELLS - 1).cast("int")).distinct().collect():
+    table = [0] * RARITY_CELLS
+    for cell, in places.select(_cell(F.col("place"))).distinct().collect():
         table[cell] = 1
-    cell = F.col("key").bitwiseAND(RARITY_CELLS - 1).cast("int") + 1
-    return F.substring(F.lit(bytes(table)), cell, F.lit(1)) == F.lit(b"\x01")
+    cells = places.sparkSession.createDataFrame([(table,)], "cells array<tinyint>")
+    return F.get(cells.scalar(), _cell(place)) == 1
+
+
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
 
 
 def _long_lines(docs: DataFrame, doc_id: str, text: str, rules: LineRules) -> DataFrame:
     """(id, at, key, line) of the lines with enough words; equal lines have equal keys."""
     enough = r"^[ \t-\r]*+([^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (rules.min_words - 1)
-    return docs.select(
-        F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line")
-    ).where(F.col("line").rlike(enough)).select("id", "at", F.xxhash64("line").alias("key"), "line")
+    return _lines(docs, doc_id, text).where(F.col("line").rlike(enough)).select(
+        "id", "at", F.xxhash64("line").alias("key"), "line")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -151,28 +177,27 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lines = cut_lineage(_different_lines(docs, doc_id, text, rarity, rules))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Keys of the pairs whose words, read where the line first occurs, are similar enough."""
+        """Places whose words, read from the text again, are similar enough to an earlier line's."""
         pairs = cut_lineage(pairs)
-        firsts = cut_lineage(lines.select("key", "first").join(
-            pairs.select(F.explode(F.array("key", "earlier")).alias("key")).distinct(), "key"))
-        sets = cut_lineage(_long_lines(docs, doc_id, text, rules).where(_among(firsts)).join(firsts, "key").where(
-            F.struct("id", "at") == F.col("first")).select(
-                "key", _ordered_words(F.col("line"), rarity).alias("tokens")).dropDuplicates(["key"]))
-        earlier = sets.select(F.col("key").alias("earlier"), F.col("tokens").alias("others"))
+        places = pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct()
+        place = F.struct("id", "at")
+        found = _lines(docs, doc_id, text).where(_among(places, place)).join(places, place == F.col("place"))
+        sets = cut_lineage(_with_tokens(found, rarity).select("place", "tokens").distinct())
+        earlier = sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("others"))
         shared = F.size(F.array_intersect("tokens", "others"))
-        return pairs.join(sets, "key").join(earlier, "earlier").where(
+        return pairs.join(sets, "place").join(earlier, "earlier").where(
             shared >= F.lit(t) * (F.size("tokens") + F.size("others") - shared) - F.lit(1e-9)
-        ).select("key").distinct()
+        ).select("place").distinct()
 
     # Most variants of a frequent line match the earliest one.  Settling those
     # first keeps large families from being compared pair by pair.
     settled = cut_lineage(verified(_pairs_with_first(lines, t)))
-    rest = lines.join(settled, "key", "left_anti")
-    near = settled.union(verified(_pairs_with_earlier(rest, lines, t))).withColumn("near", F.lit(True))
+    near = settled.union(verified(_pairs_with_earlier(lines, settled, t)))
 
-    removed = lines.select("key", "first", "copies").join(near, "key", "left").where("near or copies > 1")
+    removed = lines.select("key", "first", "copies").join(near, F.col("first") == F.col("place"), "left").where(
+        "place is not null or copies > 1").select("key", "first", F.col("place").isNotNull().alias("near"))
     return _long_lines(docs, doc_id, text, rules).select("id", "at", "key").join(removed, "key").where(
-        F.col("near").isNotNull() | (F.struct("id", "at") > F.col("first"))).select("id", "at")
+        F.col("near") | (F.struct("id", "at") > F.col("first"))).select("id", "at")
 
 
 def _removed_per_document(docs: DataFrame, doc_id: str, text: str, rules: LineRules) -> DataFrame:
