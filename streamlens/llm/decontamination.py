@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from streamlens.session import scratch_path
+
 CELLS = 1 << 16  # words are hashed to so many features
 
 
@@ -32,18 +34,32 @@ class MatchRules:
 
 
 def _plain_words(text: Column) -> Column:
-    """Hashes of the words in lower case, without punctuation."""
-    plain = F.btrim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain == "", F.array().cast("array<long>")).otherwise(
-        F.transform(F.split(plain, " "), lambda w: F.xxhash64(w)))
+    """Hashes, 32 bits each, of the words in lower case, without punctuation."""
+    plain = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    return F.transform(plain, lambda w: F.shiftright(F.xxhash64(w), 32).cast("int"))
+
+
+def _word_lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a batch one after another, and where each document's words begin and end."""
+    lists = batch.column("words")
+    return lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
 
 
 def _rarity(hashed: DataFrame) -> np.ndarray:
     """Inverse document frequency of each cell over all documents."""
-    cells = hashed.select(F.explode(F.array_distinct(F.transform(
-        "words", lambda w: w.bitwiseAND(CELLS - 1).cast("int")))).alias("cell")).groupBy("cell").count().toPandas()
-    idf, total = np.zeros(CELLS), hashed.count()
-    idf[:] = np.log(1 + total)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            flat, offsets = _word_lists(batch)
+            for start, end in zip(offsets[:-1], offsets[1:]):
+                holders[np.unique(flat[start:end] & (CELLS - 1))] += 1
+        cells = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(holders[cells])], ["cell", "n"])
+
+    cells = hashed.select("words").mapInArrow(count, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("count")).toPandas()
+    total = hashed.count()
+    idf = np.full(CELLS, np.log(1 + total))
     idf[cells["cell"]] = np.log((1 + total) / cells["count"])
     return np.maximum(idf, 0)
 
@@ -121,7 +137,6 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
     without words match nothing, and neither do null or empty texts.
     Repeated documents give repeated rows, equal items one row each.
     """
-    hashed = docs.select(F.col(doc_id).alias("id"), _plain_words(F.col(text)).alias("words"))
     queries = items.select(F.col(item_id).alias("item"), _plain_words(F.col(item_text)).alias("words")).where(
         F.size("words") > 0)
     known = queries.toPandas()
@@ -130,6 +145,10 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
     schema = f"{doc_id} {kinds[0]}, {item_id} {kinds[1]}, cosine double, common double"
     if known.empty:
         return docs.sparkSession.createDataFrame([], schema)
+    # Words are read twice, for their rarity and in the search: cut the texts once.
+    path = scratch_path(docs.sparkSession, "document-words")
+    docs.select(F.col(doc_id).alias("id"), _plain_words(F.col(text)).alias("words")).write.parquet(path)
+    hashed = docs.sparkSession.read.parquet(path)
     idf = _rarity(hashed)
     used = np.unique(np.concatenate(list(known["words"])) & (CELLS - 1))
     columns = np.full(CELLS, -1, np.int64)
@@ -159,6 +178,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
             # The item may begin before the passage or end after it.
             first = max(0, passage * rules.block - len(own))
             near = words[first:(passage + 2) * rules.block + len(own)].tolist()
+            if sum(map(set(near).__contains__, own)) < rules.min_common * len(own):
+                continue  # too few words in common in any order
             places = common_words(own, near)
             tail = min(rules.answer_words, len(own))
             if len(places) >= rules.min_common * len(own) and sum(
@@ -172,8 +193,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
         out = pa.schema([pa.field(doc_id, ids_type), pa.field(item_id, items_type),
                          pa.field("cosine", pa.float64()), pa.field("common", pa.float64())])
         for batch in batches:
-            lists = batch.column("words")
-            offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+            flat, offsets = _word_lists(batch)
             rows = [(at, *m) for at in range(len(batch)) if offsets[at] < offsets[at + 1]
                     for m in matches(flat[offsets[at]:offsets[at + 1]])]
             at, item, score, common = zip(*rows) if rows else ((), (), (), ())
