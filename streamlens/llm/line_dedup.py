@@ -19,7 +19,6 @@ from streamlens.llm.components import cut_lineage
 from streamlens.llm.text import let, words
 
 RARITY_CELLS = 1 << 17
-LEADING_WORDS = 4  # the rarest words by which variants of a frequent line are settled first
 ONE_STEP = 1 << 54  # the rarity stands above the 54 bits of a word's hash
 
 
@@ -116,9 +115,9 @@ def _places(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_with_first(lines: DataFrame, t: float) -> DataFrame:
-    """(place, earlier): each line with the earliest line that shares one of its rarest words."""
+    """(place, earlier): each line with the earliest line that shares a compared word."""
     by_word = Window.partitionBy("token").orderBy("id", "at")
-    return _places(_entries(lines).where(F.col("i") < LEADING_WORDS).withColumn(
+    return _places(_entries(lines).withColumn(
         "lead", F.first(F.struct(*ENTRY)).over(by_word)).alias("own").where(_may_match(t)))
 
 
