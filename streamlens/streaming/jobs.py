@@ -32,7 +32,7 @@ def _start(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
 def config_load_job(messages: DataFrame, jdbc_url: str, properties: dict[str, str], checkpoint: str,
                     quarantine_path: str, trigger: dict | None = None, table: str = "t_config"):
     """Config topic -> ``t_config(label, remark, VALUE, voice_value)``."""
-    write_rows = config_table_writer(jdbc_url, properties, table)
+    write_rows = config_table_writer(jdbc_url, checkpoint, properties, table)
 
     def batch(raw: DataFrame, batch_id: int) -> None:
         decoded = R.decode_records(raw).persist()

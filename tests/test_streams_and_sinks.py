@@ -2,10 +2,12 @@
 
 import json
 import os
+from contextlib import closing
 
 from pyspark.sql import functions as F
 
 from streamlens.operators import words as Wd
+from streamlens.operators.records import config_rows
 from streamlens.plans import metrics as M
 from streamlens.plans import records as R
 from streamlens.sinks import jdbc, search
@@ -56,18 +58,19 @@ def test_word_count_stream_resumes_without_double_counting(spark, tmp_path):
     assert seen == expected
 
 
-def test_jdbc_batch_is_replaced_on_retry(spark, tmp_path):
+def test_jdbc_batches_are_loaded_once_per_job(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = R.config_load(spark, data_dir("sf0.001")).limit(25)
-    write = jdbc.config_table_writer(url, props)
-    write(R.record_parse(spark, data_dir("sf0.001")).limit(25), 7)
-    write(R.record_parse(spark, data_dir("sf0.001")).limit(25), 7)
-    write(R.record_parse(spark, data_dir("sf0.001")).limit(25), 8)
+    rows = R.record_parse(spark, data_dir("sf0.001")).orderBy("kafka_partition", "kafka_offset").limit(25)
+    with closing(jdbc._connect(rows, url, props)) as conn:
+        jdbc._execute(conn, "CREATE TABLE t_config (label CLOB, remark CLOB, VALUE CLOB, voice_value CLOB)")
+    first, second = (jdbc.config_table_writer(url, job, props) for job in ("first", "second"))
+    for write, batch in ((first, 7), (first, 7), (first, 8), (second, 7)):
+        write(rows, batch)
     back = spark.read.jdbc(url, "t_config", properties=props)
-    assert back.count() == 50
-    assert set(back.columns) >= {"label", "remark", "VALUE", "voice_value", "batch_id"}
-    assert rows.count() == 25
+    assert [c.lower() for c in back.columns] == ["label", "remark", "value", "voice_value"]
+    assert sorted(map(str, back.collect())) == sorted(str(r) for r in spark.createDataFrame(
+        config_rows(rows).collect() * 3, back.schema).collect())
 
 
 def test_bulk_index_resends_only_failed_items(spark):
@@ -101,7 +104,7 @@ def test_config_load_job_is_idempotent_per_batch(spark, tmp_path):
     q = config_load_job(stream, url, props, str(tmp_path / "ck"), str(tmp_path / "quarantine"),
                         trigger={"availableNow": True})
     q.awaitTermination(600)
-    back = spark.read.jdbc(url, "t_config", properties=props).drop("batch_id")
+    back = spark.read.jdbc(url, "t_config", properties=props)
     expected = R.config_load(spark, d)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
