@@ -6,8 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict JSON: no single quotes and no bare NaN or Infinity.
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_objects(text: Column, fields: str) -> Column:
+    """The JSON objects that make up ``text``, as an array; null or empty for anything else.
+
+    Read as the inside of an array, so that text after an object is an error
+    instead of being skipped.  Use :func:`only_object` on the result.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", JSON_OPTIONS)
+
+
+def only_object(objects: Column) -> Column:
+    """The single object of the array; null if there is none or more than one."""
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def json_kind(variant: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import millis_timestamp
-from streamlens.functions.json import JSON_OPTIONS
+from streamlens.functions.json import json_objects, only_object
 from streamlens.functions import (
     int64_text,
     json_kind,
@@ -24,9 +24,8 @@ LOG_FIELDS = ["log_time", "path", "request_id", "level", "app_name", "host_name"
               "thread_name", "class_name", "tx_id", "message"]
 
 # Fixed envelope schema.  Both keys are read as VARIANT so that the JSON kind
-# (number or string) stays visible; _corrupt catches text that is not a JSON
-# object at all.
-ENVELOPE_SCHEMA = "struct<`@timestamp`: variant, log: variant, _corrupt: string>"
+# (number or string) stays visible.
+ENVELOPE_FIELDS = "`@timestamp`: variant, log: variant"
 
 REJECT_REASONS = ["bad_json", "no_log", "no_timestamp", "field_count"]
 
@@ -62,14 +61,13 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     are removed, so accepted rows and rejects come from one parse.
     """
     value = F.col(value_col)
-    env = F.from_json(value, ENVELOPE_SCHEMA, JSON_OPTIONS)
-    staged = _materialize(df, env.alias("_env"))
+    staged = _materialize(df, json_objects(value, ENVELOPE_FIELDS).alias("_env")).withColumn(
+        "_env", only_object(F.col("_env")))
     log_v = F.col("_env.log")
     line = F.when(json_kind(log_v) == "string", F.try_variant_get(log_v, "$", "string"))
-    bad_json = value.isNull() | F.col("_env").isNull() | F.col("_env._corrupt").isNotNull()
     staged = _materialize(staged, line.alias("line"),
                           _timestamp_ms(F.col("_env.`@timestamp`")).alias("ts_ms"),
-                          bad_json.alias("_bad_json"))
+                          F.col("_env").isNull().alias("_bad_json"))
     parts = F.transform(split_dropping_trailing_empty(F.col("line"), "|"), strip_control)
     staged = _materialize(staged, parts.alias("parts"))
     reason = (F.when(F.col("_bad_json"), F.lit("bad_json"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from streamlens.operators import behavior, logs, metrics
+from streamlens.operators import behavior, logs, metrics, records
 
 LINE = " | ".join(["2026-03-02 08:00:00.000", "/a", "r", "INFO", "app", "h", "[t]", "c", "-", "m"])
 
@@ -14,8 +14,18 @@ def decoded(spark, values):
 
 def test_log_envelopes(spark):
     ok = '{"@timestamp": 1772409600000, "log": "%s"}' % LINE
-    got = decoded(spark, [ok, ok.replace('"', "'"), "NaN", ok.replace("| m", "| \\n")])
+    got = decoded(spark, [ok, ok.replace('"', "'"), "NaN", ok.replace("| m", "| \\n"),
+                          ok + " x", ok + ok, ok + "," + ok, "[" + ok + "]", "5", "", None, " " + ok + "\n"])
     assert [got[i].reason for i in range(4)] == [None, "bad_json", "bad_json", None]
+    assert [got[i].reason for i in range(4, 12)] == ["bad_json"] * 7 + [None]
+
+
+def test_long_numbers_keep_their_digits(spark):
+    value = '{"age": 30, "label": 12345678901234567890.123456789, "remark": null, "value": "v", "voiceValue": 7}'
+    rows = spark.createDataFrame([(0, 0, value)], "kafka_partition int, kafka_offset long, value string")
+    row = records.decode_records(rows).first()
+    assert (row.label, row.remark, row.value, row.voice_value, row.age, row.reason) == (
+        "12345678901234567890.123456789", None, "v", "7", 30, None)
 
 
 def test_a_time_in_nanoseconds_gives_no_event_time(spark):
