@@ -62,6 +62,13 @@ def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
                              ).select("kafka_partition", "kafka_offset", "reason", "raw")
 
 
+def dated_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable messages with their reason and the date they arrived."""
+    rows = _decoded(spark, folder).where(F.col("reason").isNotNull())
+    return distinct_messages(rows.select(
+        "kafka_partition", "kafka_offset", F.to_date("ingest_time").alias("ingest_date"), "reason", "raw"))
+
+
 def log_events(spark: SparkSession, folder: str) -> DataFrame:
     return L.log_events(parsed_logs(spark, folder))
 
@@ -256,19 +263,20 @@ def timer_alert_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_logs(logs: DataFrame, rejects: DataFrame, path: str, reject_path: str) -> None:
     """Write accepted logs as Parquet partitioned by app_name and event_date,
-    and rejects (with reason) beside them.
+    and rejects (with reason), partitioned by ingest_date, beside them.
 
     Partitions are replaced dynamically: rerunning a date rewrites only that
-    date's folders, so a rerun never duplicates rows.  The rebalance hint
+    date's folders, so a rerun never duplicates rows and leaves the rejects
+    of other days alone.  The rebalance hint
     lets AQE size the write tasks from runtime statistics: a busy
     application's folder is split over several writers and small folders
     are merged, so file sizes stay reasonable at any scale."""
     (logs.hint("rebalance", "app_name", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("app_name", "event_date").parquet(path))
-    (rejects.hint("rebalance", "reason")
+    (rejects.hint("rebalance", "ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(reject_path))
+     .partitionBy("ingest_date").parquet(reject_path))
 
 
 ARCHIVE_SCHEMA = ("kafka_partition int, kafka_offset bigint, ts_ms bigint, event_time timestamp, "
@@ -283,7 +291,7 @@ def log_archive(spark: SparkSession, folder: str) -> DataFrame:
     from streamlens.session import scratch_path
     logs = parsed_logs(spark, folder).withColumn("event_date", F.to_date("event_time"))
     base = scratch_path(spark, "log-archive")
-    archive_logs(logs, log_rejects(spark, folder), f"{base}/logs", f"{base}/rejects")
+    archive_logs(logs, dated_rejects(spark, folder), f"{base}/logs", f"{base}/rejects")
     # Partition values are read with the declared types; an empty app name is
     # stored as the default partition and read back as null.
     back = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{base}/logs")

@@ -11,11 +11,13 @@ from tests.conftest import data_dir
 def test_archive_rerun_replaces_partitions(spark, tmp_path):
     d = data_dir("odd")
     logs = P.parsed_logs(spark, d).withColumn("event_date", F.to_date("event_time"))
-    rejects = P.log_rejects(spark, d)
+    rejects = P.dated_rejects(spark, d)
     out, side = str(tmp_path / "logs"), str(tmp_path / "rejects")
     P.archive_logs(logs, rejects, out, side)
     first_date = logs.agg(F.min("event_date")).first()[0]
-    P.archive_logs(logs.where(F.col("event_date") == first_date), rejects, out, side)
+    first_day = rejects.agg(F.min("ingest_date")).first()[0]
+    P.archive_logs(logs.where(F.col("event_date") == first_date),
+                   rejects.where(F.col("ingest_date") == first_day), out, side)
     back = spark.read.schema(P.ARCHIVE_SCHEMA).parquet(out)
     assert back.count() == logs.count()
     assert back.select("kafka_partition", "kafka_offset").distinct().count() == logs.count()
