@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # A key that occurs twice in a JSON object keeps its last value instead of voiding the object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -45,3 +45,10 @@ def test_null_tags_keep_their_json_text(spark):
     value = '{"name": "cpu", "timestamp": 1, "tags": {"a": null, "b": 2}, "fields": {"x": 1}}'
     rows = spark.createDataFrame([(0, 0, value)], "kafka_partition int, kafka_offset long, value string")
     assert metrics.decode_metrics(rows).select(F.col("tags")).first().tags == {"a": "null", "b": "2"}
+
+
+def test_repeated_field_keys_keep_the_last_value(spark):
+    value = '{"name": "cpu", "timestamp": 1, "tags": {}, "fields": {"x": 1, "x": 2}}'
+    rows = spark.createDataFrame([(0, 0, value)], "kafka_partition int, kafka_offset long, value string")
+    row = metrics.decode_metrics(rows).first()
+    assert row.reason is None and row.fields == {"x": 2.0}
