@@ -1,9 +1,10 @@
 """Documents that contain benchmark items, by latent semantic retrieval.
 
 Benchmark items and passages of documents become TF-IDF vectors, projected on
-the leading singular directions of the items.  Passages whose cosine with an
-item is high enough are candidates; the longest common subsequence of words
-and a check of the item's last words, where the answer stands, decide.
+their leading singular directions.  Long items are cut into pieces, so that a
+passage can hold each piece whole.  Passages whose cosine with a piece is high
+enough in the projected space are candidates; the longest common subsequence
+of words and a check of the item's last words, where the answer stands, decide.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from streamlens.session import scratch_path
 
 CELLS = 1 << 16  # words are hashed to so many features
+SLOT = 32        # rows of a matrix that are summed over tasks together
 
 
 @dataclass(frozen=True)
 class MatchRules:
     dimensions: int = 128      # singular directions kept
-    block: int = 24            # passages are two blocks of so many words and start at every block
+    block: int = 24            # items are cut into pieces of so many words; passages are two blocks long
     min_cosine: float = 0.3    # below this a passage is no candidate
     min_common: float = 0.7    # share of an item's words in its common subsequence with the passage
     answer_words: int = 6      # the item's last words ...
@@ -64,38 +65,87 @@ def _rarity(hashed: DataFrame) -> np.ndarray:
     return np.maximum(idf, 0)
 
 
-def _vectors(words: list[np.ndarray], idf: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of unit length over the given cells (``columns`` maps a cell to its column or -1)."""
-    out = np.zeros((len(words), int(columns.max()) + 1))
-    for row, w in zip(out, words):
-        cells = w & (CELLS - 1)
-        np.add.at(row, columns[cells], idf[cells])
-        row /= np.linalg.norm(row) or 1
-    return out
+def _passages(flat: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Cells of successive passages, a row each and some rows at a time; CELLS fills up short ones."""
+    starts = np.concatenate([np.arange(a, b, length) for a, b in zip(offsets[:-1], offsets[1:])] or [offsets[:0]])
+    ends = np.repeat(offsets[1:], -(-np.diff(offsets) // length))
+    for at in range(0, len(starts), 256):
+        places = starts[at:at + 256, None] + np.arange(length)
+        inside = places < ends[at:at + 256, None]
+        yield np.where(inside, flat[np.where(inside, places, 0)] & (CELLS - 1), CELLS)
 
 
-def singular_directions(items: DataFrame, idf: np.ndarray, columns: np.ndarray, dimensions: int,
+def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each line of ``rows``, the sum of these rows of ``table``."""
+    return (np.ones((1, rows.shape[1]), table.dtype) @ table.take(rows, 0))[:, 0]
+
+
+def singular_directions(texts: DataFrame, idf: np.ndarray, row_of: np.ndarray, length: int, dimensions: int,
                         seed: int = 1) -> np.ndarray:
-    """Leading right singular vectors of the items' TF-IDF matrix, by randomised iteration.
+    """Leading right singular vectors of the passages' TF-IDF matrix, by randomised iteration.
 
-    Each task multiplies its own rows with the current directions and back;
-    only the sums, of fixed size, reach the driver.
+    ``row_of`` maps a cell to its row in the result; cells that share the last
+    row count for a passage's length only.  Each task multiplies its own
+    passages with the current directions and back; the products are summed in
+    slots, and only their sums, of fixed size, reach the driver.
     """
-    width = int(columns.max()) + 1
-    basis = np.random.default_rng(seed).normal(size=(width, min(dimensions + 10, width)))
+    width = int(row_of.max())
+    basis = np.random.default_rng(seed).normal(size=(width, min(dimensions + 10, width))).astype(np.float32)
+    weight = np.zeros(width + 1, np.float32)
+    weight[row_of] = idf
+    squares, row_of = np.append(idf ** 2, 0).astype(np.float32), np.append(row_of, width)
     for _ in range(3):
-        def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(basis)
+        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
+            table = np.concatenate([basis * weight[:width, None], np.zeros_like(basis[:1])])
+            total = np.zeros_like(table)
+            for batch in batches:
+                flat, offsets = _word_lists(batch)
+                for cells in _passages(flat, offsets, length):
+                    rows = row_of[cells]
+                    product = _row_sums(table, rows) / np.maximum(squares[cells].sum(1), 1e-9)[:, None]
+                    seen = np.zeros(width + 1, bool)
+                    seen[rows] = True
+                    used = np.flatnonzero(seen)
+                    places = (np.cumsum(seen) - 1)[rows] + np.arange(len(rows))[:, None] * len(used)
+                    counts = np.bincount(places.ravel(), minlength=len(rows) * len(used)).reshape(len(rows), -1)
+                    total[used] += counts.astype(np.float32).T @ product * weight[used, None]
+            slots = range(0, width, SLOT)
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(
+                [total[a:min(a + SLOT, width)].tobytes() for a in slots], pa.binary())], ["slot", "part"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
             for batch in batches:
-                rows = _vectors([np.asarray(w, np.int64) for w in batch["words"]], idf, columns)
-                total += rows.T @ (rows @ basis)
-            yield pd.DataFrame({"part": [total.tobytes()]})
+                for slot, part in zip(batch.column("slot").to_pylist(), batch.column("part")):
+                    sums[slot] = sums.get(slot, 0) + np.frombuffer(part.as_py(), np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(
+                [v.tobytes() for v in sums.values()], pa.binary())], ["slot", "part"])
 
-        sums = np.zeros_like(basis)
-        for part, in items.select("words").mapInPandas(multiply, "part binary").toLocalIterator():
-            sums += np.frombuffer(part).reshape(basis.shape)
+        sums, schema = np.zeros_like(basis), "slot int, part binary"
+        for slot, part in texts.select("words").mapInArrow(multiply, schema).repartition("slot").mapInArrow(
+                add, schema).collect():
+            sums[slot:slot + SLOT] = np.frombuffer(part, np.float32).reshape(-1, basis.shape[1])
         basis, sizes, _ = np.linalg.svd(sums, full_matrices=False)
-    return basis[:, :dimensions][:, sizes[:dimensions] > 1e-9]
+    return basis[:, :dimensions][:, sizes[:dimensions] > 1e-6 * sizes[0]]
+
+
+def _pieces(items: list[np.ndarray], block: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(block, item, words) of each item's pieces; the last one ends with the item.
+
+    Short items get the shortest halved block that holds them, so that they
+    fill a good part of a passage of two blocks.
+    """
+    for i, words in enumerate(items):
+        size = block
+        while size // 2 >= len(words):
+            size //= 2
+        for start in range(0, len(words), size):
+            start = max(0, min(start, len(words) - size))
+            yield size, i, words[start:start + size]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
 def common_words(item: list[int], passage: list[int]) -> list[int]:
@@ -151,40 +201,63 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
     hashed = docs.sparkSession.read.parquet(path)
     idf = _rarity(hashed)
     used = np.unique(np.concatenate(list(known["words"])) & (CELLS - 1))
-    columns = np.full(CELLS, -1, np.int64)
-    columns[used] = np.arange(len(used))
-    directions = singular_directions(queries, idf, columns, rules.dimensions)
-    latent = (_vectors(list(known["words"]), idf, columns) @ directions).astype(np.float32)
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    # One row per cell: its weighted directions; cells that no item has share a row of zeros.
+    row_of = np.full(CELLS, len(used), np.int64)  # cells that no item has share a row of zeros
+    row_of[used] = np.arange(len(used))
+    directions = singular_directions(
+        hashed.select("words").union(queries.select("words")), idf, row_of, 2 * rules.block, rules.dimensions)
     table = np.concatenate([directions * idf[used, None], np.zeros((1, directions.shape[1]))]).astype(np.float32)
-    row_of, squares = np.where(columns < 0, len(used), columns), (idf ** 2).astype(np.float32)
+    latent: dict[int, tuple[list[int], list[np.ndarray]]] = {}
+    for size, item, words in _pieces(list(known["words"]), rules.block):
+        owners, vectors = latent.setdefault(size, ([], []))
+        owners.append(item)
+        vectors.append(table[row_of[words & (CELLS - 1)]].sum(0))
+    pieces = [(size, np.array(owners), _unit(np.array(vectors)).T) for size, (owners, vectors) in latent.items()]
     item_words = [w.tolist() for w in known["words"]]
+    item_rows = [row_of[w & (CELLS - 1)] for w in known["words"]]
+    all_rows, lengths = np.concatenate(item_rows), np.array([len(w) for w in item_rows])
+    first_row = np.cumsum(lengths) - lengths
     names = known["item"].tolist()
 
+    def candidates(rows: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """(start, end, item, cosine) of the passages that resemble a piece of an item."""
+        present = np.zeros(len(used) + 1, bool)
+        present[rows] = True
+        # Items with too few words anywhere in the document cannot match.
+        possible = np.add.reduceat(present[all_rows], first_row, dtype=np.int64) >= rules.min_common * lengths
+        for size, owners, vectors in pieces:
+            mine = np.flatnonzero(possible[owners])
+            if not len(mine):
+                continue
+            for at in range(0, len(rows), size * 256):  # a stretch at a time, for bounded memory
+                part = rows[at:at + size * 257]
+                sums = _row_sums(table, np.append(part, np.full(-len(part) % size, len(used))).reshape(-1, size))
+                if len(sums) > 1:
+                    sums = sums[:-1] + sums[1:]
+                elif at:
+                    break  # the last block stands in the passage before
+                cosine = _unit(sums) @ vectors[:, mine]
+                for passage, piece in zip(*np.nonzero(cosine >= rules.min_cosine)):
+                    start = at + int(passage) * size
+                    yield start, start + 2 * size, int(owners[mine[piece]]), float(cosine[passage, piece])
+
     def matches(words: np.ndarray) -> Iterator[tuple[int, float, float]]:
-        cells = words & (CELLS - 1)
-        starts = np.arange(0, len(words), rules.block)
-        sums = np.concatenate([  # a stretch of blocks at a time, for bounded memory
-            np.add.reduceat(table[row_of[part]], np.arange(0, len(part), rules.block))
-            for part in np.split(cells, range(rules.block * 256, len(cells), rules.block * 256))])
-        weights = np.add.reduceat(squares[cells], starts)
-        if len(starts) > 1:
-            sums, weights = sums[:-1] + sums[1:], weights[:-1] + weights[1:]
-        cosine = (sums @ latent.T) / np.sqrt(np.maximum(weights, 1e-9))[:, None]
+        rows = row_of[words & (CELLS - 1)]
+        present = np.zeros(len(used) + 1, bool)
         best: dict[int, tuple[float, float]] = {}
-        for passage, item in zip(*np.nonzero(cosine >= rules.min_cosine)):
+        for start, end, item, cosine in candidates(rows):
             own = item_words[item]
             # The item may begin before the passage or end after it.
-            first = max(0, passage * rules.block - len(own))
-            near = words[first:(passage + 2) * rules.block + len(own)].tolist()
-            if sum(map(set(near).__contains__, own)) < rules.min_common * len(own):
+            near = slice(max(0, start - len(own)), end + len(own))
+            present[rows[near]] = True
+            shared = np.count_nonzero(present[item_rows[item]])
+            present[rows[near]] = False
+            if shared < rules.min_common * len(own):
                 continue  # too few words in common in any order
-            places = common_words(own, near)
+            places = common_words(own, words[near].tolist())
             tail = min(rules.answer_words, len(own))
             if len(places) >= rules.min_common * len(own) and sum(
                     p >= len(own) - tail for p in places) >= rules.min_answer * tail:
-                found = (len(places) / len(own), float(cosine[passage, item]))
+                found = (len(places) / len(own), cosine)
                 best[item] = max(best.get(item, found), found)
         for item, (common, score) in best.items():
             yield item, score, common
