@@ -4,7 +4,9 @@ An exact set-similarity join over the words of each line.  The words of a
 line are ordered from rare to common; two lines with a Jaccard similarity of
 at least ``t`` must share a word among their first ``n - ceil(t * n) + 1``,
 so only those few are compared.  Length, position and bitmap bounds, all
-exact, discard most pairs inside the join, and the rest are verified.
+exact, discard most pairs inside the join, and the rest are verified.  Lines
+of so few words that only equal sets are similar enough are grouped by their
+words instead.
 Everything runs on built-in column functions.
 """
 
@@ -25,7 +27,6 @@ ONE_STEP = 1 << 54  # the rarity stands above the 54 bits of a word's hash
 @dataclass(frozen=True)
 class LineRules:
     similarity: float = 0.8  # Jaccard similarity of the sets of words
-    min_words: int = 5       # lines with fewer words are too short to tell and always stay
 
 
 def _rarity(docs: DataFrame, text: str) -> DataFrame:
@@ -68,11 +69,17 @@ def _bitmap(tokens: Column) -> Column:
         "shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
 
 
+def _only_equal(n: Column, t: float) -> Column:
+    """Whether a set of ``n`` words is too small to be similar to any other set: one more word is too much."""
+    return n < (n + 1) * F.lit(t) - F.lit(1e-9)
+
+
 def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: DataFrame, rules: LineRules) -> DataFrame:
     """One row per different line: its first place, its copies and what the join compares."""
     n = F.size("tokens")
-    prefix = n - F.ceil(n * F.lit(rules.similarity) - F.lit(1e-9)).cast("int") + 1
-    return _with_tokens(_long_lines(docs, doc_id, text, rules), rarity).select(
+    prefix = F.when(_only_equal(n, rules.similarity), n).otherwise(
+        n - F.ceil(n * F.lit(rules.similarity) - F.lit(1e-9)).cast("int") + 1)
+    return _with_tokens(_lines_with_words(docs, doc_id, text), rarity).select(
         "id", "at", "key", F.struct(n.alias("n"), _bitmap(F.col("tokens")).alias("bits"),
                                     F.slice("tokens", F.lit(1), prefix).alias("prefix")).alias("sketch")
     ).groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
@@ -155,10 +162,9 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
 
 
-def _long_lines(docs: DataFrame, doc_id: str, text: str, rules: LineRules) -> DataFrame:
-    """(id, at, key, line) of the lines with enough words; equal lines have equal keys."""
-    enough = r"^[ \t-\r]*+([^ \t-\r]++[ \t-\r]++){%d}[^ \t-\r]" % (rules.min_words - 1)
-    return _lines(docs, doc_id, text).where(F.col("line").rlike(enough)).select(
+def _lines_with_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(id, at, key, line) of the lines that are not blank; equal lines have equal keys."""
+    return _lines(docs, doc_id, text).where(F.col("line").rlike(r"[^ \t-\r]")).select(
         "id", "at", F.xxhash64("line").alias("key"), "line")
 
 
@@ -188,14 +194,20 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             shared >= F.lit(t) * (F.size("tokens") + F.size("others") - shared) - F.lit(1e-9)
         ).select("place").distinct()
 
+    few = _only_equal(F.col("sketch.n"), t)
+    short = lines.where(few).select("first", F.col("sketch.prefix").alias("set"))
+    same_words = short.join(short.groupBy("set").agg(F.min("first").alias("earliest")), "set").where(
+        F.col("first") > F.col("earliest")).select(F.col("first").alias("place"))
+    compared = lines.where(~few)
+
     # Most variants of a frequent line match the earliest one.  Settling those
     # first keeps large families from being compared pair by pair.
-    settled = cut_lineage(verified(_pairs_with_first(lines, t)))
-    near = settled.union(verified(_pairs_with_earlier(lines, settled, t)))
+    settled = cut_lineage(verified(_pairs_with_first(compared, t)))
+    near = settled.union(verified(_pairs_with_earlier(compared, settled, t))).union(same_words)
 
     removed = lines.select("key", "first", "copies").join(near, F.col("first") == F.col("place"), "left").where(
         "place is not null or copies > 1").select("key", "first", F.col("place").isNotNull().alias("near"))
-    return _long_lines(docs, doc_id, text, rules).select("id", "at", "key").join(removed, "key").where(
+    return _lines_with_words(docs, doc_id, text).select("id", "at", "key").join(removed, "key").where(
         F.col("near") | (F.struct("id", "at") > F.col("first"))).select("id", "at")
 
 
