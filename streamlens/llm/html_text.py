@@ -3,7 +3,9 @@
 Every element of a page gets a density: its characters per tag, lowered by
 the share that are links.  The element whose children's densities sum highest
 holds the article; it grows to the parents that are still as dense as the
-body.
+body.  The lowest density on its path to the body is the threshold for the rest
+of the page: every other element that reaches it belongs to the text too, and
+so do the headings above what is kept.
 """
 
 from __future__ import annotations
@@ -37,14 +39,16 @@ CLOSED_BY = {  # an open element on the left ends where one on the right begins
     "tr": frozenset(["tr", "tbody"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option"]),
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPES = frozenset("table ul ol dl body html article section div td th".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total", "furniture")
+    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total", "furniture",
+                 "kept")
 
     def __init__(self, tag: str, parent: _Node | None, furniture: bool):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.tag, self.parent, self.furniture, self.kept = tag, parent, furniture, False
         self.items: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -126,8 +130,34 @@ def _measure(nodes: list[_Node]) -> None:
                 node.parent.total += node.density
 
 
+def _keep(nodes: list[_Node], best: _Node) -> None:
+    """Mark ``best`` and what else is dense enough; ``nodes`` lists parents before their children."""
+    path, node = {best}, best
+    while node.parent:
+        node = node.parent
+        path.add(node)
+    threshold = min(n.density for n in path)
+    for node in nodes:
+        node.kept = node is best or bool(node.parent and node.parent.kept) or (
+            node not in path and node.chars > 0 and node.density >= threshold)
+    within: set[_Node] = set()  # elements inside headings
+    for node in nodes:
+        if node.parent and (node.parent.tag in HEADINGS or node.parent in within):
+            within.add(node)
+    above = False  # whether the text that follows is kept
+    for node in reversed(nodes):
+        if node.furniture or node in within:
+            continue
+        if node.tag in HEADINGS:
+            node.kept = node.kept or above
+        elif any(isinstance(x, str) and x.strip() for x in node.items):
+            above = node.kept
+    for node in nodes:
+        node.kept = node.kept or bool(node.parent and node.parent.kept)
+
+
 def _blocks(root: _Node) -> list[str]:
-    """The text of each block in page order, white space collapsed."""
+    """The kept text of each block in page order, white space collapsed."""
     blocks: list[list[str]] = [[]]
     stack: list[tuple[_Node, int]] = [(root, 0)]
     while stack:
@@ -138,7 +168,8 @@ def _blocks(root: _Node) -> list[str]:
             item = node.items[at]
             at += 1
             if isinstance(item, str):
-                blocks[-1].append(item)
+                if node.kept:
+                    blocks[-1].append(item)
             elif item.tag == "br":
                 blocks[-1].append(" ")
             elif not item.furniture:
@@ -163,11 +194,12 @@ def main_text(html: str | None) -> str:
     best = max((n for n in nodes if not n.furniture), key=lambda n: n.total)
     if not best.total:
         best = body
-    # The path to the body sets the threshold: parents as dense as the body belong to the article.
+    # Parents as dense as the body belong to the article.
     while best.parent and best.tag not in ("article", "main") and (
             best.parent is not body and best.parent.density >= body.density or best.tag in INLINE | {"p"}):
         best = best.parent
-    return "\n\n".join(_blocks(best))
+    _keep(nodes, best)
+    return "\n\n".join(_blocks(body))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
