@@ -11,7 +11,6 @@ so do the headings above what is kept.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,10 +26,10 @@ INLINE = frozenset(
 FURNITURE = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe svg "
     "object dialog menu".split())
-# Names in class or id attributes that mark furniture.
+# Whole names in class, id or role attributes that mark furniture; density decides about all others.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising sponsor sponsored promo banner sidebar menu nav navbar navigation "
-    "breadcrumb breadcrumbs footer comment comments disqus cookie cookies consent notice newsletter subscribe "
+    "breadcrumb breadcrumbs footer comment comments disqus cookie cookies cookie-notice cookie-banner consent newsletter subscribe "
     "share sharing social related recommended popup modal pagination pager toolbar".split())
 CLOSED_BY = {  # an open element on the left ends where one on the right begins
     "p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
@@ -73,8 +72,9 @@ class _TreeBuilder(HTMLParser):
                 self.at = node.parent
                 break
             node = node.parent
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
-        furniture = self.at.furniture or tag in FURNITURE or not names.isdisjoint(FURNITURE_NAMES) or (
+        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().split()}
+        named = tag not in HEADINGS | {"article", "main"} and not names.isdisjoint(FURNITURE_NAMES)
+        furniture = self.at.furniture or tag in FURNITURE or named or (
             tag == "header" and not self._inside("article", "main"))
         node = _Node(tag, self.at, furniture)
         self.at.items.append(node)
