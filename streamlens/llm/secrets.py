@@ -2,7 +2,8 @@
 
 The patterns find assignments, access keys and long hex strings.  A
 convolutional network judges every other candidate, a long run of key
-characters that mixes letters and digits, together with the text around it.
+characters, together with the text around it.  It reads the whole run in
+overlapping windows, and the highest score counts.
 Its scores are calibrated on held-out findings, and the threshold is the
 highest one that keeps the wanted recall.
 """
@@ -24,7 +25,7 @@ from streamlens.llm.tagger import CLASSES, character_classes
 
 KINDS = ("assign", "access", "hex", "key")  # "key" is what the network adds
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
-CONTEXT, BODY = 24, 48   # characters read before and after a candidate, and of itself
+CONTEXT, BODY = 24, 48   # characters read before and after a window, and in it
 TRAINING_TEXTS = 400     # bound of the sample that contexts for training are cut from
 TRAINING_CHARACTERS = 4_000  # read of each of them
 TRAINING_FINDINGS = 6_000
@@ -43,17 +44,22 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Long runs of key characters with both letters and digits."""
-    return [m.span() for m in _CANDIDATE.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+    """Long runs of key characters."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
+
+
+def _parts(start: int, end: int) -> list[tuple[int, int]]:
+    """Windows that overlap by half and cover a candidate; the last one ends with it."""
+    last = max(start, end - BODY)
+    return [(s, min(end, s + BODY)) for s in [*range(start, last, BODY // 2), last]]
 
 
 def _windows(found: Iterable[tuple[str, int, int]]) -> np.ndarray:
-    """Character classes of context, start of the candidate and context, at fixed places."""
+    """Character classes of context, a part of a candidate and context, at fixed places."""
     found = list(found)
     x = np.zeros((len(found), 2 * CONTEXT + BODY), np.uint8)
     for row, (text, start, end) in zip(x, found):
-        before, body, after = text[max(0, start - CONTEXT):start], text[start:min(end, start + BODY)], text[end:end + CONTEXT]
+        before, body, after = text[max(0, start - CONTEXT):start], text[start:end], text[end:end + CONTEXT]
         if before:
             row[CONTEXT - len(before):CONTEXT] = character_classes(before)
         row[CONTEXT:CONTEXT + len(body)] = character_classes(body)
@@ -127,12 +133,12 @@ class KeyNetwork:
             self.shift -= 0.05 * float(miss.mean())
         positive = np.sort(self.probability(x[held])[truth > 0])
         if len(positive):
-            self.threshold = max(0.5, float(positive[int((1 - recall) * len(positive))]))
+            self.threshold = float(positive[int((1 - recall) * len(positive))])
         return self
 
 
-def _made_up(r: random.Random) -> tuple[str, bool]:
-    """An invented candidate and whether it is a secret; none of them is a real credential."""
+def _made_up(r: random.Random) -> tuple[str, int | None]:
+    """An invented candidate and where in it a secret begins, if any; none of them is a real credential."""
     def of(letters: str, n: int) -> str:
         return "".join(r.choice(letters) for _ in range(n))
 
@@ -140,13 +146,22 @@ def _made_up(r: random.Random) -> tuple[str, bool]:
     word = lambda: of("aeiou", 1) + of("rstln", 1) + of(small, r.randint(1, 6))
     if r.random() < 0.5:
         body = r.choice([of(small + large + digits, r.randint(20, 44)), of(small + large + digits + "+/", 40) + "=",
-                         of(large + digits, r.randint(20, 32)), of(small + digits, r.randint(20, 40))])
-        return r.choice(["", "", "sk_live_", "ghp_", "xoxb-", "key-"]) + body, True
+                         of(large + digits, r.randint(20, 32)), of(small + digits, r.randint(20, 40)),
+                         of(small + large, r.randint(20, 44))])
+        mark = r.choice("/_-=")
+        lead = mark.join(word() for _ in range(r.randint(1, 16))) + mark if r.random() < 0.3 else ""
+        return lead + r.choice(["", "", "sk_live_", "ghp_", "xoxb-", "key-"]) + body, len(lead)
+    if r.random() < 0.4:  # without digits, or nothing else
+        mark = r.choice("/_-")
+        return r.choice([
+            mark.join(word() for _ in range(r.randint(4, 20))), "".join(word().capitalize() for _ in range(r.randint(4, 7))),
+            mark.join(word() for _ in range(r.randint(4, 8))).upper(), "".join(word() for _ in range(r.randint(4, 6))),
+            r.choice("-=_/+") * r.randint(16, 80), of(digits, r.randint(16, 24))]), None
     return r.choice([
         "-".join(word() for _ in range(r.randint(3, 6))) + "-" + of(digits, r.randint(1, 4)),
         "_".join(word() for _ in range(r.randint(3, 5))) + of(digits, 2), "/".join(word() for _ in range(4)) + "/" + of(digits, 4),
         word() + word() + word() + word() + of(digits, r.randint(1, 4)), f"20{of(digits, 2)}-{of(digits, 2)}-{of(digits, 2)}T{of(digits, 6)}Z",
-        "=" * 16 + word() + of(digits, 1), (word() + word() + word() + word()).upper() + of(digits, 2)]), False
+        "=" * 16 + word() + of(digits, 1), (word() + word() + word() + word()).upper() + of(digits, 2)]), None
 
 
 def train(texts: Iterable[str], findings: int = TRAINING_FINDINGS, recall: float = 0.98) -> KeyNetwork:
@@ -159,27 +174,31 @@ def labelled_findings(texts: Iterable[str], count: int, seed: int = 21) -> tuple
     r, texts = random.Random(seed), [t for t in texts if t] or ["no text at hand "]
     found, labels = [], []
     for _ in range(count):
-        text, (value, secret) = r.choice(texts), _made_up(r)
+        text, (value, begin) = r.choice(texts), _made_up(r)
+        secret = begin is not None
         place = text.find(" ", r.randint(0, len(text))) + 1
         before, after = text[max(0, place - CONTEXT):place], text[place:place + CONTEXT]
         lead = r.choice(["", "", "key ", "auth: ", 'credential="', "Bearer "]) if secret else r.choice(["", "", "", "see ", "id: ", 'href="'])
         before += lead
-        found.append((before + value + " " + after, len(before), len(before) + len(value)))
+        parts = _parts(len(before), len(before) + len(value))
+        # Of a secret's windows, the one that shows most of it.
+        part = max(parts, key=lambda p: p[1] - max(p[0], len(before) + begin)) if secret else r.choice(parts)
+        found.append((before + value + " " + after, *part))
         labels.append(float(secret))
     return _windows(found), np.array(labels)
 
 
 def judged_spans(texts: list[str], network: KeyNetwork) -> list[list[tuple[int, int, str]]]:
     """Per text, the candidates that the network takes for secrets."""
-    places = [(i, s, e) for i, t in enumerate(texts) for s, e in candidates(t)]
-    found: list[list[tuple[int, int, str]]] = [[] for _ in texts]
+    places = [(i, s, e, p) for i, t in enumerate(texts) for s, e in candidates(t) for p in _parts(s, e)]
+    found: list[dict[tuple[int, int, str], None]] = [{} for _ in texts]
     for first in range(0, len(places), 4096):
         part = places[first:first + 4096]
-        sure = network.probability(_windows((texts[i], s, e) for i, s, e in part)) >= network.threshold
-        for (i, s, e), yes in zip(part, sure):
+        sure = network.probability(_windows((texts[i], *p) for i, _, _, p in part)) >= network.threshold
+        for (i, s, e, _), yes in zip(part, sure):
             if yes:
-                found[i].append((s, e, "key"))
-    return found
+                found[i][s, e, "key"] = None
+    return [list(spans) for spans in found]
 
 
 @dataclass(frozen=True)
