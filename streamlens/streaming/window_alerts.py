@@ -155,25 +155,20 @@ class ExactWindowAlertJob:
 
 
 def watermark_window_alerts(messages: DataFrame, size: str = "30 seconds", slide: str = "10 seconds",
-                            delay: str = "5 seconds", min_logs: int = W.MIN_ALERT_LOGS,
-                            dedupe: bool = False) -> DataFrame:
+                            delay: str = "5 seconds", min_logs: int = W.MIN_ALERT_LOGS) -> DataFrame:
     """Spark's built-in streaming form: the watermark (largest event time
     minus ``delay``) advances between micro-batches, a window is emitted once
     (append mode) when the watermark passes its end, and a row behind the
     watermark still counts in its windows that are open.
 
-    A Kafka source with checkpointed offsets delivers each message once.
-    For inputs holding replayed copies, ``dedupe`` drops copies with
-    ``dropDuplicatesWithinWatermark``; that step also drops rows already
-    behind the watermark, so late rows then count in no window."""
+    Each window holds a set of its messages, so replayed copies count once."""
     logs = (L.accepted_logs(L.decode_envelopes(messages))
             .where(L.error_by_message(F.col("level"), F.col("message")))
             .withWatermark("event_time", delay))
-    if dedupe:
-        logs = logs.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     entry = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("raw"))
     agg = (logs.groupBy("app_name", F.window("event_time", size, slide).alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_logs"), F.collect_list(entry).alias("entries")))
+           .agg(F.collect_set(entry).alias("entries"))
+           .withColumn("n_logs", F.size("entries").cast("long")))
     return (agg.where(F.col("n_logs") >= min_logs)
             .select("app_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n_logs", F.transform(F.array_sort("entries"), lambda e: e["raw"]).alias("logs")))

@@ -3,6 +3,8 @@
 import json
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from streamlens.sources.topics import TOPIC_SCHEMA
 from streamlens.streaming.window_alerts import watermark_window_alerts
 
@@ -20,7 +22,13 @@ def _batch(spark, path, rows, first_offset):
     spark.createDataFrame(data, TOPIC_SCHEMA).coalesce(1).write.parquet(path)
 
 
-import pytest
+def _alerts(spark, stream, path):
+    q = (watermark_window_alerts(stream).writeStream.outputMode("append").format("parquet")
+         .option("path", str(path / "out")).option("checkpointLocation", str(path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(600)
+    return sorted((r["app_name"], int(r["window_start"].timestamp() * 1000) - BASE_MS, r["n_logs"])
+                  for r in spark.read.parquet(str(path / "out")).collect())
 
 
 @pytest.mark.parametrize("later,expected", [
@@ -33,10 +41,16 @@ def test_window_closes_when_watermark_passes_its_end(spark, tmp_path, later, exp
     for i, rows in enumerate(later, start=1):
         _batch(spark, f"{src}/{i:05d}", rows, 10 * i)
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    q = (watermark_window_alerts(stream).writeStream.outputMode("append").format("parquet")
-         .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination(600)
-    got = [(r["app_name"], int(r["window_start"].timestamp() * 1000) - BASE_MS, r["n_logs"])
-           for r in spark.read.parquet(str(tmp_path / "out")).collect()]
-    assert sorted(got) == expected
+    assert _alerts(spark, stream, tmp_path) == expected
+
+
+def test_copies_count_once_and_late_rows_in_open_windows(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _batch(spark, f"{src}/00000", [("a", 1), ("a", 2)], 0)
+    _batch(spark, f"{src}/00001", [("a", 1), ("a", 2)], 0)  # the same messages again
+    _batch(spark, f"{src}/00002", [("z", 15)], 10)
+    _batch(spark, f"{src}/00003", [("y", 15)], 20)
+    _batch(spark, f"{src}/00004", [("a", 4)], 30)  # behind the watermark
+    _batch(spark, f"{src}/00005", [("z", 99)], 40)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    assert _alerts(spark, stream, tmp_path) == [("a", -10000, 3), ("a", 0, 3)]
