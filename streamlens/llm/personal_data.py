@@ -4,12 +4,14 @@ The patterns find the usual notations of e-mail addresses, IP addresses, card
 and phone numbers.  A bidirectional LSTM with CRF transitions adds spans in
 other notations.  It reads overlapping windows over the whole text; every
 kind it knows holds a digit, an @ or a bracketed "at", so windows without one
-cannot hold a span and are passed over.  Spans from all windows are reconciled
-per text by the highest total score.
+cannot hold a span and are passed over, unless a span reaches into them.  The
+parts of a span that neighbouring windows tag are joined, and the spans of a
+text are reconciled by the highest total score.
 """
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections.abc import Iterable, Iterator
@@ -80,14 +82,17 @@ def _made_up(r: random.Random) -> tuple[str, str | None]:
     def number(n: int) -> str:
         return "".join(r.choice("0123456789") for _ in range(n))
 
-    def name() -> str:
-        return "".join(r.choice("abcdefghiklmnoprstuvwz") for _ in range(r.randint(2, 9)))
+    def name(longest: int = 9) -> str:
+        return "".join(r.choice("abcdefghiklmnoprstuvwz") for _ in range(r.randint(2, longest)))
 
     kind = r.choice([*KINDS, None, None])
     if kind == "email":
         who, host, end = r.choice([name(), name() + "." + name(), name() + number(2)]), name(), r.choice(["com", "org", "net", "de"])
         at, dot = r.choice([("@", "."), (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("[at]", "[dot]"),
                             ("(at)", "."), (" @ ", "."), (" [at] ", ".")])
+        if r.random() < 0.4:  # long ones, with several parts on both sides
+            who = ".".join(name(14) for _ in range(r.randint(2, 4)))
+            host = r.choice([".", dot]).join(name(14) for _ in range(r.randint(1, 4)))
         return who + at + host + dot + end, kind
     if kind == "ip":
         parts = [str(r.randint(0, 255)) for _ in range(4)]
@@ -126,6 +131,9 @@ def training_windows(labelled: Iterable[tuple[str, list[tuple[int, int, str]]]],
             text = text[:place] + value + r.choice([" ", ". ", ", "]) + text[place:]
             if kind:
                 spans = [(place, place + len(value), kind)]
+            if kind == "email" and r.random() < 0.4:  # a window that begins inside the value
+                shift = place + r.randint(1, len(value) - 1)
+                text, spans = text[shift:], [(place - shift, place + len(value) - shift, kind)]
             text = text[:WINDOW]
         x[i, :len(text)] = character_classes(text)
         for s, e, k in spans:
@@ -151,15 +159,36 @@ def _plausible(value: str, kind: str) -> bool:
     return luhn_valid(_digits(value)) and 12 <= n <= 19 if kind == "card" else 9 <= n <= 15
 
 
+def _joined(parts: list[tuple[int, int, int, np.ndarray, bool, bool]]) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """(tag, start, end, lead) of the spans whose (tag, start, end, lead, cut before, cut after) parts are given.
+
+    A part that a window's edge cuts off goes on in what the next window tags there.
+    """
+    whole = None
+    for part in sorted(parts, key=lambda p: p[:3]):
+        if whole and whole[0] == part[0] and part[1] <= whole[2] and (whole[5] or part[4]):
+            if part[2] > whole[2] or part[2] == whole[2] and not part[5]:
+                whole = (*whole[:2], part[2], np.concatenate([whole[3][:part[1] - whole[1]], part[3]]), whole[4], part[5])
+            continue
+        if whole:
+            yield whole[:4]
+        whole = part
+    if whole:
+        yield whole[:4]
+
+
 def tagged_spans(texts: list[str], model: Tagger, batch: int = 512) -> list[list[tuple[int, int, str]]]:
     """Per text, the disjoint spans that the tagger finds."""
     places = []
     for i, text in enumerate(texts):
         starts = {max(0, k * STRIDE) for m in _ANCHOR.finditer(text) for k in (m.start() // STRIDE - 1, m.start() // STRIDE)}
         places += [(i, s) for s in sorted(starts)]
-    found: list[list] = [[] for _ in texts]
-    for first in range(0, len(places), batch):
+    parts: list[list] = [[] for _ in texts]
+    read = set(places)
+    for first in itertools.count(0, batch):
         part = places[first:first + batch]
+        if not part:
+            break
         x = np.zeros((len(part), WINDOW), np.uint8)
         for row, (i, s) in enumerate(part):
             window = texts[i][s:s + WINDOW]
@@ -169,14 +198,21 @@ def tagged_spans(texts: list[str], model: Tagger, batch: int = 512) -> list[list
             i, s = part[row]
             edges = np.flatnonzero(np.diff(tags[row], prepend=-1, append=-1))
             for a, b in zip(edges[:-1], edges[1:]):
-                # A span cut off by the window's edge is whole in the next window.
-                cut = (a == 0 and s > 0) or (b == WINDOW and s + WINDOW < len(texts[i]))
-                if tags[row, a] and not cut:
-                    value = texts[i][s + a:s + b]
-                    a, b = a + len(value) - len(value.lstrip(" .,;:")), b - len(value) + len(value.rstrip(" .,;:"))
-                    kind = KINDS[tags[row, a] - 1] if a < b else ""
-                    if kind and _plausible(texts[i][s + a:s + b], kind):
-                        found[i].append((round(float(lead[row, a:b].sum()), 3), int(s + a), int(s + b), kind))
+                if not tags[row, a]:
+                    continue
+                before, after = bool(a == 0 and s > 0), bool(b == WINDOW and s + WINDOW < len(texts[i]))
+                parts[i].append((int(tags[row, a]), int(s + a), int(s + b), lead[row, a:b], before, after))
+                for more in [s - STRIDE] * before + [s + STRIDE] * after:
+                    if (i, more) not in read:  # the span goes on where no window was read
+                        read.add((i, more))
+                        places.append((i, more))
+    found: list[list] = [[] for _ in texts]
+    for i, text in enumerate(texts):
+        for tag, start, end, lead in _joined(parts[i]):
+            value = text[start:end]
+            a, b = len(value) - len(value.lstrip(" .,;:")), len(value.rstrip(" .,;:"))
+            if a < b and _plausible(value[a:b], KINDS[tag - 1]):
+                found[i].append((round(float(lead[a:b].sum()), 3), start + a, start + b, KINDS[tag - 1]))
     return [best_disjoint(f for f in spans if f[0] > 0) for spans in found]
 
 
