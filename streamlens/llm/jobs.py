@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm import (
-    decontamination, html_text, line_dedup, packing, personal_data, quality, secrets, sharding, simhash,
-    substring_dedup)
+    collocations, decontamination, html_text, line_dedup, packing, personal_data, quality, secrets, sharding,
+    simhash, substring_dedup)
 from streamlens.llm.spans import count_kind, spans_text
 
 SHARDS = 24
@@ -95,3 +95,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark."""
     return decontamination.contaminated_documents(
         table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
