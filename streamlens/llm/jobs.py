@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm import (
-    collocations, decontamination, html_text, line_dedup, packing, personal_data, quality, secrets, sharding,
-    simhash, substring_dedup)
+    collocations, decontamination, html_text, line_dedup, packing, personal_data, quality, ranked_search,
+    secrets, sharding, simhash, substring_dedup, toxicity)
 from streamlens.llm.spans import count_kind, spans_text
 
 SHARDS = 24
 SEQUENCE_TOKENS = 4096
 SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
+TOXIC_FROM = 0.7
 
 
 def word_tokenizer() -> str:
@@ -100,3 +101,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2000 phrases whose words belong together most."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learnt without the labels of the third that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    weights = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.with_toxicity(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
