@@ -22,15 +22,31 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.components import cut_lineage
 from streamlens.llm.phrase_index import PhraseIndex
-from streamlens.llm.tokens import byte_table, split_texts
+from streamlens.llm.tokens import byte_table, split_texts, text_slices
 from streamlens.session import scratch_path
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 RANK_SLICES = 32
 # Words end at spaces and tabs, phrases also at these marks and line ends.
 PHRASE_BYTES = byte_table(b" \t", b".,;:!?\n\x0b\x0c\r")
 
 
+def _packed(symbols: np.ndarray) -> bytes:
+    """32-bit numbers with all upper halves after all lower ones: those are mostly alike and compress well."""
+    return symbols.view(np.uint16).reshape(-1, 2).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint16).reshape(2, -1).T).view(np.int32)[:, 0].astype(np.int64)
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One shard at a time, as plain values."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _shards(texts: DataFrame) -> DataFrame:
     """(shard, symbols, words, word_langs, langs, lang_words): numbered words of about SHARD_BYTES of text.
 
@@ -39,12 +55,7 @@ def _shards(texts: DataFrame) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum(batch.column("bytes").to_numpy(zero_copy_only=False))
-            edges = np.flatnonzero(np.diff(sizes // SHARD_BYTES, prepend=0))
-            for low, high in zip([0, *edges], [*edges, len(sizes)]):
-                if low == high:
-                    continue
-                part = batch.slice(low, high - low)
+            for part in text_slices(batch, size=SHARD_BYTES):
                 found = split_texts(part.column("text"), PHRASE_BYTES)
                 lang = part.column("lang").dictionary_encode()
                 own = np.repeat(lang.indices.to_numpy(), np.diff(found.ends, prepend=0)).astype(np.int64)
@@ -54,14 +65,13 @@ def _shards(texts: DataFrame) -> DataFrame:
                 text[places] = symbol + 1
                 langs, words = np.divmod(pairs, len(found.names) + 1)
                 yield pa.RecordBatch.from_pydict({
-                    "symbols": pa.array([text.tobytes()], pa.binary()),
+                    "symbols": pa.array([_packed(text)], pa.binary()),
                     "words": pa.array([found.names.take(pa.array(words)).to_pylist()], pa.list_(pa.string())),
                     "word_langs": pa.array([langs.astype(np.int32)], pa.list_(pa.int32())),
                     "langs": pa.array([lang.dictionary.to_pylist()], pa.list_(pa.string())),
                     "lang_words": pa.array([np.bincount(own, minlength=len(lang.dictionary))], pa.list_(pa.int64()))})
 
-    rows = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.coalesce(
-        F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")).mapInArrow(
+    rows = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         cut, "symbols binary, words array<string>, word_langs array<int>, langs array<string>, lang_words array<long>")
     path = scratch_path(texts.sparkSession, "phrase-shards")
     rows.withColumn("shard", F.monotonically_increasing_id()).write.parquet(path)
@@ -73,7 +83,7 @@ def _fingerprints(row: dict, max_words: int) -> Iterator[tuple[np.ndarray, np.nd
     langs = row["langs"]
     names = np.array([0] + [xxhash.xxh3_64_intdigest(f"{langs[k]}\0{word}".encode("utf-8", "surrogatepass"))
                             for k, word in zip(row["word_langs"], row["words"])], np.uint64)
-    for found in PhraseIndex(np.frombuffer(row["symbols"], np.int32).astype(np.int64), max_words).phrases():
+    for found in PhraseIndex(_unpacked(row["symbols"]), max_words).phrases():
         mixed = np.zeros(len(found.count), np.uint64)
         for column in found.words.T:
             mixed = (mixed ^ names[column]) * np.uint64(0x9E3779B97F4A7C15)
@@ -93,19 +103,18 @@ def _frequent(shards: DataFrame, max_words: int, least: int, buckets: int) -> Da
     capped = min(least, 255)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, counts, prints = map(list, zip(*_fingerprints(row, max_words)))
-                counts, prints = np.concatenate(counts), np.concatenate(prints)
-                order, starts = _by_bucket(prints, buckets)
-                prints = prints[order].astype(np.uint32).tobytes()
-                counts = np.minimum(counts[order], capped).astype(np.uint8).tobytes()
-                used = np.flatnonzero(np.diff(starts))
-                yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array([row["shard"]] * len(used), pa.int64()),
-                    "bucket": pa.array(used.astype(np.int32)),
-                    "prints": pa.array([prints[4 * starts[b]:4 * starts[b + 1]] for b in used], pa.binary()),
-                    "counts": pa.array([counts[starts[b]:starts[b + 1]] for b in used], pa.binary())})
+        for row in _single_rows(batches):
+            _, counts, prints = map(list, zip(*_fingerprints(row, max_words)))
+            counts, prints = np.concatenate(counts), np.concatenate(prints)
+            order, starts = _by_bucket(prints, buckets)
+            prints = prints[order].astype(np.uint32).tobytes()
+            counts = np.minimum(counts[order], capped).astype(np.uint8).tobytes()
+            used = np.flatnonzero(np.diff(starts))
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array([row["shard"]] * len(used), pa.int64()),
+                "bucket": pa.array(used.astype(np.int32)),
+                "prints": pa.array([prints[4 * starts[b]:4 * starts[b + 1]] for b in used], pa.binary()),
+                "counts": pa.array([counts[starts[b]:starts[b + 1]] for b in used], pa.binary())})
 
     def answer(bucket: pa.Table) -> pa.Table:
         prints = [np.frombuffer(x, np.uint32) for x in bucket.column("prints").to_pylist()]
@@ -135,28 +144,27 @@ def phrase_counts(texts: DataFrame, max_words: int, least: int) -> tuple[DataFra
         F.collect_list(F.struct("bucket", "hits")).alias("hits"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = list(_fingerprints(row, max_words))
-                order, starts = _by_bucket(np.concatenate([x[2] for x in found]), buckets)
-                chosen = np.zeros(len(order), bool)
-                for hit in row["hits"]:
-                    low, high = starts[hit["bucket"]], starts[hit["bucket"] + 1]
-                    bits = np.unpackbits(np.frombuffer(hit["hits"], np.uint8), count=high - low)
-                    chosen[order[low:high]] = bits == 1
-                names, begin = np.array([None, *row["words"]], object), 0
-                langs = np.array([0, *row["word_langs"]])
-                for words, counts, _ in found:
-                    pick = np.flatnonzero(chosen[begin:begin + len(counts)])
-                    begin += len(counts)
-                    phrase = names[words[pick, 0]]
-                    for column in words[pick, 1:].T:
-                        phrase = phrase + " " + names[column]
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array(row["langs"], pa.string()).take(pa.array(langs[words[pick, 0]])),
-                        "phrase": pa.array(phrase, pa.string()),
-                        "words": pa.array(np.full(len(pick), words.shape[1], np.int32)),
-                        "f": pa.array(counts[pick], pa.int64())})
+        for row in _single_rows(batches):
+            found = list(_fingerprints(row, max_words))
+            order, starts = _by_bucket(np.concatenate([x[2] for x in found]), buckets)
+            chosen = np.zeros(len(order), bool)
+            for hit in row["hits"]:
+                low, high = starts[hit["bucket"]], starts[hit["bucket"] + 1]
+                bits = np.unpackbits(np.frombuffer(hit["hits"], np.uint8), count=high - low)
+                chosen[order[low:high]] = bits == 1
+            names, begin = np.array([None, *row["words"]], object), 0
+            langs = np.array([0, *row["word_langs"]])
+            for words, counts, _ in found:
+                pick = np.flatnonzero(chosen[begin:begin + len(counts)])
+                begin += len(counts)
+                phrase = names[words[pick, 0]]
+                for column in words[pick, 1:].T:
+                    phrase = phrase + " " + names[column]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array(row["langs"], pa.string()).take(pa.array(langs[words[pick, 0]])),
+                    "phrase": pa.array(phrase, pa.string()),
+                    "words": pa.array(np.full(len(pick), words.shape[1], np.int32)),
+                    "f": pa.array(counts[pick], pa.int64())})
 
     counts = shards.join(hits, "shard").mapInArrow(count, "lang string, phrase string, words int, f long").groupBy(
         "lang", "phrase").agg(F.first("words").alias("words"), F.sum("f").alias("f")).where(F.col("f") >= least)

@@ -7,10 +7,12 @@ to a word.  Bytes of characters beyond ASCII stand for themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE, BREAK = 32, 10
 
@@ -28,6 +30,18 @@ def byte_table(spaces: bytes, breaks: bytes = b"") -> np.ndarray:
 LETTERS_AND_DIGITS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``size`` bytes of text, which bounds the memory that its words take.
+
+    A single longer text makes a slice of its own.
+    """
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size, prepend=0))
+    for low, high in zip([0, *edges], [*edges, len(batch)]):
+        if low < high:
+            yield batch.slice(low, high - low)
+
+
 class Words(NamedTuple):
     """The words of several texts one after another."""
 
