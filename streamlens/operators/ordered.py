@@ -16,7 +16,9 @@ always comes earlier in the order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,12 +29,34 @@ def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held_frames", default=None)
+
+
+@contextmanager
+def frames_released() -> Iterator[None]:
+    """Release every frame persisted through :func:`persist_shared` inside the block at its end.
+
+    For jobs that run one micro-batch after another: without it each batch
+    would leave its frames behind."""
+    frames: list[DataFrame] = []
+    token = _held.set(frames)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for frame in frames:
+            frame.unpersist()
+
+
 def persist_shared(df: DataFrame) -> DataFrame:
     """Persist the (already narrowed) input: it feeds both the per-row window
     and the per-bucket table, and would otherwise be read and derived twice.
     MEMORY_AND_DISK spills instead of failing; lost blocks are recomputed
     from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    frame, held = df.persist(StorageLevel.MEMORY_AND_DISK), _held.get()
+    if held is not None:
+        held.append(frame)
+    return frame
 
 
 def prior_max(df: DataFrame, value: str, order: Sequence[str], bucket: Sequence[str],
@@ -111,14 +135,16 @@ def lookback_frame(df: DataFrame, ts: str, lookback: int, aggs: dict,
     if size < lookback:
         raise ValueError("bucket_size must be at least the lookback")
     b = F.floor(F.col(ts) / F.lit(size)).cast("bigint")
-    home = df.withColumn("_lb_bucket", b).withColumn("_lb_home", F.lit(True))
-    context = (df.withColumn("_lb_bucket", b + F.lit(1)).withColumn("_lb_home", F.lit(False))
-               .where(F.col(ts) >= F.col("_lb_bucket") * F.lit(size) - F.lit(lookback)))
+    # Frames are ordered by the place within the bucket: no sum can leave the 64-bit range.
+    place = F.pmod(F.col(ts), F.lit(size).cast("bigint"))
+    home = df.withColumn("_lb_bucket", b).withColumn("_lb_place", place).withColumn("_lb_home", F.lit(True))
+    context = (df.withColumn("_lb_bucket", b + F.lit(1)).withColumn("_lb_place", place - F.lit(size))
+               .withColumn("_lb_home", F.lit(False)).where(F.col("_lb_place") >= F.lit(-lookback)))
     end = -1 if exclude_current_peers else 0
-    w = Window.partitionBy(*keys, "_lb_bucket").orderBy(F.col(ts)).rangeBetween(-lookback, end)
+    w = Window.partitionBy(*keys, "_lb_bucket").orderBy("_lb_place").rangeBetween(-lookback, end)
     framed = home.unionByName(context).select(
         "*", *[fn(ts).over(w).alias(name) for name, fn in aggs.items()])
-    return framed.where(F.col("_lb_home")).drop("_lb_bucket", "_lb_home")
+    return framed.where(F.col("_lb_home")).drop("_lb_bucket", "_lb_place", "_lb_home")
 
 
 def asof_at_or_after(probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_value: str,
@@ -141,7 +167,7 @@ def asof_at_or_after(probes: DataFrame, entries: DataFrame, keys: Sequence[str],
     keys, ids = _names(keys), _names(probe_id)
     extra_ids = [c for c in ids if c not in keys]
     ptype = entries.schema[payload].dataType.simpleString()
-    p = probes.select("*", F.col(probe_value).alias("_av")).persist(StorageLevel.MEMORY_AND_DISK)
+    p = persist_shared(probes.select("*", F.col(probe_value).alias("_av")))
     probe_cols = [c for c in p.columns if c != "_av"]
     e = entries.select(*keys, F.col(entry_value).alias("_av"), F.col(payload).alias("_ap"))
     bucket = F.floor(F.col("_av") / F.lit(width)).cast("bigint")

@@ -17,20 +17,20 @@ Four rules are offered:
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.time import LARGEST_LONG, LEAST_LONG, shifted
 from streamlens.operators.grouped import map_sorted_groups
 from streamlens.operators.ordered import (
-    asof_at_or_after,
     lookback_frame,
+    persist_shared,
     prior_max,
-    running_count,
-    seconds_bucket,
     with_order_buckets,
 )
 from streamlens.sources.topics import ARRIVAL_ORDER
@@ -38,6 +38,8 @@ from streamlens.sources.topics import ARRIVAL_ORDER
 TIMER_MS = 15_000
 WATERMARK_DELAY_MS = 5_001
 MIN_RELEASE = 4  # more than three rows
+HOUR_MS = 3_600_000
+POSITION_BLOCK = 1 << 16
 SLIM_COLUMNS = ["kafka_partition", "kafka_offset", "ts_ms", "app_name", "level", "line"]
 
 # The per-group functions below run in Python workers; shipping them by value
@@ -63,253 +65,160 @@ def event_time_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int
     ``timer_ms`` before the row; groups (app, fire_ms) over three rows."""
     framed = lookback_frame(errors.select(*SLIM_COLUMNS), "ts_ms", timer_ms,
                             {"_first": lambda c: F.min(c)}, keys=["app_name"])
-    fired = framed.withColumn("fire_ms", F.col("_first") + F.lit(timer_ms)).drop("_first")
+    fired = framed.withColumn("fire_ms", shifted("_first", timer_ms)).drop("_first")
     return _keep_groups_over(fired, ["app_name", "fire_ms"], min_rows).select(*SLIM_COLUMNS, "fire_ms")
 
 
 # ---------------------------------------------------------------- anchored --
-
-def _anchor_segment(pdf: pd.DataFrame, timer_ms: int, min_rows: int) -> pd.DataFrame:
-    # Segments are separated by gaps longer than the timer, so chaining
-    # through several of them at once still starts a burst at each segment.
-    pdf = pdf.sort_values(["ts_ms", "ingest_time", "kafka_partition", "kafka_offset"], kind="mergesort")
-    ts = pdf["ts_ms"].to_numpy()
-    fire = np.empty(len(ts), dtype=np.int64)
-    keep = np.zeros(len(ts), dtype=bool)
-    i = 0
-    while i < len(ts):
-        anchor = ts[i]
-        j = int(np.searchsorted(ts, anchor + timer_ms, side="right"))
-        fire[i:j] = anchor + timer_ms
-        keep[i:j] = (j - i) >= min_rows
-        i = j
-    out = pdf[["kafka_partition", "kafka_offset"]].copy()
-    out["fire_ms"] = fire
-    return out[keep]
-
-
-def _segments(errors: DataFrame, timer_ms: int) -> DataFrame:
-    rows = errors.select(*SLIM_COLUMNS, "ingest_time")
-    framed = lookback_frame(rows, "ts_ms", timer_ms, {"_before": lambda c: F.count(F.lit(1))},
-                            keys=["app_name"], exclude_current_peers=True)
-    starts = framed.withColumn("_start", F.when(F.col("_before") == 0, F.col("ts_ms")))
-    starts = starts.withColumn("_tb", F.floor(F.col("ts_ms") / F.lit(3_600_000)).cast("bigint"))
-    return prior_max(starts, "_start", order=["ts_ms"], bucket=["_tb"], keys=["app_name"],
-                     out="segment", inclusive=True).drop("_tb", "_before", "_start")
-
-
-def anchored_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int = MIN_RELEASE,
-                    max_group_rows: int = 2_000_000) -> DataFrame:
-    """Bursts anchored at their first error; a row more than ``timer_ms``
-    after the anchor opens the next burst.
-
-    A gap longer than ``timer_ms`` between consecutive errors always starts
-    a new burst, so each application's rows are cut into independent
-    segments there.  When the largest segment holds at most
-    ``max_group_rows`` rows, whole segments are chained in Python (one
-    binary search per burst); otherwise the distributed pointer-doubling
-    form runs."""
-    seg = _segments(errors, timer_ms).persist(StorageLevel.MEMORY_AND_DISK)
-    largest = seg.groupBy("app_name", "segment").count().agg(F.max("count")).first()[0]
-    if largest is not None and largest > max_group_rows:
-        return anchored_alerts_distributed(errors, timer_ms, min_rows)
-    # Whole segments are grouped by the hour they start in: one Python call
-    # handles many short segments, and a long run of errors is still cut at
-    # every real gap.
-    seg = seg.withColumn("_seg_hour", F.floor(F.col("segment") / F.lit(3_600_000)).cast("bigint"))
-    fired = map_sorted_groups(
-        seg.select("app_name", "_seg_hour", "kafka_partition", "kafka_offset", "ts_ms", "ingest_time"),
-        ["app_name", "_seg_hour"], ["ts_ms", "ingest_time", "kafka_partition", "kafka_offset"],
-        lambda pdf: _anchor_segment(pdf, timer_ms, min_rows),
-        schema="kafka_partition int, kafka_offset bigint, fire_ms bigint")
-    return (seg.select(*SLIM_COLUMNS).join(fired, on=["kafka_partition", "kafka_offset"], how="inner")
-            .select(*SLIM_COLUMNS, "fire_ms"))
-
-
-def anchored_alerts_distributed(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int = MIN_RELEASE,
-                                block: int = 1 << 16) -> DataFrame:
-    """The anchored rule by pointer doubling, with no per-application task.
-
-    Rows get their position within the application (by time, then arrival)
-    and ``next``: the first position more than ``timer_ms`` later (an as-of
-    lookup).  The anchors are the chain ``1, next(1), next(next(1)), ...``.
-    Jump tables ``J[k+1] = J[k](J[k])`` (each checkpointed to cut lineage)
-    let the anchor set grow as ``A = A + J[k](A)``, doubling the covered
-    chain length per round; anchors lie more than ``timer_ms`` apart, so
-    the number of rounds is logarithmic in the time span.  Each row then
-    finds its anchor (the nearest anchor at or before it) and the burst size
-    is ``next(anchor) - anchor``."""
-    spark = errors.sparkSession
-    from streamlens.session import checkpoint_root
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    order = ["ts_ms", *ARRIVAL_ORDER]
-    rows = errors.select(*SLIM_COLUMNS, "ingest_time").withColumn(
-        "_b", F.floor(F.col("ts_ms") / F.lit(3_600_000)).cast("bigint"))
-    pos = (running_count(rows, order=order, bucket=["_b"], keys=["app_name"], out="_pos").drop("_b")
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    probes = pos.select("app_name", "_pos", (F.col("ts_ms") + F.lit(timer_ms + 1)).alias("_after"))
-    nxt = asof_at_or_after(probes, pos.select("app_name", "ts_ms", "_pos"), ["app_name"],
-                           "_after", "ts_ms", "_pos", "_next", width=timer_ms * 4, probe_id=["app_name", "_pos"])
-    jump = nxt.select("app_name", "_pos", F.col("_next").alias("_to")).checkpoint()
-    anchors = pos.where(F.col("_pos") == 1).select("app_name", "_pos").checkpoint()
-    size = anchors.count()
+#
+# A burst depends on its application's different times only, of which an hour
+# has at most 3.6 million however many rows there are.  Each hour is summed up
+# on its own: for every time that can open its first new burst, the last burst
+# it leads to.  A walk over these summaries tells which burst each hour
+# inherits, and the hours are then cut into bursts independently.
+
+def _next_bursts(times: np.ndarray, timer_ms: int) -> np.ndarray:
+    """For a burst opened at each of the sorted times, the place of the next one."""
+    return np.searchsorted(times, np.minimum(times, LARGEST_LONG - timer_ms) + timer_ms, side="right")
+
+
+def _hour_summary(hour: pd.DataFrame, timer_ms: int) -> pd.DataFrame:
+    """(opening, last): runs of times that can open the first burst, by the last burst they lead to."""
+    times = hour["ts_ms"].to_numpy(np.int64)
+    following = _next_bursts(times, timer_ms)
+    # A burst from an earlier hour lasts timer_ms into this one at most.
+    at = np.arange(min(following[0] + 1, len(times)))
     while True:
-        reached = (anchors.join(jump, on=["app_name", "_pos"], how="inner")
-                   .where(F.col("_to").isNotNull()).select("app_name", F.col("_to").alias("_pos")))
-        grown = anchors.unionByName(reached).distinct().checkpoint()
-        new_size = grown.count()
-        anchors = grown
-        if new_size == size:
+        step = following[at]
+        if (step == len(times)).all():
             break
-        size = new_size
-        hop = jump.select(F.col("app_name").alias("_app"), F.col("_pos").alias("_mid"),
-                          F.col("_to").alias("_to2"))
-        jump = (jump.join(hop, (F.col("app_name") == F.col("_app")) & (F.col("_to") == F.col("_mid")), "left")
-                .select("app_name", "_pos", F.col("_to2").alias("_to")).checkpoint())
-    bursts = (anchors.join(nxt.select("app_name", "_pos", "_next"), on=["app_name", "_pos"], how="inner")
-              .join(pos.select("app_name", "_pos", "ts_ms"), on=["app_name", "_pos"], how="inner")
-              .select("app_name", (-F.col("_pos")).alias("_neg"), "_pos", "_next",
-                      (F.col("ts_ms") + F.lit(timer_ms)).alias("fire_ms")))
-    last = pos.groupBy("app_name").agg(F.max("_pos").alias("_n"))
-    bursts = (bursts.join(last, on="app_name", how="inner")
-              .withColumn("_size", F.coalesce(F.col("_next"), F.col("_n") + 1) - F.col("_pos"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    probe = pos.select(*SLIM_COLUMNS, (-F.col("_pos")).alias("_probe"))
-    mapped = asof_at_or_after(probe, bursts.select("app_name", "_neg"), ["app_name"], "_probe", "_neg",
-                              "_neg", "_anchor_neg", width=block, probe_id=["app_name", "_probe"])
-    return (mapped.join(bursts.select("app_name", F.col("_neg").alias("_anchor_neg"), "fire_ms", "_size"),
-                        on=["app_name", "_anchor_neg"], how="inner")
-            .where(F.col("_size") >= min_rows).select(*SLIM_COLUMNS, "fire_ms"))
+        at = np.where(step < len(times), step, at)
+    last = times[at]
+    new = np.flatnonzero(np.diff(at, append=-1))  # the latest opening time of each run
+    return pd.DataFrame({"app_name": hour["app_name"].iloc[:1], "_hour": hour["_hour"].iloc[:1],
+                         "_openings": [times[new]], "_last": [last[new]], "_final": [times[-1]]})
+
+
+def _inherited(hours: pd.DataFrame, timer_ms: int) -> pd.DataFrame:
+    """The burst that is open as each hour begins (null for none)."""
+    open_burst, found = None, []
+    for openings, last, final in zip(hours["_openings"], hours["_last"], hours["_final"]):
+        found.append(open_burst)
+        if open_burst is None:
+            open_burst = int(last[0])
+        elif int(final) - open_burst > timer_ms:
+            # The first time after the open burst opens the next one.
+            open_burst = int(last[np.searchsorted(openings, open_burst + timer_ms, side="right")])
+    return hours[["app_name", "_hour"]].assign(_open=pd.array(found, "Int64"))
+
+
+def _burst_of_each_time(hour: pd.DataFrame, timer_ms: int) -> pd.DataFrame:
+    times, given = hour["ts_ms"].to_numpy(np.int64), hour["_open"].iloc[0]
+    burst, at = np.empty(len(times), np.int64), 0
+    if not pd.isna(given):
+        at = int(np.searchsorted(times, min(int(given), LARGEST_LONG - timer_ms) + timer_ms, side="right"))
+        burst[:at] = int(given)
+    following = _next_bursts(times, timer_ms)
+    while at < len(times):
+        burst[at:following[at]] = times[at]
+        at = following[at]
+    return hour[["app_name", "ts_ms", "n"]].assign(_burst=burst)
+
+
+def anchored_alerts(errors: DataFrame, timer_ms: int = TIMER_MS, min_rows: int = MIN_RELEASE) -> DataFrame:
+    """Bursts anchored at their first error; a row more than ``timer_ms``
+    (an hour at most) after the anchor opens the next burst."""
+    times = persist_shared(errors.groupBy("app_name", "ts_ms").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "_hour", F.floor(F.col("ts_ms") / F.lit(HOUR_MS)).cast("bigint")))
+    hours = map_sorted_groups(times, ["app_name", "_hour"], ["ts_ms"], lambda h: _hour_summary(h, timer_ms),
+                              "app_name string, _hour bigint, _openings array<bigint>, _last array<bigint>, "
+                              "_final bigint")
+    inherited = map_sorted_groups(hours, ["app_name"], ["_hour"], lambda h: _inherited(h, timer_ms),
+                                  "app_name string, _hour bigint, _open bigint")
+    bursts = map_sorted_groups(times.join(inherited, ["app_name", "_hour"]), ["app_name", "_hour"], ["ts_ms"],
+                               lambda h: _burst_of_each_time(h, timer_ms),
+                               "app_name string, ts_ms bigint, n bigint, _burst bigint")
+    size = F.sum("n").over(Window.partitionBy("app_name", "_burst"))
+    large = bursts.withColumn("_size", size).where(F.col("_size") >= min_rows)
+    return errors.join(large.select("app_name", "ts_ms", shifted("_burst", timer_ms).alias("fire_ms")),
+                       ["app_name", "ts_ms"]).select(*SLIM_COLUMNS, "fire_ms")
 
 
 # ------------------------------------------------------------------ replay --
 
-def _drain_releases(pdf: pd.DataFrame, order: list[str], timer_ms: int, delay_ms: int,
-                    min_rows: int) -> pd.DataFrame:
-    """Vectorised replay of one application's rows.
-
-    ``gap[i]`` is the watermark reached after row i and before the
-    application's next row (infinite after its last row, when all timers
-    fire).  Timer ``t_j`` fires in the first gap k >= j with gap[k] >= t_j;
-    the first timer firing in a gap empties the buffer (rows since the
-    previous draining gap), later ones in that gap find it empty."""
-    pdf = pdf.sort_values(order, kind="mergesort")
-    n = len(pdf)
-    ts = pdf["ts_ms"].to_numpy(dtype=np.int64)
-    seen = pdf["prior_max_ts"].to_numpy(dtype=np.float64)
-    gap = np.empty(n, dtype=np.float64)
-    gap[:-1] = seen[1:] - delay_ms
-    gap[-1] = np.inf
-    gap = np.maximum.accumulate(gap)
-    timer = ts + timer_ms
-    fired_in = np.maximum(np.arange(n), np.searchsorted(gap, timer, side="left"))
-    order_idx = np.lexsort((timer, fired_in))
-    first = np.ones(n, dtype=bool)
-    first[1:] = fired_in[order_idx][1:] != fired_in[order_idx][:-1]
-    drain_gap = fired_in[order_idx][first]
-    drain_fire = timer[order_idx][first]
-    pos = np.searchsorted(drain_gap, np.arange(n), side="left")
-    prev = np.where(pos > 0, drain_gap[np.maximum(pos - 1, 0)], -1)
-    size = drain_gap[pos] - prev
-    out = pdf[["kafka_partition", "kafka_offset"]].copy()
-    out["fire_ms"] = drain_fire[pos]
-    return out[size >= min_rows]
-
-
-def replay_alerts_grouped(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
-                          delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
-                          bucket_seconds: int | None = None) -> DataFrame:
-    """The drain-everything replay with each application's rows in one
-    sorted Python group (see :func:`replay_alerts` for the fully
-    distributed form; both give the same rows)."""
-    rows = errors.select(*SLIM_COLUMNS, "ingest_time")
-    order, staged = _processing_order(rows, sort_by_event_time, bucket_seconds)
-    seen = prior_max(staged.select("app_name", "ts_ms", *ARRIVAL_ORDER, "_b"), "ts_ms",
-                     order=order, bucket=["_b"], out="prior_max_ts", inclusive=False)
-    fired = map_sorted_groups(
-        seen.drop("_b"), ["app_name"], order,
-        lambda pdf: _drain_releases(pdf, order, timer_ms, delay_ms, min_rows),
-        schema="kafka_partition int, kafka_offset bigint, fire_ms bigint")
-    return rows.join(fired, on=["kafka_partition", "kafka_offset"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
-
-
-def _processing_order(rows: DataFrame, sort_by_event_time: bool, bucket_seconds: int | None = None):
-    """The processing order and a bucket column ``_b`` monotone in it:
-    equal-count ranges of the order (or fixed time spans with
-    ``bucket_seconds``)."""
-    order = ["ts_ms", *ARRIVAL_ORDER] if sort_by_event_time else list(ARRIVAL_ORDER)
-    if bucket_seconds is None:
-        return order, with_order_buckets(rows, order, out="_b")
-    if sort_by_event_time:
-        b = F.floor(F.col("ts_ms") / F.lit(bucket_seconds * 1000)).cast("bigint")
-    else:
-        b = seconds_bucket("ingest_time", bucket_seconds)
-    return order, rows.withColumn("_b", b)
-
+class ReplayState(NamedTuple):
+    """What the drain-everything rule remembers between two stretches of input."""
 
-_NEVER = 2**62  # a watermark no timer reaches before the end of input
+    buffer: DataFrame      # rows not drained yet: SLIM_COLUMNS and ingest_time
+    timers: DataFrame      # (app_name, timer_ms) still to fire
+    max_ts: int | None     # largest ts_ms seen
 
 
 def replay_alerts(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
-                  delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
-                  max_group_rows: int = 2_000_000) -> DataFrame:
-    """The drain-everything timer job replayed over ``errors`` (slim error
-    rows with ingest_time), in arrival order or sorted by event time.
-
-    The row count of the busiest application is measured first (a small
-    aggregate).  Up to ``max_group_rows`` rows per application, each
-    application is replayed as one sorted group in Python, which needs the
-    fewest stages; beyond that the fully distributed form runs, in which no
-    application's rows meet in one task."""
-    errors = errors.persist(StorageLevel.MEMORY_AND_DISK)
-    largest = errors.groupBy("app_name").count().agg(F.max("count")).first()[0]
-    if largest is not None and largest > max_group_rows:
-        return replay_alerts_distributed(errors, sort_by_event_time, timer_ms, delay_ms, min_rows)
-    return replay_alerts_grouped(errors, sort_by_event_time, timer_ms, delay_ms, min_rows)
-
-
-def replay_alerts_distributed(errors: DataFrame, sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
-                              delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE,
-                              bucket_seconds: int | None = None, block: int = 1 << 16) -> DataFrame:
-    """The drain-everything replay with every step a distributed DataFrame
-    operation; no application's rows meet in one task:
-
-    1. the global watermark before each row (bucketed running max) and each
-       row's position ``i`` within its application (bucketed running count);
-    2. ``gap[i]``: the watermark reached before the application's next row
-       (a self-join on position; unbounded after its last row);
-    3. timer ``t_j = ts_j + timer`` fires in gap ``max(j, K)`` with ``K`` the
-       first gap at or above ``t_j`` (an as-of lookup: gaps never decrease);
-    4. each gap where timers fire drains the buffer; its fire time is the
-       smallest such timer (a hash aggregate);
-    5. a row is released by the first drain at or after it, and the drain's
-       size is its position minus the previous drain's (two as-of lookups).
+                  delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE) -> DataFrame:
+    """The drain-everything timer job replayed over all of ``errors`` (slim
+    error rows with ingest_time), in arrival order or sorted by event time."""
+    return replay_stretch(errors, None, True, sort_by_event_time, timer_ms, delay_ms, min_rows)[0]
+
+
+def replay_stretch(errors: DataFrame, before: ReplayState | None, end_of_input: bool,
+                   sort_by_event_time: bool = False, timer_ms: int = TIMER_MS,
+                   delay_ms: int = WATERMARK_DELAY_MS, min_rows: int = MIN_RELEASE) -> tuple[DataFrame, ReplayState]:
+    """Replay one stretch of input that follows ``before``; returns the rows it
+    releases and what it leaves behind.  At the end of input all timers fire.
+
+    A row's position is a number that grows in processing order; what was
+    carried in stands at position 0.  Each step is a running maximum over
+    buckets, so no application's rows meet in one task:
+
+    1. the largest time seen before each row, over all applications;
+    2. a timer fires once the largest time reaches its own time plus the
+       delay: right after the application's last row that had seen less, or
+       right after the row that set it, whichever is later;
+    3. the first firing after a row empties the buffer and takes the row
+       along; rows taken by the same firing are counted and released together.
     """
-    rows = errors.select(*SLIM_COLUMNS, "ingest_time")
-    order, staged = _processing_order(rows, sort_by_event_time, bucket_seconds)
-    seen = prior_max(staged, "ts_ms", order=order, bucket=["_b"], out="_seen", inclusive=False)
-    pos = running_count(seen, order=order, bucket=["_b"], keys=["app_name"], out="_pos").drop("_b")
-    pos = pos.persist(StorageLevel.MEMORY_AND_DISK)
-    following = pos.select("app_name", (F.col("_pos") - 1).alias("_pos"), F.col("_seen").alias("_next_seen"))
-    gaps = (pos.select("app_name", "_pos").join(following, on=["app_name", "_pos"], how="left")
-            .select("app_name", "_pos",
-                    F.coalesce(F.col("_next_seen") - F.lit(delay_ms), F.lit(_NEVER)).alias("_gap")))
-    timers = pos.select("app_name", "_pos", (F.col("ts_ms") + F.lit(timer_ms)).alias("_t"))
-    fired = asof_at_or_after(timers, gaps, ["app_name"], "_t", "_gap", "_pos", "_k", width=timer_ms * 4,
-                             probe_id=["app_name", "_pos"])
-    drains = (fired.select("app_name", F.greatest("_pos", "_k").alias("_d"), "_t")
-              .groupBy("app_name", "_d").agg(F.min("_t").alias("fire_ms"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    negated = drains.select("app_name", "_d", (-F.col("_d")).alias("_neg"))
-    previous = asof_at_or_after(
-        negated.select("app_name", "_d", (F.col("_neg") + 1).alias("_probe")),
-        negated, ["app_name"], "_probe", "_neg", "_neg", "_prev_neg", width=block, probe_id=["app_name", "_d"])
-    sized = (drains.join(previous, on=["app_name", "_d"], how="inner")
-             .withColumn("_size", F.col("_d") + F.coalesce(F.col("_prev_neg"), F.lit(0)))
-             .where(F.col("_size") >= min_rows).select("app_name", "_d", "fire_ms"))
-    released = asof_at_or_after(pos.select(*SLIM_COLUMNS, "_pos"), drains.select("app_name", "_d"),
-                                ["app_name"], "_pos", "_d", "_d", "_d", width=block, probe_id=["app_name", "_pos"])
-    return released.join(sized, on=["app_name", "_d"], how="inner").select(*SLIM_COLUMNS, "fire_ms")
+    columns = [*SLIM_COLUMNS, "ingest_time"]
+    order = ["ts_ms", *ARRIVAL_ORDER] if sort_by_event_time else list(ARRIVAL_ORDER)
+    staged = with_order_buckets(errors.select(*columns), order, out="_b")
+    seen = prior_max(staged, "ts_ms", order=order, bucket=["_b"], out="_seen")
+    number = F.row_number().over(Window.partitionBy("_b").orderBy(*order))
+    last = before.max_ts if before else None
+    rows = persist_shared(seen.select(
+        *columns, (F.col("_b") * F.lit(1 << 40) + number).alias("_pos"),
+        F.coalesce(F.greatest("_seen", F.lit(last).cast("bigint")), F.lit(LEAST_LONG)).alias("_seen")))
+    if not end_of_input:
+        newest = rows.agg(F.max("ts_ms")).first()[0]
+        last = max((t for t in (newest, last) if t is not None), default=None)
+    timers = rows.select("app_name", "_pos", shifted("ts_ms", timer_ms).alias("timer_ms"))
+    waiting = rows.drop("_seen")
+    if before:
+        start = F.lit(0).cast("bigint").alias("_pos")
+        timers = timers.unionByName(before.timers.select("app_name", start, "timer_ms"))
+        waiting = waiting.unionByName(before.buffer.select(*columns, start))
+    pending = F.lit(False) if end_of_input else shifted("timer_ms", delay_ms) > F.lit(
+        LEAST_LONG if last is None else last)
+    marks = rows.select("app_name", F.col("_seen").alias("_at"), F.lit(1).alias("_kind"), F.col("_pos").alias("_row"),
+                        F.lit(None).cast("bigint").alias("_pos"), F.lit(None).cast("bigint").alias("timer_ms")).union(
+        timers.where(~pending).select("app_name", shifted("timer_ms", delay_ms), F.lit(0), F.lit(None).cast("bigint"),
+                                      "_pos", "timer_ms"))
+    marks = marks.withColumn("_b", F.floor(F.col("_at") / F.lit(HOUR_MS)).cast("bigint"))
+    fired = (prior_max(marks, "_row", order=["_at", "_kind"], bucket=["_b"], keys=["app_name"], out="_after")
+             .where(F.col("_kind") == 0)
+             .groupBy("app_name", F.greatest("_pos", "_after").alias("_pos")).agg(F.min("timer_ms").alias("_fire")))
+    # Walked backwards, the latest firing met is the first one after the row.
+    back = (waiting.join(fired, ["app_name", "_pos"], "left").withColumn("_back", -F.col("_pos"))
+            .withColumn("_firing", F.when(F.col("_fire").isNotNull(), F.col("_back")))
+            .withColumn("_b", F.floor(F.col("_back") / F.lit(POSITION_BLOCK)).cast("bigint")))
+    taken = persist_shared(prior_max(back, "_firing", order=["_back"], bucket=["_b"], keys=["app_name"],
+                                     out="_by", inclusive=True).drop("_b"))
+    together = Window.partitionBy("app_name", "_by")
+    released = (taken.where(F.col("_by").isNotNull())
+                .withColumn("_size", F.count(F.lit(1)).over(together))
+                .withColumn("fire_ms", F.max("_fire").over(together))
+                .where(F.col("_size") >= min_rows).select(*SLIM_COLUMNS, "fire_ms"))
+    return released, ReplayState(taken.where(F.col("_by").isNull()).select(*columns),
+                                 timers.where(pending).select("app_name", "timer_ms").distinct(), last)
 
 
 def sink_lines(released: DataFrame) -> DataFrame:

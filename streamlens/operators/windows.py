@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.time import millis_timestamp
+from streamlens.functions.time import FIRST_MS, LAST_MS, millis_timestamp
 from streamlens.operators.ordered import prior_max, seconds_bucket, with_order_buckets
 from streamlens.sources.topics import ARRIVAL_ORDER
 
@@ -29,13 +29,17 @@ MIN_ALERT_LOGS = 3
 def assign_windows(df: DataFrame, ts_col: str = "ts_ms", size_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS) -> DataFrame:
     """One row per (input row, window holding it): adds window_start_ms and
-    window_end_ms.  Integer arithmetic keeps the plan inside codegen."""
+    window_end_ms.  Integer arithmetic keeps the plan inside codegen.
+
+    Rows with a time outside the years that timestamps are defined for (one
+    sent in nanoseconds, say) lie in no window."""
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
     n = size_ms // slide_ms
     last_start = F.col(ts_col) - F.pmod(F.col(ts_col), F.lit(slide_ms))
     starts = F.array(*[last_start - F.lit(i * slide_ms) for i in range(n)])
-    return (df.withColumn("window_start_ms", F.explode(starts))
+    representable = F.col(ts_col).between(FIRST_MS + size_ms, LAST_MS - size_ms)
+    return (df.withColumn("window_start_ms", F.explode(F.when(representable, starts)))
             .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
 
 
@@ -118,6 +122,7 @@ def late_rows(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE
         errors.select("kafka_partition", "kafka_offset", "ingest_time", "app_name", "ts_ms"),
         bucket_seconds)
     n = size_ms // slide_ms
+    rows = rows.where(F.col("ts_ms").between(FIRST_MS + size_ms, LAST_MS - size_ms))
     last_end = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide_ms)) + F.lit(size_ms)
     ends = [last_end - F.lit(i * slide_ms) for i in range(n)]
     missed = sum((F.when(F.col("prior_max_ts") >= e + F.lit(delay_ms), 1).otherwise(0) for e in ends),

@@ -210,7 +210,8 @@ def ingest_lag_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_
     application is summarised without sorting its rows; ``accuracy`` 10,000
     bounds the rank error at 0.0001 n."""
     logs = parsed_logs(spark, folder, "app_name", "ts_ms", "ingest_time")
-    lag = (F.unix_millis("ingest_time") - F.col("ts_ms"))
+    # An event time too far back for the difference to fit has no lag.
+    lag = F.try_subtract(F.unix_millis("ingest_time"), F.col("ts_ms"))
     pct = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (logs.groupBy("app_name")
             .agg(F.count(F.lit(1)).alias("n"), F.max(lag).alias("max_lag"), pct.alias("_p"))

@@ -19,18 +19,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.time import millis_timestamp
+from streamlens.functions.time import millis_timestamp, shifted
 from streamlens.operators import logs as L
 from streamlens.operators import windows as W
-from streamlens.operators.ordered import prior_max, with_order_buckets
+from streamlens.operators.ordered import frames_released, prior_max, with_order_buckets
+from streamlens.sinks.files import write_quarantine
 from streamlens.sources.topics import ARRIVAL_ORDER
-from streamlens.streaming import state
+from streamlens.streaming.offsets import TAKEN_SCHEMA, not_taken, taken_with
+from streamlens.streaming.state import Snapshots, write_batch
 
 _ENTRY = "struct<ingest_time: timestamp, kafka_partition: int, kafka_offset: bigint, raw: string>"
 OPEN_SCHEMA = (f"app_name string, window_start_ms bigint, window_end_ms bigint, n_logs bigint, "
                f"entries array<{_ENTRY}>")
-META_SCHEMA = "max_ts bigint, max_ingest timestamp"
-KEYS_SCHEMA = "kafka_partition int, kafka_offset bigint, ingest_time timestamp"
+META_SCHEMA = "max_ts bigint"
 ALERT_SCHEMA = ("app_name string, window_start timestamp, window_end timestamp, n_logs bigint, "
                 "logs array<string>")
 
@@ -39,8 +40,8 @@ class ExactWindowAlertJob:
     """Exact, restartable window alerts as a ``foreachBatch`` function.
 
     State lives under ``state_path`` (open windows, the largest error time
-    seen, and the keys of recently arrived messages, so that a replayed
-    copy of a message is counted once).  Alerts of batch ``n`` are written
+    seen, and the offsets taken so far, so that a replayed copy of a message
+    is counted once, however late it comes).  Alerts of batch ``n`` are written
     to ``alerts_path/batch_id=n`` and handed to each ``on_alerts`` callback
     (for example a JDBC writer).  Rejected envelopes go to ``reject_path``.
     """
@@ -48,39 +49,31 @@ class ExactWindowAlertJob:
     def __init__(self, state_path: str, alerts_path: str, reject_path: str | None = None,
                  on_alerts: list[Callable[[DataFrame, int], None]] | None = None,
                  with_logs: bool = True, size_ms: int = W.WINDOW_MS, slide_ms: int = W.SLIDE_MS,
-                 delay_ms: int = W.DELAY_MS, min_logs: int = W.MIN_ALERT_LOGS,
-                 dedup_retention_s: int = 600):
-        self.state_path, self.alerts_path, self.reject_path = state_path, alerts_path, reject_path
+                 delay_ms: int = W.DELAY_MS, min_logs: int = W.MIN_ALERT_LOGS):
+        self.state = Snapshots(state_path, {"open": OPEN_SCHEMA, "taken": TAKEN_SCHEMA, "meta": META_SCHEMA})
+        self.alerts_path, self.reject_path = alerts_path, reject_path
         self.on_alerts = on_alerts or []
         self.with_logs = with_logs
         self.size_ms, self.slide_ms, self.delay_ms, self.min_logs = size_ms, slide_ms, delay_ms, min_logs
-        self.dedup_retention_s = dedup_retention_s
-
-    # -- state -------------------------------------------------------------
-    def _previous(self, spark: SparkSession, batch_id: int):
-        prev = state.latest_before(spark, f"{self.state_path}/meta", batch_id)
-        if prev is None:
-            empty = spark.createDataFrame([], OPEN_SCHEMA)
-            return None, None, empty, spark.createDataFrame([], KEYS_SCHEMA)
-        meta = state.read_batch(spark, f"{self.state_path}/meta", prev, META_SCHEMA).first()
-        open_w = state.read_batch(spark, f"{self.state_path}/open", prev, OPEN_SCHEMA)
-        keys = state.read_batch(spark, f"{self.state_path}/keys", prev, KEYS_SCHEMA)
-        return meta["max_ts"], meta["max_ingest"], open_w, keys
-
-    # -- one micro-batch ---------------------------------------------------
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """One micro-batch."""
+        with frames_released():
+            self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        before = self.state.read(spark, self.state.latest(spark, before=batch_id))
         decoded = L.decode_envelopes(batch).persist()
         if self.reject_path:
-            from streamlens.sinks.files import write_quarantine
             write_quarantine(L.rejected_logs(decoded).distinct(), self.reject_path, batch_id)
-        carry_ts, carry_ingest, open_w, seen_keys = self._previous(spark, batch_id)
-        errors = (L.accepted_logs(decoded)
-                  .where(L.error_by_message(F.col("level"), F.col("message")))
-                  .select("kafka_partition", "kafka_offset", "ingest_time", "app_name", "ts_ms", "raw")
-                  .distinct()
-                  .join(seen_keys.select("kafka_partition", "kafka_offset"),
-                        on=["kafka_partition", "kafka_offset"], how="left_anti"))
+        meta = before["meta"].first()
+        carry_ts = meta["max_ts"] if meta else None
+        errors = not_taken(
+            L.accepted_logs(decoded)
+            .where(L.error_by_message(F.col("level"), F.col("message")))
+            .select("kafka_partition", "kafka_offset", "ingest_time", "app_name", "ts_ms", "raw")
+            .distinct(), before["taken"])
         staged = with_order_buckets(errors, ARRIVAL_ORDER, out="_b")
         rows = prior_max(staged, "ts_ms", order=list(ARRIVAL_ORDER), bucket=["_b"], out="_within")
         carry = F.lit(carry_ts).cast("bigint")
@@ -91,27 +84,18 @@ class ExactWindowAlertJob:
                          (F.col("raw") if self.with_logs else F.lit(None).cast("string")).alias("raw"))
         fresh = (counted.groupBy("app_name", "window_start_ms", "window_end_ms")
                  .agg(F.count(F.lit(1)).alias("n_logs"), F.collect_list(entry).alias("entries")))
-        merged = (open_w.unionByName(fresh)
+        merged = (before["open"].unionByName(fresh)
                   .groupBy("app_name", "window_start_ms", "window_end_ms")
                   .agg(F.sum("n_logs").alias("n_logs"),
                        F.array_sort(F.flatten(F.collect_list("entries"))).alias("entries"))
                   .persist())
-        stats = errors.agg(F.max("ts_ms").alias("m"), F.max("ingest_time").alias("i")).first()
-        max_ts = max([v for v in (carry_ts, stats["m"]) if v is not None], default=None)
-        max_ingest = max([v for v in (carry_ingest, stats["i"]) if v is not None], default=None)
-        if max_ts is None:
-            final = F.lit(False)
-        else:
-            final = F.col("window_end_ms") + F.lit(self.delay_ms) <= F.lit(max_ts)
+        newest = errors.agg(F.max("ts_ms")).first()[0]
+        max_ts = max([v for v in (carry_ts, newest) if v is not None], default=None)
+        final = F.lit(False) if max_ts is None else shifted("window_end_ms", self.delay_ms) <= F.lit(max_ts)
         self._emit(merged.where(final), batch_id)
-        state.write_batch(merged.where(~final), f"{self.state_path}/open", batch_id)
-        recent = errors.select("kafka_partition", "kafka_offset", "ingest_time").unionByName(seen_keys)
-        if max_ingest is not None:
-            recent = recent.where(F.col("ingest_time") >= F.lit(max_ingest)
-                                  - F.expr(f"INTERVAL {self.dedup_retention_s} SECONDS"))
-        state.write_batch(recent, f"{self.state_path}/keys", batch_id)
-        meta = spark.createDataFrame([(max_ts, max_ingest)], META_SCHEMA)
-        state.write_batch(meta.coalesce(1), f"{self.state_path}/meta", batch_id)
+        self.state.save(spark, batch_id, {
+            "open": merged.where(~final), "taken": taken_with(before["taken"], batch),
+            "meta": spark.createDataFrame([(max_ts,)], META_SCHEMA)})
         merged.unpersist()
         decoded.unpersist()
 
@@ -122,23 +106,19 @@ class ExactWindowAlertJob:
                           F.transform("entries", lambda e: e["raw"]).alias("logs")))
         if not self.with_logs:
             alerts = alerts.withColumn("logs", F.lit(None).cast("array<string>"))
-        state.write_batch(alerts, self.alerts_path, batch_id)
+        write_batch(alerts, self.alerts_path, batch_id)
         written = alerts.sparkSession.read.schema(ALERT_SCHEMA).parquet(f"{self.alerts_path}/batch_id={batch_id}")
         for callback in self.on_alerts:
             callback(written, batch_id)
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: every open window is final."""
-        ids = state.batch_ids(spark, f"{self.state_path}/meta")
-        if not ids:
+        last = self.state.latest(spark)
+        if last is None:
             return
-        last = ids[-1]
-        open_w = state.read_batch(spark, f"{self.state_path}/open", last, OPEN_SCHEMA)
-        self._emit(open_w, last + 1)
-        state.write_batch(open_w.limit(0), f"{self.state_path}/open", last + 1)
-        for sub, schema in (("keys", KEYS_SCHEMA), ("meta", META_SCHEMA)):
-            prev = state.read_batch(spark, f"{self.state_path}/{sub}", last, schema)
-            state.write_batch(prev, f"{self.state_path}/{sub}", last + 1)
+        tables = self.state.read(spark, last)
+        self._emit(tables["open"], last + 1)
+        self.state.save(spark, last + 1, {**tables, "open": tables["open"].limit(0)})
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """All alerts emitted so far."""

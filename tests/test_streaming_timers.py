@@ -1,6 +1,10 @@
-"""The keyed-state timer stream resumes from its checkpoint."""
+"""Both timer streams resume from their checkpoints."""
 
-from streamlens.streaming.timer_alerts import OUTPUT_SCHEMA, timer_alert_stream
+import pytest
+
+from streamlens.plans import logs as P
+from streamlens.streaming.timer_alerts import OUTPUT_SCHEMA, ExactTimerAlertJob, timer_alert_stream
+from tests.compare import assert_same, to_pandas
 from tests.conftest import data_dir
 from tests.streams import topic_stream, write_chunks
 
@@ -44,3 +48,22 @@ def test_timer_alert_job_writes_one_line_per_released_row(spark, tmp_path):
     files = [f for f in files if f]
     assert files and all(f.startswith("sink value = (") for f in files)
     assert sum(f.count("\nsink value = (") + 1 for f in files) > 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_timer_job_stopped_and_resumed_equals_one_pass(spark, tmp_path, folder):
+    """Late rows are buffered like others, and buffers and timers outlive the stop."""
+    d, src = data_dir(folder), str(tmp_path / "src")
+    paths = str(tmp_path / "state"), str(tmp_path / "alerts")
+
+    def run(first, last):
+        write_chunks(spark, d, "log_records", src, 4, first, last)
+        job = ExactTimerAlertJob(*paths)
+        job.start(topic_stream(spark, src), str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination(900)
+        return job
+    run(0, 2)
+    job = run(2, 4)
+    job.flush(spark)
+    assert_same(job.alerts(spark), to_pandas(P.log_timer_alerts(spark, d)))
+    # Old snapshots are deleted: two of each run stay.
+    assert len(list((tmp_path / "state" / "buffer").glob("batch_id=*"))) <= 4

@@ -1,5 +1,6 @@
 """Timer alerts against a literal row-by-row model of each rule."""
 
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -68,21 +69,10 @@ def slim_errors(request, spark):
     return df, [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("form", [T.replay_alerts_grouped, T.replay_alerts_distributed])
-def test_replay_in_arrival_order(slim_errors, form):
+@pytest.mark.parametrize("sort_by_event_time", [False, True])
+def test_replay(slim_errors, sort_by_event_time):
     df, rows = slim_errors
-    assert _result(form(df)) == replay_model(rows)
-
-
-@pytest.mark.parametrize("form", [T.replay_alerts_grouped, T.replay_alerts_distributed])
-def test_replay_sorted_by_event_time(slim_errors, form):
-    df, rows = slim_errors
-    assert _result(form(df, sort_by_event_time=True)) == replay_model(rows, True)
-
-
-def test_replay_switches_to_distributed_form(slim_errors):
-    df, rows = slim_errors
-    assert _result(T.replay_alerts(df, max_group_rows=10)) == replay_model(rows)
+    assert _result(T.replay_alerts(df, sort_by_event_time)) == replay_model(rows, sort_by_event_time)
 
 
 def test_anchored(slim_errors):
@@ -90,11 +80,6 @@ def test_anchored(slim_errors):
     assert _result(T.anchored_alerts(df)) == anchored_model(rows)
 
 
-def test_anchored_distributed(slim_errors):
-    df, rows = slim_errors
-    assert _result(T.anchored_alerts(df, max_group_rows=2)) == anchored_model(rows)
-
-
 def _made_up(spark, seconds, app="a"):
     # Made-up error rows for one application, arriving in the listed order.
     t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -121,9 +106,7 @@ def test_worked_examples(spark, seconds, event_time, anchored, replay):
     rows = _made_up(spark, seconds)
     assert _released_seconds(T.event_time_alerts(rows)) == sorted(event_time)
     assert _released_seconds(T.anchored_alerts(rows)) == sorted(anchored)
-    assert _released_seconds(T.anchored_alerts_distributed(rows)) == sorted(anchored)
     assert _released_seconds(T.replay_alerts(rows, sort_by_event_time=True)) == sorted(replay)
-    assert _released_seconds(T.replay_alerts_distributed(rows, sort_by_event_time=True)) == sorted(replay)
 
 
 def test_other_application_blocks_release(spark):
@@ -132,3 +115,23 @@ def test_other_application_blocks_release(spark):
         "kafka_partition + 1 AS kafka_partition", "kafka_offset", "ingest_time", "ts_ms", "app_name", "level", "line")
     rows = a.unionByName(b)
     assert _released_seconds(T.replay_alerts(rows, sort_by_event_time=True)) == []
+
+
+def test_anchored_hours_join_up(monkeypatch, spark):
+    """Bursts that cross many short "hours", and times at both ends of the 64-bit range."""
+    monkeypatch.setattr(T, "HOUR_MS", 100)
+    r = random.Random(1)
+    longest = T.LARGEST_LONG
+    times = {a: [r.randint(0, span) for _ in range(150)] for a, span in (("a", 700), ("b", 3000), ("c", 9000))}
+    times["d"] = [longest] * 4 + [longest - 3, -longest - 1, 5, 6, 7, 8]
+    rows = [(0, i, datetime(2026, 3, 2), t, app, "ERROR", "x") for i, (app, t) in enumerate(
+        (app, t) for app, ts in times.items() for t in ts)]
+    got = _result(T.anchored_alerts(spark.createDataFrame(rows, COLS), timer_ms=40))
+    want = {}
+    for app in times:
+        own, at = sorted((t, o) for _, o, _, t, a, _, _ in rows if a == app), 0
+        while at < len(own):
+            burst = [x for x in own[at:] if x[0] <= own[at][0] + 40]
+            want |= {(0, o): min(own[at][0] + 40, longest) for _, o in burst if len(burst) > 3}
+            at += len(burst)
+    assert got == want
