@@ -7,12 +7,13 @@ least five pieces, and extra pieces are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import int32_text, int64_text, split_dropping_trailing_empty
 from streamlens.operators.logs import _materialize
 from streamlens.operators.ordered import block_of, running_count
+from streamlens.operators.windows import pane_windows
 
 PAGE_VIEW = "pv"
 
@@ -70,3 +71,31 @@ def distinct_users(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (rows.groupBy("behavior")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.approx_count_distinct("user_id", rsd).alias("n_users")))
+
+
+def hot_items(rows: DataFrame, size_s: int = 3600, slide_s: int = 300, top: int = 10) -> DataFrame:
+    """The ``top`` most viewed items of every sliding window, ties by item.
+
+    Views are counted per item and pane, panes are merged into windows, and
+    each task keeps its own best items of a window before they meet."""
+    views = rows.where(F.col("behavior") == PAGE_VIEW).select("item_id", "ts")
+    counts = pane_windows(views, ["item_id"], "ts", size_s, slide_s, {"n_views": F.count(F.lit(1))})
+    best = Window.partitionBy("window_start").orderBy(F.desc("n_views"), F.asc("item_id"))
+    return (counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("window_start", "rank", "item_id", "n_views"))
+
+
+def item_funnel(rows: DataFrame) -> DataFrame:
+    """Per viewed item: users who viewed it, and of them those who put it in
+    the cart or bought it at or after their first view.
+
+    Each user's rows for an item shrink to three times on the map side, and
+    the users of a popular item are counted in parts."""
+    def seen(behavior: str, pick):
+        return pick(F.when(F.col("behavior") == behavior, F.col("ts")))
+    users = rows.groupBy("item_id", "user_id").agg(
+        seen(PAGE_VIEW, F.min).alias("_viewed"), seen("cart", F.max).alias("_carted"), seen("buy", F.max).alias("_bought"))
+    return (users.where(F.col("_viewed").isNotNull()).groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("n_viewers"),
+                 F.count_if(F.col("_carted") >= F.col("_viewed")).alias("n_carted"),
+                 F.count_if(F.col("_bought") >= F.col("_viewed")).alias("n_buyers")))

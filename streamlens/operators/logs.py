@@ -62,7 +62,7 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     staged = _materialize(df, json_objects(value, ENVELOPE_FIELDS).alias("_env")).withColumn(
-        "_env", only_object(F.col("_env")))
+        "_env", only_object(F.col("_env"), value))
     log_v = F.col("_env.log")
     line = F.when(json_kind(log_v) == "string", F.try_variant_get(log_v, "$", "string"))
     staged = _materialize(staged, line.alias("line"),
@@ -121,3 +121,22 @@ def encode_envelopes(logs: DataFrame) -> DataFrame:
     body = F.struct(F.col("ts_ms").alias("@timestamp"),
                     F.concat_ws(" | ", *[F.col(c) for c in LOG_FIELDS]).alias("log"))
     return logs.select("kafka_partition", "kafka_offset", F.to_json(body).alias("value"))
+
+
+def request_traces(logs: DataFrame) -> DataFrame:
+    """Each request's span, messages and errors, its applications in the
+    order of their first message, and the application of its first error.
+
+    ``logs`` needs request_id, app_name, level, message, ts_ms and the arrival
+    columns.  Messages are first reduced per request and application, so a
+    request with very many messages is never sorted: only its applications are."""
+    order = F.struct("ts_ms", "ingest_time", "kafka_partition", "kafka_offset")
+    error = error_by_message(F.col("level"), F.col("message"))
+    apps = (logs.where(F.col("request_id") != "").groupBy("request_id", "app_name")
+            .agg(F.min(order).alias("_first"), F.max("ts_ms").alias("_last"), F.count(F.lit(1)).alias("_n"),
+                 F.count_if(error).alias("_errors"), F.min(F.when(error, order)).alias("_first_error")))
+    return apps.groupBy("request_id").agg(
+        F.min("_first.ts_ms").alias("first_ms"), F.max("_last").alias("last_ms"), F.sum("_n").alias("n_messages"),
+        F.sum("_errors").alias("n_errors"),
+        F.transform(F.array_sort(F.collect_list(F.struct("_first", "app_name"))), lambda a: a["app_name"]).alias("apps"),
+        F.min_by("app_name", "_first_error").alias("first_error_app"))

@@ -13,7 +13,9 @@ batch of rows in arrival order, so batch backfills and the stream agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import FIRST_MS, LAST_MS, millis_timestamp
@@ -43,6 +45,25 @@ def assign_windows(df: DataFrame, ts_col: str = "ts_ms", size_ms: int = WINDOW_M
             .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
 
 
+def pane_windows(rows: DataFrame, keys: Sequence[str], time: str, size: int, slide: int,
+                 partial: dict[str, Column], merge: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """Aggregates per ``keys`` and sliding window, added up from panes of one slide each.
+
+    Rows are reduced to one partial result per pane first, so the shuffle
+    carries a row per slide instead of a copy of each row per window.
+    ``partial`` names the aggregates over rows and ``merge`` combines their
+    values from several panes.  Adds ``window_start``, in the unit of
+    ``time``, ``size`` and ``slide``; windows that begin before the 64-bit
+    range are left out."""
+    if size % slide:
+        raise ValueError("window size must be a multiple of the slide")
+    pane = F.try_subtract(F.col(time), F.pmod(F.col(time), F.lit(slide).cast("bigint")))
+    panes = rows.groupBy(*keys, pane.alias("_pane")).agg(*[c.alias(name) for name, c in partial.items()])
+    starts = F.array(*[F.try_subtract(F.col("_pane"), F.lit(i * slide).cast("bigint")) for i in range(size // slide)])
+    return (panes.withColumn("window_start", F.explode(starts)).where(F.col("window_start").isNotNull())
+            .groupBy(*keys, "window_start").agg(*[merge(F.col(name)).alias(name) for name in partial]))
+
+
 def with_arrival_watermark(errors: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Add ``prior_max_ts``: the largest ts_ms among error rows that arrived
     strictly earlier (by ingest_time, kafka_partition, kafka_offset).
@@ -75,9 +96,10 @@ def _as_window_columns(df: DataFrame) -> DataFrame:
 
 def window_counts(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Error count per (app_name, window), every row counted."""
-    return (assign_windows(errors.select("app_name", "ts_ms"), size_ms=size_ms, slide_ms=slide_ms)
-            .groupBy("app_name", "window_start_ms", "window_end_ms")
-            .agg(F.count(F.lit(1)).alias("n_logs"))
+    inside = errors.where(F.col("ts_ms").between(FIRST_MS + size_ms, LAST_MS - size_ms))
+    return (pane_windows(inside, ["app_name"], "ts_ms", size_ms, slide_ms, {"n_logs": F.count(F.lit(1))})
+            .select("app_name", "n_logs", F.col("window_start").alias("window_start_ms"),
+                    (F.col("window_start") + F.lit(size_ms)).alias("window_end_ms"))
             .transform(_as_window_columns)
             .select("app_name", "window_start", "window_end", "n_logs"))
 

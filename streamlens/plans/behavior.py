@@ -37,3 +37,13 @@ def page_views_running(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return B.distinct_users(behavior_parse(spark, folder))
+
+
+def behavior_hot_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most viewed items of every hour, moving on by five minutes."""
+    return B.hot_items(behavior_parse(spark, folder))
+
+
+def behavior_item_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item: viewers, and how many of them carted or bought it afterwards."""
+    return B.item_funnel(behavior_parse(spark, folder))

@@ -36,3 +36,18 @@ FROM parsed WHERE behavior = 'pv'"""
 
 BEHAVIOR_USER_COUNTS = f"""WITH {_DECODED}
 SELECT behavior, count(*) AS n_rows, count(DISTINCT user_id) AS n_users FROM parsed GROUP BY behavior"""
+
+BEHAVIOR_HOT_ITEMS = f"""WITH {_DECODED},
+counted AS (SELECT ts - ((ts % 300) + 300) % 300 - i * 300 AS window_start, item_id, count(*) AS n_views
+            FROM parsed, range(12) r(i) WHERE behavior = 'pv' GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_views DESC, item_id) AS rank FROM counted)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, item_id, n_views FROM ranked WHERE rank <= 10"""
+
+BEHAVIOR_ITEM_FUNNEL = f"""WITH {_DECODED},
+views AS (SELECT item_id, user_id, min(ts) AS first_view FROM parsed WHERE behavior = 'pv' GROUP BY ALL)
+SELECT v.item_id, count(*) AS n_viewers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM parsed p WHERE p.item_id = v.item_id AND p.user_id = v.user_id
+                                      AND p.behavior = 'cart' AND p.ts >= v.first_view)) AS n_carted,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM parsed p WHERE p.item_id = v.item_id AND p.user_id = v.user_id
+                                      AND p.behavior = 'buy' AND p.ts >= v.first_view)) AS n_buyers
+FROM views v GROUP BY v.item_id"""

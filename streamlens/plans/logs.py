@@ -320,3 +320,8 @@ def log_anomaly_minutes(spark: SparkSession, folder: str) -> DataFrame:
 def error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Per application, error bursts separated by more than 30 s of silence."""
     return W.error_bursts(errors_by_message(spark, folder, "app_name", "host_name", "ts_ms"))
+
+
+def request_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each request through the applications that logged it."""
+    return L.request_traces(parsed_logs(spark, folder, "ingest_time", "ts_ms", "request_id", "app_name", "level", "message"))

@@ -170,3 +170,15 @@ b AS (SELECT *, sum(new_burst) OVER (PARTITION BY app_name ORDER BY ts_ms, kafka
 SELECT app_name, epoch_ms(min(ts_ms)) AS burst_start, epoch_ms(max(ts_ms)) AS burst_end,
        count(*) AS n_errors, count(DISTINCT host_name) AS n_hosts
 FROM b GROUP BY app_name, burst"""
+
+REQUEST_TRACES = f"""WITH {_DECODED},
+m AS (SELECT *, level = 'ERROR' OR contains(message, 'error') AS is_error,
+             row_number() OVER (PARTITION BY request_id
+                                ORDER BY ts_ms, ingest_time, kafka_partition, kafka_offset) AS place
+      FROM parsed WHERE request_id <> ''),
+a AS (SELECT request_id, app_name, min(place) AS place FROM m GROUP BY ALL)
+SELECT m.request_id, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms, count(*) AS n_messages,
+       count(*) FILTER (WHERE is_error) AS n_errors,
+       any_value((SELECT list(a.app_name ORDER BY a.place) FROM a WHERE a.request_id = m.request_id)) AS apps,
+       arg_min(app_name, place) FILTER (WHERE is_error) AS first_error_app
+FROM m GROUP BY m.request_id"""

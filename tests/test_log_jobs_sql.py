@@ -30,6 +30,7 @@ CASES = [
     (P.rolling_alerts, S.ROLLING_ALERTS, ()),
     (P.timer_alerts_event_time, S.TIMER_ALERTS_EVENT_TIME, ()),
     (P.error_bursts, S.ERROR_BURSTS, ()),
+    (P.request_traces, S.REQUEST_TRACES, ()),
 ]
 
 

@@ -39,7 +39,7 @@ def test_timer_alert_job_writes_one_line_per_released_row(spark, tmp_path):
     d = data_dir("sf0.001")
     src = str(tmp_path / "src")
     write_chunks(spark, d, "log_records", src, 4, 0, 4)
-    q = timer_alert_job(topic_stream(spark, src), str(tmp_path / "ck"), str(tmp_path / "lines"),
+    q = timer_alert_job(topic_stream(spark, src), str(tmp_path / "ck"), str(tmp_path / "state"), str(tmp_path / "lines"),
                         trigger={"availableNow": True})
     q.awaitTermination(600)
     # Lines are written unescaped, so a multi-line log message spans several

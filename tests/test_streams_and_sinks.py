@@ -102,8 +102,12 @@ def test_config_load_job_is_idempotent_per_batch(spark, tmp_path):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "src"))
     q = config_load_job(stream, url, props, str(tmp_path / "ck"), str(tmp_path / "quarantine"),
-                        trigger={"availableNow": True})
+                        str(tmp_path / "loaded"), trigger={"availableNow": True})
     q.awaitTermination(600)
+    # A later batch that brings old messages again loads nothing.
+    spark.read.parquet(str(tmp_path / "src")).limit(50).write.mode("append").parquet(str(tmp_path / "src"))
+    config_load_job(stream, url, props, str(tmp_path / "ck"), str(tmp_path / "quarantine"),
+                    str(tmp_path / "loaded"), trigger={"availableNow": True}).awaitTermination(600)
     back = spark.read.jdbc(url, "t_config", properties=props)
     expected = R.config_load(spark, d)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
