@@ -14,18 +14,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.operators import behavior as B
 from streamlens.operators import metrics as M
 from streamlens.operators import records as R
+from streamlens.operators.connect import SIDES, take_side
 from streamlens.operators.ordered import frames_released, persist_shared
 from streamlens.operators.timers import sink_lines
+from streamlens.sinks.console import print_stream
 from streamlens.sinks.files import write_quarantine
 from streamlens.sinks.jdbc import config_table_writer
 from streamlens.sinks.search import index_documents
 from streamlens.sources.text import number_lines
 from streamlens.sources.topics import ARRIVAL_ORDER, distinct_messages
 from streamlens.streaming.offsets import TAKEN_SCHEMA, not_taken, taken_with
+from streamlens.streaming.records import decoded_record_stream, record_fold_stream
 from streamlens.streaming.state import Snapshots
 from streamlens.streaming.timer_alerts import ExactTimerAlertJob
 
@@ -75,7 +79,6 @@ def metric_index_job(messages: DataFrame, hosts: list[str], checkpoint: str, qua
 
 def topic_tail_job(messages: DataFrame, checkpoint: str | None = None, trigger: dict | None = None):
     """Print every message of a topic as read (partition, offset, arrival, value)."""
-    from streamlens.sinks.console import print_stream
     cols = messages.select("kafka_partition", "kafka_offset", "ingest_time", "value")
     return print_stream(cols, checkpoint=checkpoint, trigger=trigger)
 
@@ -144,3 +147,22 @@ def timer_alert_job(messages: DataFrame, checkpoint: str, state_path: str, lines
     def write_lines(released: DataFrame, batch_id: int) -> None:
         sink_lines(released).write.mode("overwrite").text(f"{lines_path}/batch_id={batch_id}")
     return ExactTimerAlertJob(state_path, f"{state_path}/alerts", [write_lines]).start(messages, checkpoint, trigger)
+
+
+def record_fold_job(messages: DataFrame, checkpoint: str, quarantine_path: str, folds_path: str,
+                    trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Config topic -> the running fold of each age after every record, as
+    Parquet files.  Messages that cannot be decoded or have no age go to
+    quarantine in a query of their own."""
+    def reject(raw: DataFrame, batch_id: int) -> None:
+        write_quarantine(distinct_messages(R.record_rejects(R.decode_records(raw))), quarantine_path, batch_id)
+    folds = record_fold_stream(decoded_record_stream(messages).dropDuplicates(["kafka_partition", "kafka_offset"]))
+    return _start(messages, reject, f"{checkpoint}/quarantine", trigger), (
+        folds.writeStream.format("parquet").option("path", folds_path)
+        .option("checkpointLocation", f"{checkpoint}/folds").trigger(**(trigger or _MINUTE)).start())
+
+
+def print_sides_job(connected: DataFrame, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Print each side of a connected stream on its own, labelled with its name."""
+    return [print_stream(take_side(connected, side), side, f"{checkpoint}/{side}", trigger=trigger or _MINUTE)
+            for side in SIDES]

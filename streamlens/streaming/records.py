@@ -8,15 +8,13 @@ within each micro-batch.  The state survives restarts with the checkpoint.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from streamlens.operators import records as R
+from streamlens.streaming.keyed import KeyState, process_by_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,55 +22,33 @@ FOLD_STATE = "k bigint, label string, remark string, value string, voice_value s
 FOLD_OUTPUT = ("kafka_partition int, kafka_offset bigint, age_key int, k bigint, label string, "
                "remark string, value string, voice_value string, age bigint")
 TEXTS = ["label", "remark", "value", "voice_value"]
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _text(v) -> str:
-    return "null" if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
+    return "null" if v is None else str(v)
 
 
-class RecordFoldProcessor(StatefulProcessor):
+def _fold(key: tuple, rows: pd.DataFrame, state: KeyState) -> pd.DataFrame:
     """``acc = acc + next`` on the texts and ``age = acc.age + next.age div 2``."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.fold = handle.getValueState("fold", FOLD_STATE)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        age = int(key[0])
-        half = int(age / 2)  # integer division toward zero
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(
-            ["ingest_time", "kafka_partition", "kafka_offset"], kind="mergesort")
-        if self.fold.exists():
-            k, *texts = self.fold.get()
-        else:
-            k, texts = 0, [None] * 4
-        out = []
-        for rec in batch.itertuples(index=False):
-            current = [getattr(rec, c) for c in TEXTS]
-            current = [None if (isinstance(v, float) and pd.isna(v)) else v for v in current]
-            if k == 0:
-                texts = current
-            else:
-                texts = [_text(a) + _text(b) for a, b in zip(texts, current)]
-            k += 1
-            out.append((int(rec.kafka_partition), int(rec.kafka_offset), age, k, *texts,
-                        age + (k - 1) * half))
-        self.fold.update((k, *texts))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in FOLD_OUTPUT.split(", ")])
-
-    def close(self) -> None:
-        pass
+    age = int(key[0])
+    half = int(age / 2)  # integer division toward zero
+    k, *texts = (state.rows() or [(0, None, None, None, None)])[0]
+    out = []
+    for rec in rows.sort_values(["ingest_time", "kafka_partition", "kafka_offset"], kind="mergesort").itertuples():
+        current = [None if pd.isna(v) else v for v in (getattr(rec, c) for c in TEXTS)]
+        texts = current if k == 0 else [_text(a) + _text(b) for a, b in zip(texts, current)]
+        k += 1
+        out.append((int(rec.kafka_partition), int(rec.kafka_offset), age, k, *texts, age + (k - 1) * half))
+    state.replace([(k, *texts)])
+    return pd.DataFrame(out, columns=[c.split()[0] for c in FOLD_OUTPUT.split(", ")])
 
 
 def record_fold_stream(records: DataFrame) -> DataFrame:
     """Running folds from a stream of decoded records (rows without an age
     are skipped; they are quarantined by the decoder's caller)."""
-    records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     keyed = records.where(F.col("age").isNotNull()).select(
         "kafka_partition", "kafka_offset", "ingest_time", "age", *TEXTS)
-    return keyed.groupBy("age").transformWithStateInPandas(
-        statefulProcessor=RecordFoldProcessor(), outputStructType=FOLD_OUTPUT,
-        outputMode="Append", timeMode="None")
+    return process_by_key(keyed, ["age"], FOLD_STATE, FOLD_OUTPUT, _fold)
 
 
 def decoded_record_stream(messages: DataFrame) -> DataFrame:

@@ -18,18 +18,18 @@ state, and each micro-batch's rows are handled before its timers.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from streamlens.operators import logs as L
 from streamlens.operators import timers as T
 from streamlens.operators.ordered import frames_released
+from streamlens.streaming.keyed import KeyState, process_by_key
 from streamlens.streaming.offsets import TAKEN_SCHEMA, not_taken, taken_with
 from streamlens.streaming.state import Snapshots, write_batch
 
@@ -38,7 +38,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROW_SCHEMA = "kafka_partition int, kafka_offset bigint, ts_ms bigint, level string, line string"
 OUTPUT_SCHEMA = ("kafka_partition int, kafka_offset bigint, ts_ms bigint, app_name string, "
                  "level string, line string, fire_ms bigint")
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 STATE = {"buffer": "kafka_partition int, kafka_offset bigint, ts_ms bigint, app_name string, level string, "
@@ -101,48 +100,32 @@ class ExactTimerAlertJob:
                 .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
 
 
-class TimerAlertProcessor(StatefulProcessor):
-    """Drain-everything timer alerts for one application key."""
+def _buffer_rows(timer_ms: int) -> Callable:
+    def on_rows(key: tuple, rows: pd.DataFrame, state: KeyState) -> None:
+        columns = ["kafka_partition", "kafka_offset", "ts_ms", "level", "line"]
+        state.append([(int(p), int(o), int(t), level, line) for p, o, t, level, line in zip(*(rows[c] for c in columns))])
+        state.wake_at(int(t) + timer_ms + 1 for t in rows["ts_ms"])
+    return on_rows
 
-    def __init__(self, timer_ms: int = 15_000, min_rows: int = 4):
-        self.timer_ms, self.min_rows = timer_ms, min_rows
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", ROW_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            entries = [(int(p), int(o), int(t), lvl, line) for p, o, t, lvl, line in zip(
-                pdf["kafka_partition"], pdf["kafka_offset"], pdf["ts_ms"], pdf["level"], pdf["line"])]
-            self.buffer.appendList(entries)
-            for t in set(int(x) for x in pdf["ts_ms"]):
-                self.handle.registerTimer(t + self.timer_ms + 1)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        rows = [r for r in self.buffer.get()]
-        self.buffer.clear()
-        if len(rows) < self.min_rows:
-            return iter([])
+def _release_buffer(min_rows: int) -> Callable:
+    def on_timer(key: tuple, time_ms: int, state: KeyState) -> pd.DataFrame | None:
+        rows = state.rows()
+        state.replace([])
+        if len(rows) < min_rows:
+            return None
         out = pd.DataFrame(rows, columns=["kafka_partition", "kafka_offset", "ts_ms", "level", "line"])
         out.insert(3, "app_name", key[0])
-        out["fire_ms"] = expiredTimerInfo.getExpiryTimeInMs() - 1
-        return iter([out])
-
-    def close(self) -> None:
-        pass
+        return out.assign(fire_ms=time_ms - 1)
+    return on_timer
 
 
 def timer_alert_stream(messages: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Released rows from a stream of raw log-topic rows (errors by line)."""
-    spark = messages.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     errors = (L.accepted_logs(L.decode_envelopes(messages))
               .where(L.error_by_line(F.col("level"), F.col("line")))
               .select("kafka_partition", "kafka_offset", "ts_ms", "event_time", "app_name", "level", "line")
               .withWatermark("event_time", delay)
               .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
-    return errors.groupBy("app_name").transformWithStateInPandas(
-        statefulProcessor=TimerAlertProcessor(), outputStructType=OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="EventTime")
+    return process_by_key(errors, ["app_name"], ROW_SCHEMA, OUTPUT_SCHEMA, _buffer_rows(T.TIMER_MS),
+                          _release_buffer(T.MIN_RELEASE))

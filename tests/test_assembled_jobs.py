@@ -1,10 +1,15 @@
 """Assembled jobs from source to sink, stopped and resumed."""
 
 import random
+import re
+import time
 
+from streamlens.operators.connect import connect
 from streamlens.plans import metrics as M
+from streamlens.plans import records as R
 from streamlens.sources.text import read_text_lines
-from streamlens.streaming.jobs import current_metrics, metric_latest_job, page_view_job
+from streamlens.streaming.jobs import (
+    current_metrics, metric_latest_job, page_view_job, print_sides_job, record_fold_job)
 from tests.compare import assert_same, to_pandas
 from tests.conftest import data_dir
 from tests.streams import topic_stream, write_chunks
@@ -43,3 +48,31 @@ def test_current_values_do_not_depend_on_the_order_of_batches(spark, tmp_path):
             metric_latest_job(topic_stream(spark, str(base / "src")), str(base / "ck"), str(base / "state"),
                               str(base / "bad"), NOW).awaitTermination(300)
         assert_same(current_metrics(spark, str(base / "state")), expected)
+
+
+def test_record_folds_and_rejects(spark, tmp_path):
+    d = data_dir("sf0.001")
+    write_chunks(spark, d, "config_messages", str(tmp_path / "src"), 3, 0, 3)
+    for query in record_fold_job(topic_stream(spark, str(tmp_path / "src")), str(tmp_path / "ck"), str(tmp_path / "bad"),
+                                 str(tmp_path / "folds"), NOW):
+        query.awaitTermination(300)
+    assert_same(spark.read.parquet(str(tmp_path / "folds")), to_pandas(R.record_fold_running(spark, d)))
+    bad = spark.read.parquet(str(tmp_path / "bad")).select("kafka_partition", "kafka_offset", "reason", "raw").distinct()
+    assert_same(bad, to_pandas(R.record_rejects(spark, d)))
+
+
+def test_both_sides_are_printed_with_their_names(spark, tmp_path, capfd):
+    for name, rows, schema in (("ints", [(1, 41)], "src_id bigint, int_value bigint"),
+                               ("texts", [(1, "forty-two")], "src_id bigint, text_value string")):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+    sides = [spark.readStream.schema(spark.read.parquet(str(tmp_path / n)).schema).parquet(str(tmp_path / n))
+             for n in ("ints", "texts")]
+    for query in print_sides_job(connect(*sides), str(tmp_path / "ck"), NOW):
+        query.awaitTermination(300)
+    printed, wanted = "", [r"\|ints +\|1 +\|41 ", r"\|texts\|1 +\|NULL +\|forty-two"]
+    for _ in range(50):  # the console sink prints from another process
+        printed += capfd.readouterr().out
+        if all(re.search(w, printed) for w in wanted):
+            return
+        time.sleep(0.2)
+    raise AssertionError(printed)
