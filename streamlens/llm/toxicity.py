@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.tokens import LETTERS_AND_DIGITS, split_texts
+from streamlens.llm.tokens import LETTERS_AND_DIGITS, split_texts, text_slices
 
 HASH_BITS = 22
 # At most so many labelled texts are learnt from: those whose ids hash lowest.
@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             found, many = hashed_features(batch.column("text"))
             pairs = np.unique(found.text << HASH_BITS | found.feature)
             texts += [x.astype(np.int32) for x in np.split(
@@ -131,6 +131,8 @@ def with_toxicity(docs: DataFrame, weights: Weights, text: str = "text", out: st
     """
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(score_texts(texts, weights))
+        whole = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.zeros(0), *(
+            score_texts(part.column("text"), weights) for part in text_slices(whole))]))
 
     return docs.withColumn(out, score(text))
