@@ -104,11 +104,6 @@ def window_counts(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = S
             .select("app_name", "window_start", "window_end", "n_logs"))
 
 
-def _collect_logs_in_arrival_order():
-    entries = F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("raw")))
-    return F.transform(F.array_sort(entries), lambda e: e["raw"])
-
-
 def window_alerts(errors: DataFrame, with_logs: bool = True, late_rows_excluded: bool = True,
                   min_logs: int = MIN_ALERT_LOGS, size_ms: int = WINDOW_MS,
                   slide_ms: int = SLIDE_MS, delay_ms: int = DELAY_MS,
@@ -119,21 +114,26 @@ def window_alerts(errors: DataFrame, with_logs: bool = True, late_rows_excluded:
     ``errors`` needs app_name, ts_ms, ingest_time, kafka_partition,
     kafka_offset and, with logs, raw.  With ``late_rows_excluded`` a row does
     not count in windows that the stream had already closed when it arrived."""
-    cols = ["app_name", "ts_ms", *ARRIVAL_ORDER] + (["raw"] if with_logs else [])
-    rows = errors.select(*cols)
+    rows = errors.select("app_name", "ts_ms", *ARRIVAL_ORDER)
     if late_rows_excluded:
         rows = with_arrival_watermark(rows, bucket_seconds)
     windowed = assign_windows(rows, size_ms=size_ms, slide_ms=slide_ms)
     if late_rows_excluded:
         windowed = windowed.where(counted_in_window(delay_ms))
+    key = ["app_name", "window_start_ms", "window_end_ms"]
     aggs = [F.count(F.lit(1)).alias("n_logs")]
     if with_logs:
-        aggs.append(_collect_logs_in_arrival_order().alias("logs"))
-    out = (windowed.groupBy("app_name", "window_start_ms", "window_end_ms").agg(*aggs)
-           .where(F.col("n_logs") >= min_logs)
-           .transform(_as_window_columns))
-    return out.select("app_name", "window_start", "window_end", "n_logs",
-                      *(["logs"] if with_logs else []))
+        aggs.append(F.collect_list(F.struct(*ARRIVAL_ORDER)).alias("_entries"))
+    alerts = windowed.groupBy(*key).agg(*aggs).where(F.col("n_logs") >= min_logs)
+    if with_logs:
+        # Texts join the rows of alerting windows only.
+        texts = errors.select("kafka_partition", "kafka_offset", "raw")
+        alerts = (alerts.select(*key, "n_logs", F.explode("_entries").alias("_e")).select(*key, "n_logs", "_e.*")
+                  .join(texts, ["kafka_partition", "kafka_offset"]).groupBy(*key, "n_logs")
+                  .agg(F.array_sort(F.collect_list(F.struct(*ARRIVAL_ORDER, "raw"))).alias("_entries"))
+                  .withColumn("logs", F.transform("_entries", lambda e: e["raw"])))
+    return alerts.transform(_as_window_columns).select(
+        "app_name", "window_start", "window_end", "n_logs", *(["logs"] if with_logs else []))
 
 
 def late_rows(errors: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,

@@ -1,15 +1,14 @@
 """Assembled jobs from source to sink, stopped and resumed."""
 
 import random
-import re
-import time
 
 from streamlens.operators.connect import connect
 from streamlens.plans import metrics as M
 from streamlens.plans import records as R
+from streamlens.sinks.console import labelled
 from streamlens.sources.text import read_text_lines
-from streamlens.streaming.jobs import (
-    current_metrics, metric_latest_job, page_view_job, print_sides_job, record_fold_job)
+from streamlens.streaming import jobs
+from streamlens.streaming.jobs import current_metrics, metric_latest_job, page_view_job, record_fold_job
 from tests.compare import assert_same, to_pandas
 from tests.conftest import data_dir
 from tests.streams import topic_stream, write_chunks
@@ -61,18 +60,18 @@ def test_record_folds_and_rejects(spark, tmp_path):
     assert_same(bad, to_pandas(R.record_rejects(spark, d)))
 
 
-def test_both_sides_are_printed_with_their_names(spark, tmp_path, capfd):
+def test_both_sides_are_printed_with_their_names(spark, tmp_path, monkeypatch):
+    def to_memory(rows, label, checkpoint, trigger):
+        """Stands in for the console, which the test cannot read."""
+        return (labelled(rows, label).writeStream.format("memory").queryName(f"printed_{label}")
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    monkeypatch.setattr(jobs, "print_stream", to_memory)
+    sides = []
     for name, rows, schema in (("ints", [(1, 41)], "src_id bigint, int_value bigint"),
                                ("texts", [(1, "forty-two")], "src_id bigint, text_value string")):
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
-    sides = [spark.readStream.schema(spark.read.parquet(str(tmp_path / n)).schema).parquet(str(tmp_path / n))
-             for n in ("ints", "texts")]
-    for query in print_sides_job(connect(*sides), str(tmp_path / "ck"), NOW):
+        sides.append(spark.readStream.schema(schema).parquet(str(tmp_path / name)))
+    for query in jobs.print_sides_job(connect(*sides), str(tmp_path / "ck"), NOW):
         query.awaitTermination(300)
-    printed, wanted = "", [r"\|ints +\|1 +\|41 ", r"\|texts\|1 +\|NULL +\|forty-two"]
-    for _ in range(50):  # the console sink prints from another process
-        printed += capfd.readouterr().out
-        if all(re.search(w, printed) for w in wanted):
-            return
-        time.sleep(0.2)
-    raise AssertionError(printed)
+    assert [tuple(r) for r in spark.table("printed_ints").collect()] == [("ints", 1, 41, None)]
+    assert [tuple(r) for r in spark.table("printed_texts").collect()] == [("texts", 1, None, "forty-two")]
