@@ -133,7 +133,7 @@ def app_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per application: messages, errors by both rules, alerts, first and last error."""
     logs = distinct_messages(L.accepted_logs(_decoded(spark, folder)).select(
         "kafka_partition", "kafka_offset", "ingest_time", "app_name", "ts_ms", "event_time",
-        "raw", L.error_by_message(F.col("level"), F.col("message")).alias("is_err_msg"),
+        L.error_by_message(F.col("level"), F.col("message")).alias("is_err_msg"),
         L.error_by_line(F.col("level"), F.col("line")).alias("is_err_line"))).cache()
     per_app = (logs.groupBy("app_name")
                .agg(F.count(F.lit(1)).alias("n_messages"),
