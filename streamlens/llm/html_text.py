@@ -11,6 +11,7 @@ so do the headings above what is kept.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +27,7 @@ INLINE = frozenset(
 FURNITURE = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe svg "
     "object dialog menu".split())
-# Whole names in class, id or role attributes that mark furniture; density decides about all others.
+# Names, or parts of names, in class, id or role attributes that hint at furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising sponsor sponsored promo banner sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer comment comments disqus cookie cookies cookie-notice cookie-banner consent newsletter subscribe "
@@ -38,16 +39,18 @@ CLOSED_BY = {  # an open element on the left ends where one on the right begins
     "tr": frozenset(["tr", "tbody"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option"]),
 }
+NAME_PARTS = re.compile("[^a-z]+")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPES = frozenset("table ul ol dl body html article section div td th".split())
 
 
 class _Node:
     __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "total", "furniture",
-                 "kept")
+                 "kept", "named", "hinted")
 
     def __init__(self, tag: str, parent: _Node | None, furniture: bool):
         self.tag, self.parent, self.furniture, self.kept = tag, parent, furniture, False
+        self.named = self.hinted = False  # whether a whole name, or a part of one, is that of furniture
         self.items: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -72,11 +75,13 @@ class _TreeBuilder(HTMLParser):
                 self.at = node.parent
                 break
             node = node.parent
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().split()}
-        named = tag not in HEADINGS | {"article", "main"} and not names.isdisjoint(FURNITURE_NAMES)
-        furniture = self.at.furniture or tag in FURNITURE or named or (
+        furniture = self.at.furniture or tag in FURNITURE or (
             tag == "header" and not self._inside("article", "main"))
         node = _Node(tag, self.at, furniture)
+        if tag not in HEADINGS | {"article", "main"}:
+            names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().split()}
+            node.named = not names.isdisjoint(FURNITURE_NAMES)
+            node.hinted = node.named or any(not FURNITURE_NAMES.isdisjoint(NAME_PARTS.split(w)) for w in names)
         self.at.items.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -104,6 +109,27 @@ class _TreeBuilder(HTMLParser):
             self.at.items.append(data)
 
 
+def _judge_hints(nodes: list[_Node]) -> None:
+    """Drop elements that their names call furniture, unless they hold the article.
+
+    An element holds it if it has an article or main element or a first-level
+    heading inside or, where only a part of its name speaks against it, most of
+    the page's text."""
+    chars = dict.fromkeys(nodes, 0)
+    holds: set[_Node] = set()
+    for node in reversed(nodes):
+        if node.furniture:
+            continue
+        chars[node] += sum(len(x.strip()) for x in node.items if isinstance(x, str))
+        if node.parent:
+            chars[node.parent] += chars[node]
+            if node in holds or node.tag in ("article", "main", "h1"):
+                holds.add(node.parent)
+    for node in nodes:
+        node.furniture = node.furniture or bool(node.parent and node.parent.furniture) or (
+            node.hinted and node not in holds and (node.named or 2 * chars[node] <= chars[nodes[0]]))
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Counts and densities; ``nodes`` lists parents before their children."""
     for node in reversed(nodes):
@@ -130,6 +156,15 @@ def _measure(nodes: list[_Node]) -> None:
                 node.parent.total += node.density
 
 
+def _within_marked(node: _Node, path: set[_Node]) -> bool:
+    """Whether an element stands in the article or main element that holds the best one."""
+    while node:
+        if node.tag in ("article", "main"):
+            return node in path
+        node = node.parent
+    return False
+
+
 def _keep(nodes: list[_Node], best: _Node) -> None:
     """Mark ``best`` and what else is dense enough; ``nodes`` lists parents before their children."""
     path, node = {best}, best
@@ -137,9 +172,11 @@ def _keep(nodes: list[_Node], best: _Node) -> None:
         node = node.parent
         path.add(node)
     threshold = min(n.density for n in path)
+    marked = any(n.tag in ("article", "main") for n in path)  # then only further articles can belong to it
     for node in nodes:
         node.kept = node is best or bool(node.parent and node.parent.kept) or (
-            node not in path and node.chars > 0 and node.density >= threshold)
+            node not in path and node.chars > 0 and node.density >= threshold
+            and (not marked or node.tag == "article" or _within_marked(node, path)))
     within: set[_Node] = set()  # elements inside headings
     for node in nodes:
         if node.parent and (node.parent.tag in HEADINGS or node.parent in within):
@@ -189,6 +226,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html or "")
     builder.close()
     nodes = builder.nodes
+    _judge_hints(nodes)
     _measure(nodes)
     body = nodes[0]
     best = max((n for n in nodes if not n.furniture), key=lambda n: n.total)
