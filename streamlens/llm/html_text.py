@@ -39,6 +39,7 @@ CLOSED_BY = {  # an open element on the left ends where one on the right begins
     "tr": frozenset(["tr", "tbody"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option"]),
 }
+CLOSING = frozenset().union(*CLOSED_BY.values())
 NAME_PARTS = re.compile("[^a-z]+")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPES = frozenset("table ul ol dl body html article section div td th".split())
@@ -70,7 +71,7 @@ class _TreeBuilder(HTMLParser):
                 self.at = self.at.parent  # a head that was never closed
             return
         node = self.at  # close what this tag ends, looking no further than the nearest scope
-        while node.parent and (node.tag not in SCOPES or node.tag in CLOSED_BY):
+        while tag in CLOSING and node.parent and (node.tag not in SCOPES or node.tag in CLOSED_BY):
             if tag in CLOSED_BY.get(node.tag, ()):
                 self.at = node.parent
                 break
