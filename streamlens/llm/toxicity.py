@@ -22,7 +22,7 @@ from streamlens.llm.tokens import LETTERS_AND_DIGITS, split_texts, text_slices
 HASH_BITS = 22
 # At most so many labelled texts are learnt from: those whose ids hash lowest.
 TRAINING_TEXTS = 6000
-PASSES = 3
+PASSES = 5
 
 
 class Features(NamedTuple):
