@@ -2,16 +2,13 @@
 
 The patterns find the usual notations of e-mail addresses, IP addresses, card
 and phone numbers.  A bidirectional LSTM with CRF transitions adds spans in
-other notations.  It reads overlapping windows over the whole text; every
-kind it knows holds a digit, an @ or a bracketed "at", so windows without one
-cannot hold a span and are passed over, unless a span reaches into them.  The
+other notations.  It reads every overlapping window of the whole text.  The
 parts of a span that neighbouring windows tag are joined, and the spans of a
 text are reconciled by the highest total score.
 """
 
 from __future__ import annotations
 
-import itertools
 import random
 import re
 from collections.abc import Iterable, Iterator
@@ -22,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.spans import SPANS, best_disjoint, merged
-from streamlens.llm.tagger import Tagger, character_classes
+from streamlens.llm.tagger import CLASSES, Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
-WINDOW, STRIDE = 96, 48
+WINDOW, OVERLAP = 240, 48
+TRAINED_WINDOW = 144
+SPELLED = "atdo"  # letters of "at" and "dot", which the tagger tells from others
 TRAINING_TEXTS = 400     # bound of the sample that training windows are cut from
 TRAINING_CHARACTERS = 4_000  # read of each of them
-TRAINING_WINDOWS = 3_000
+TRAINING_WINDOWS = 12_000
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _DOMAIN = r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -39,6 +38,7 @@ _EMAIL_HERE = re.compile(rf"{_LOCAL}++{_DOMAIN}")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_WRITTEN_EMAIL = re.compile(r"\w ?(@|[(\[] ?at ?[)\]]) ?\w.*(\.|dot).*\w|^[\w.%+-]+ at [\w-]+( dot [\w-]+)+$")
 _ANCHOR = re.compile(r"[0-9@]|[(\[] ?at ?[)\]]")
 
 
@@ -88,8 +88,8 @@ def _made_up(r: random.Random) -> tuple[str, str | None]:
     kind = r.choice([*KINDS, None, None])
     if kind == "email":
         who, host, end = r.choice([name(), name() + "." + name(), name() + number(2)]), name(), r.choice(["com", "org", "net", "de"])
-        at, dot = r.choice([("@", "."), (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("[at]", "[dot]"),
-                            ("(at)", "."), (" @ ", "."), (" [at] ", ".")])
+        at, dot = r.choice([("@", "."), ("@", "."), ("@", "."), (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("[at]", "[dot]"),
+                            ("(at)", "."), (" @ ", "."), (" @ ", "."), (" [at] ", "."), (" at ", " dot "), (" at ", " dot "), (" at ", " dot ")])
         if r.random() < 0.4:  # long ones, with several parts on both sides
             who = ".".join(name(14) for _ in range(r.randint(2, 4)))
             host = r.choice([".", dot]).join(name(14) for _ in range(r.randint(1, 4)))
@@ -116,17 +116,17 @@ def training_windows(labelled: Iterable[tuple[str, list[tuple[int, int, str]]]],
     Every other window gets invented values, in many notations, between its words.
     """
     r, texts = random.Random(seed), [(t, s) for t, s in labelled if t] or [("no text at hand ", [])]
-    x, y = np.zeros((count, WINDOW), np.uint8), np.zeros((count, WINDOW), np.int64)
+    x, y = np.zeros((count, TRAINED_WINDOW), np.uint8), np.zeros((count, TRAINED_WINDOW), np.int64)
     for i in range(count):
         text, spans = r.choice(texts)
         if spans and i % 2:
-            start = max(0, r.choice(spans)[0] - r.randint(0, WINDOW // 2))
-            text = text[start:start + WINDOW]
+            start = max(0, r.choice(spans)[0] - r.randint(0, TRAINED_WINDOW // 2))
+            text = text[start:start + TRAINED_WINDOW]
             spans = [(s - start, e - start, k) for s, e, k in spans]
         else:
-            start = r.randint(0, max(0, len(text) - WINDOW))
-            text, spans = _ANCHOR.sub("e", text[start:start + WINDOW]), []
-            place = text.find(" ", r.randint(0, WINDOW)) + 1
+            start = r.randint(0, max(0, len(text) - TRAINED_WINDOW))
+            text, spans = _ANCHOR.sub("e", text[start:start + TRAINED_WINDOW]), []
+            place = text.find(" ", r.randint(0, TRAINED_WINDOW)) + 1
             value, kind = _made_up(r)
             text = text[:place] + value + r.choice([" ", ". ", ", "]) + text[place:]
             if kind:
@@ -134,8 +134,8 @@ def training_windows(labelled: Iterable[tuple[str, list[tuple[int, int, str]]]],
             if kind == "email" and r.random() < 0.4:  # a window that begins inside the value
                 shift = place + r.randint(1, len(value) - 1)
                 text, spans = text[shift:], [(place - shift, place + len(value) - shift, kind)]
-            text = text[:WINDOW]
-        x[i, :len(text)] = character_classes(text)
+            text = text[:TRAINED_WINDOW]
+        x[i, :len(text)] = character_classes(text, SPELLED)
         for s, e, k in spans:
             if e > 0 and s < len(text):
                 y[i, max(0, s):min(e, len(text))] = 1 + ORDER[k]
@@ -144,13 +144,13 @@ def training_windows(labelled: Iterable[tuple[str, list[tuple[int, int, str]]]],
 
 def train(labelled: Iterable[tuple[str, list[tuple[int, int, str]]]]) -> Tagger:
     """A tagger trained on texts with labelled (start, end, kind) spans."""
-    return Tagger(1 + len(KINDS)).fit(*training_windows(labelled))
+    return Tagger(1 + len(KINDS), classes=CLASSES + len(SPELLED)).fit(*training_windows(labelled))
 
 
 def _plausible(value: str, kind: str) -> bool:
     n = len(_digits(value))
     if kind == "email":
-        return bool(re.search(r"\w ?(@|[(\[] ?at ?[)\]]) ?\w.*(\.|dot).*\w", value)) and "\n" not in value
+        return bool(_WRITTEN_EMAIL.search(value)) and "\n" not in value
     if kind == "ip":
         parts = re.findall(r"[0-9]+", value)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
@@ -178,34 +178,24 @@ def _joined(parts: list[tuple[int, int, int, np.ndarray, bool, bool]]) -> Iterat
 
 
 def tagged_spans(texts: list[str], model: Tagger, batch: int = 512) -> list[list[tuple[int, int, str]]]:
-    """Per text, the disjoint spans that the tagger finds."""
-    places = []
-    for i, text in enumerate(texts):
-        starts = {max(0, k * STRIDE) for m in _ANCHOR.finditer(text) for k in (m.start() // STRIDE - 1, m.start() // STRIDE)}
-        places += [(i, s) for s in sorted(starts)]
+    """Per text, the disjoint spans that the tagger finds in its windows."""
+    classes = [character_classes(text, SPELLED) for text in texts]
+    places = [(i, s) for i, text in enumerate(classes) for s in range(0, max(len(text) - OVERLAP, 1), WINDOW - OVERLAP)]
+    places.sort(key=lambda place: len(classes[place[0]]) - place[1])  # windows of one length go together
     parts: list[list] = [[] for _ in texts]
-    read = set(places)
-    for first in itertools.count(0, batch):
-        part = places[first:first + batch]
-        if not part:
-            break
-        x = np.zeros((len(part), WINDOW), np.uint8)
-        for row, (i, s) in enumerate(part):
-            window = texts[i][s:s + WINDOW]
-            x[row, :len(window)] = character_classes(window)
+    for first in range(0, len(places), batch):
+        windows = [classes[i][s:s + WINDOW] for i, s in places[first:first + batch]]
+        x = np.zeros((len(windows), max(map(len, windows))), np.uint8)
+        for row, window in enumerate(windows):
+            x[row, :len(window)] = window
         tags, lead = model.decode(x)
         for row in np.flatnonzero(tags.any(1)):
-            i, s = part[row]
-            edges = np.flatnonzero(np.diff(tags[row], prepend=-1, append=-1))
+            (i, s), end = places[first + row], len(windows[row])
+            edges = np.flatnonzero(np.diff(tags[row, :end], prepend=-1, append=-1))
             for a, b in zip(edges[:-1], edges[1:]):
-                if not tags[row, a]:
-                    continue
-                before, after = bool(a == 0 and s > 0), bool(b == WINDOW and s + WINDOW < len(texts[i]))
-                parts[i].append((int(tags[row, a]), int(s + a), int(s + b), lead[row, a:b], before, after))
-                for more in [s - STRIDE] * before + [s + STRIDE] * after:
-                    if (i, more) not in read:  # the span goes on where no window was read
-                        read.add((i, more))
-                        places.append((i, more))
+                if tags[row, a]:
+                    parts[i].append((int(tags[row, a]), int(s + a), int(s + b), lead[row, a:b],
+                                     bool(a == 0 and s > 0), bool(b == end and s + end < len(texts[i]))))
     found: list[list] = [[] for _ in texts]
     for i, text in enumerate(texts):
         for tag, start, end, lead in _joined(parts[i]):
