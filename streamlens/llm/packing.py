@@ -19,15 +19,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import cut_lineage
 from streamlens.llm.numbering import number_within
+from streamlens.llm.tokens import SPACE, split_texts, text_slices
 
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 1_000_000  # per worker; about 150 MB
 ROWS_PER_BUCKET = 50_000
+_WHITE_SPACE = np.arange(256, dtype=np.uint8)
+_WHITE_SPACE[list(b"\t\n\r")] = SPACE
 
 
 class WordTokenizer:
@@ -53,19 +57,24 @@ class WordTokenizer:
         self._sizes = np.concatenate([self._sizes, sizes])
         self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
 
-    def encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
-        """The ids of each text, given as its words."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's ids end.
+
+        Each different word is looked up once.
+        """
         if len(self._index) > CACHED_WORDS:
             self._forget()
-        unseen = set().union(*texts).difference(self._index)
+        words = split_texts(texts, _WHITE_SPACE)
+        names = words.names.to_pylist()
+        unseen = [word for word in names if word not in self._index]
         if unseen:
-            self._learn(sorted(unseen))
-        for words in texts:
-            at = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
-            sizes = self._sizes[at]
-            ends = np.cumsum(sizes)
-            shift = np.repeat(self._starts[at] - ends + sizes, sizes)
-            yield self._ids[shift + np.arange(len(shift))]
+            self._learn(unseen)
+        at = np.fromiter(map(self._index.__getitem__, names), np.int64, len(names))[words.codes]
+        sizes = self._sizes[at]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self._starts[at] - ends + sizes, sizes)
+        shift += np.arange(len(shift))
+        return self._ids[shift], np.append(0, ends)[words.ends]
 
 
 @lru_cache(maxsize=1)
@@ -81,23 +90,29 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int,
     A document is its token ids and an end mark; null text is empty.
     ``tokenizer`` is a tokenizer file that every worker can read.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = docs.schema[doc_id].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_tokenizer(tokenizer)
         for batch in batches:
-            for first in range(0, len(batch), 64):
-                part = batch.iloc[first:first + 64]
-                rows = []
-                texts = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-                         for t in part["text"]]
-                for doc, ids in zip(part["id"], encoder.encode(texts)):
-                    ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        own = ids[start:start + capacity]
-                        rows.append((doc, piece, start, len(own), zlib.crc32(own.tobytes())))
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(
+            for part in text_slices(batch):
+                ids, ends = encoder.encode(part.column("text"))
+                ids = np.insert(ids, ends, END_OF_DOCUMENT).astype("<u4", copy=False)
+                ends = ends + np.arange(1, len(ends) + 1)
+                lengths = np.diff(ends, prepend=0)
+                pieces = -(-lengths // capacity)
+                row = np.repeat(np.arange(len(ends)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * capacity
+                length = np.minimum(lengths[row] - start, capacity)
+                first = (ends - lengths)[row] + start
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(first.tolist(), (first + length).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                     pa.array(length, pa.int64()), pa.array(sums, pa.int64())],
+                    names=["id", "piece", "start", "length", "ids_crc32"])
+
+    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
         cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
