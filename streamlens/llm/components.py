@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.session import checkpoint_root
+from streamlens.session import checkpoint_root, scratch_path
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -16,6 +16,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, as compressed columns: for wide rows, whose partitioning does not matter later."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _towards_smallest(links: DataFrame, only_larger: bool) -> DataFrame:
     """Relink each node's neighbours to the smallest node next to it.
 

@@ -1,27 +1,39 @@
 """Removal of repeated and near-repeated lines across documents.
 
-An exact set-similarity join over the words of each line.  The words of a
-line are ordered from rare to common; two lines with a Jaccard similarity of
-at least ``t`` must share a word among their first ``n - ceil(t * n) + 1``,
-so only those few are compared.  Length, position and bitmap bounds, all
-exact, discard most pairs inside the join, and the rest are verified.  Lines
-of so few words that only equal sets are similar enough are grouped by their
-words instead.
-Everything runs on built-in column functions.
+An exact set-similarity join over the words of each line.  Lines with the
+same set of words are one line to the join.  The words of a line are ordered
+from rare to common; two lines with a Jaccard similarity of at least ``t``
+must share a word among their first ``n - ceil(t * n) + 1``, so only those few
+are compared.  Length, position and bitmap bounds, all exact, discard most
+pairs inside the join, and the rest are verified on the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from streamlens.llm.components import cut_lineage
-from streamlens.llm.text import let, words
+from streamlens.llm.components import stored
+from streamlens.llm.tokens import SPACE, Words, split_texts, text_slices
+from streamlens.session import shuffles_freed
 
-RARITY_CELLS = 1 << 17
-ONE_STEP = 1 << 54  # the rarity stands above the 54 bits of a word's hash
+CELLS = 1 << 17
+PLACE_STEP = 2654435761
+SLICES = 4
+# Odd factors that turn one hash of a word into several.
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
+                   0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
+WORD_ENDS = np.arange(256, dtype=np.uint8)
+WORD_ENDS[[9, 11, 12, 13]] = SPACE
 
 
 @dataclass(frozen=True)
@@ -29,61 +41,167 @@ class LineRules:
     similarity: float = 0.8  # Jaccard similarity of the sets of words
 
 
-def _rarity(docs: DataFrame, text: str) -> DataFrame:
-    """One row with an array, an entry a hash cell: how common its words are, on a log scale.
+class LineSets(NamedTuple):
+    """The lines with a word of several texts, and their different words from rare to common."""
+
+    text: np.ndarray    # per line, the place of its text
+    at: np.ndarray      # per line, its number in the text
+    hashes: np.ndarray  # the words' hashes, line after line
+    starts: np.ndarray  # per line, where its words start
+    n: np.ndarray       # per line, how many it has
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * MIXERS[1]
+    x = (x ^ (x >> np.uint64(27))) * MIXERS[2]
+    return x ^ (x >> np.uint64(31))
+
+
+def _hashes(found: Words) -> np.ndarray:
+    """A hash of each different word: its bytes, each times a factor of its position, summed up and mixed."""
+    offsets = np.frombuffer(found.names.buffers()[1], np.int64)[:len(found.names) + 1]
+    raw = np.frombuffer(found.names.buffers()[2], np.uint8)[:offsets[-1]]
+    factors = _mixed(np.arange(1, np.diff(offsets).max() + 1, dtype=np.uint64) * MIXERS[0]) | np.uint64(1)
+    position = np.arange(len(raw)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return _mixed(np.add.reduceat((raw + np.uint64(1)) * factors[position], offsets[:-1]))
 
-    Any fixed order of words gives the same matches; this one keeps common
-    words out of the compared prefixes.  All words of all documents count,
-    and the array's size does not depend on their number.  Only cells with a
-    single occurrence hold 0.
-    """
-    cells = docs.select(F.explode(words(F.col(text))).alias("word")).groupBy(
-        F.xxhash64("word").bitwiseAND(RARITY_CELLS - 1).alias("cell")).count()
-    scale = F.least(F.lit(127), F.ceil(F.log2("count") * 4)).cast("int")
-    packed = cells.groupBy(F.shiftright("cell", 8).alias("block")).agg(
-        F.collect_list(F.col("cell").bitwiseAND(255).cast("int") * 128 + scale).alias("entries"))
-    table = [0] * RARITY_CELLS
-    for block, entries in packed.collect():
-        for entry in entries:
-            table[block * 256 + entry // 128] = entry % 128
-    return docs.sparkSession.createDataFrame([(table,)], "rarity array<tinyint>")
 
+def line_sets(texts: pa.Array, rarity: np.ndarray | None = None) -> LineSets:
+    """``rarity`` tells how common the words of each hash cell are; without it words have no useful order."""
+    found = split_texts(texts, WORD_ENDS)
+    if not len(found.codes):
+        return LineSets(*[np.zeros(0, np.int64)] * 5)
+    hashes = _hashes(found)
+    order = np.lexsort((hashes, rarity[hashes % CELLS])) if rarity is not None else np.arange(len(hashes))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    pairs = np.sort(found.phrase * len(order) + rank[found.codes])
+    line, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(order))
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    breaks = pc.fill_null(pc.count_substring(texts, "\n"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.cumsum(breaks + 1) - breaks - 1
+    text = np.searchsorted(first, line[starts], side="right") - 1
+    return LineSets(text, line[starts] - first[text], hashes[order][word], starts,
+                    np.diff(np.append(starts, len(line))))
 
-def _with_tokens(lines: DataFrame, rarity: DataFrame) -> DataFrame:
-    """``lines`` with ``tokens``: a line's different words as longs that sort from rare to common.
 
-    The upper bits hold the rarity and the lower ones the word's hash.
+def _keys(lines: LineSets) -> np.ndarray:
+    """Per line, a hash of its set of words."""
+    return np.add.reduceat(lines.hashes, lines.starts).view(np.int64)
+
+
+def _map_lines(docs: DataFrame, doc_id: str, text: str, schema: str, columns: Callable[[LineSets], list],
+               rarity: np.ndarray | None = None, places: np.ndarray | None = None) -> DataFrame:
+    """(id, at, ...) of every line that has a word, with ``columns`` of ``schema``.
+
+    ``places`` (see :func:`_place_cells`) leaves out most other lines.
     """
-    def ordered(table: Column) -> Column:
-        hashes = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
-        return F.sort_array(F.transform(hashes, lambda h: F.get(
-            table, h.bitwiseAND(RARITY_CELLS - 1).cast("int")).cast("long") * ONE_STEP + F.shiftrightunsigned(h, 10)))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if places is not None:
+                batch = batch.filter(pa.array(_listed(places, batch.column("hash").to_numpy(), -1)))
+            for part in text_slices(batch):
+                lines = line_sets(part.column("text"), rarity)
+                if places is not None:
+                    lines = _only(lines, _listed(places, part.column("hash").to_numpy()[lines.text], lines.at))
+                if len(lines.n):
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(pa.array(lines.text)), pa.array(lines.at.astype(np.int32)),
+                         *map(pa.array, columns(lines))], names)
+
+    source = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("hash"), F.col(text).alias("text"))
+    fields = StructType([source.schema["id"], *StructType.fromDDL("at int, " + schema)])
+    names = fields.names
+    return source.mapInArrow(cut, fields)
+
+
+def _only(lines: LineSets, keep: np.ndarray) -> LineSets:
+    n = lines.n[keep]
+    return LineSets(lines.text[keep], lines.at[keep], lines.hashes[np.repeat(keep, lines.n)], np.cumsum(n) - n, n)
+
+
+def _place_cells(places: DataFrame) -> np.ndarray:
+    """Bits that are set for all of ``places`` and their documents and for few others.
+
+    There are at least eight bits a place, up to 32 MB; beyond that more lines pass.
+    """
+    size = 1 << min(28, max(17, (8 * places.count()).bit_length()))
+    cell = F.xxhash64("place.id").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).bitwiseAND(size - 1) + 1
+    cells = places.select("place", F.explode(F.array(F.col("place.at").cast("long"), F.lit(-1).cast("long"))).alias("at")).select(
+        cell.alias("cell"))
+    table = np.zeros(size // 8, np.uint8)
+    for block, bits in cells.groupBy(F.bitmap_bucket_number("cell")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("cell"))).collect():
+        table[(block - 1) * 4096:block * 4096] = np.frombuffer(bits, np.uint8)
+    return table
+
 
-    return lines.withColumn("rarity", rarity.scalar()).withColumn(
-        "tokens", let(F.col("rarity"), ordered)).drop("rarity")
+def _listed(places: np.ndarray, hashes: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+    cell = (hashes ^ (np.int64(PLACE_STEP) * at)) & (len(places) * 8 - 1)
+    return (places[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _bitmap(tokens: Column) -> Column:
-    """Parity of the tokens in each of 64 cells: sets differ in at least as many tokens as bits."""
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+def _rarity(docs: DataFrame, text: str) -> np.ndarray:
+    """Per hash cell, how common its words are, on a log scale.
 
+    Any fixed order of words gives the same matches; this one keeps common
+    words out of the compared prefixes.  All lines of all documents count,
+    and the array's size does not depend on their number.  Only cells with a
+    single occurrence hold 0.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch):
+                found = split_texts(part.column("text"), WORD_ENDS)
+                if len(found.codes):
+                    counts += np.bincount((_hashes(found) % CELLS).astype(np.int64)[found.codes], minlength=CELLS)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "n"])
+
+    cells = docs.select(F.col(text).alias("text")).mapInArrow(count, "cell int, n long").groupBy("cell").agg(
+        F.sum("n").alias("n"))
+    scale = F.least(F.lit(127), F.ceil(F.log2("n") * 4)).cast("int")
+    packed = cells.groupBy(F.shiftright("cell", 8).alias("block")).agg(
+        F.collect_list(F.col("cell").bitwiseAND(255) * 128 + scale).alias("entries"))
+    table = np.zeros(CELLS, np.int8)
+    for block, entries in packed.collect():
+        entries = np.array(entries)
+        table[block * 256 + entries // 128] = entries % 128
+    return table
 
-def _only_equal(n: Column, t: float) -> Column:
-    """Whether a set of ``n`` words is too small to be similar to any other set: one more word is too much."""
-    return n < (n + 1) * F.lit(t) - F.lit(1e-9)
 
+def _sketches(lines: LineSets, rarity: np.ndarray, t: float) -> list:
+    """Columns key, n, bits, marks and prefix of each line.
 
-def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: DataFrame, rules: LineRules) -> DataFrame:
-    """One row per different line: its first place, its copies and what the join compares."""
-    n = F.size("tokens")
-    prefix = F.when(_only_equal(n, rules.similarity), n).otherwise(
-        n - F.ceil(n * F.lit(rules.similarity) - F.lit(1e-9)).cast("int") + 1)
-    return _with_tokens(_lines_with_words(docs, doc_id, text), rarity).select(
-        "id", "at", "key", F.struct(n.alias("n"), _bitmap(F.col("tokens")).alias("bits"),
-                                    F.slice("tokens", F.lit(1), prefix).alias("prefix")).alias("sketch")
-    ).groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
-                         F.first("sketch").alias("sketch"))
+    ``bits`` is the parity of the words in each of 64 cells: sets differ in at
+    least as many words as bits.  Each of the ``marks`` joins two minimum
+    hashes, so similar lines mostly share one.  ``prefix`` holds 31 bits of
+    each compared word, which are enough to meet in a join whose pairs are
+    verified; 0 stands for a word that occurs once in the corpus.  A set so
+    small that one word more or less is too much has no prefix.
+    """
+    h, starts, n = lines.hashes, lines.starts, lines.n
+    bits = np.bitwise_xor.reduceat(np.uint64(1) << (h >> np.uint64(58)), starts).view(np.int64)
+    least = [np.minimum.reduceat((h ^ (h >> np.uint64(29))) * m, starts) for m in MIXERS]
+    marks = np.stack([(a * MIXERS[0] + b) * MIXERS[1] >> np.uint64(32) for a, b in zip(least[::2], least[1::2])], axis=1)
+    size = np.where(n < (n + 1) * t - 1e-9, 0, n - np.ceil(n * t - 1e-9).astype(np.int64) + 1)
+    compared = np.arange(len(h)) - np.repeat(starts, n) < np.repeat(size, n)
+    token = np.where(rarity[h % CELLS] > 0, np.maximum(h >> np.uint64(20) & np.uint64((1 << 31) - 1), 1), 0)[compared]
+    return [_keys(lines), n.astype(np.int32), bits,
+            pa.ListArray.from_arrays(pa.array(np.arange(0, marks.size + 1, marks.shape[1], dtype=np.int32)),
+                                     pa.array(marks.ravel().astype(np.uint32).view(np.int32))),
+            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
+                                     pa.array(token.astype(np.int32)))]
+
+
+def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: np.ndarray, t: float) -> DataFrame:
+    """One row per different set of words: its first place, its copies and what the join compares."""
+    lines = _map_lines(docs, doc_id, text, "key long, n int, bits long, marks array<int>, prefix array<int>",
+                       lambda found: _sketches(found, rarity, t), rarity)
+    return lines.groupBy("key").agg(
+        F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.first(F.struct("n", "bits", "marks", "prefix")).alias("sketch")).select("key", "first", "copies", "sketch.*")
 
 
 def _position(side: str) -> Column:
@@ -91,41 +209,29 @@ def _position(side: str) -> Column:
     return F.greatest(F.col(f"{side}.i"), F.bitwise_not(f"{side}.i"))
 
 
+def _least_shared(t: float) -> Column:
+    return (F.col("own.n") + F.col("lead.n")) * F.lit(t / (1 + t)) - F.lit(1e-9)
+
+
 def _may_match(t: float) -> Column:
-    """Whether ``lead`` is earlier than ``own`` and no length, position or bitmap tells them apart."""
+    """Whether ``lead`` is earlier than ``own`` and neither length nor bitmap tells them apart."""
     n, m = F.col("own.n"), F.col("lead.n")
-    least_shared = (n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)
     apart = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("lead.bits")))
-    return (((n + m - apart) / 2 >= least_shared)
+    return (((n + m - apart) / 2 >= _least_shared(t))
             & (n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
-            & (F.least(n - F.col("own.i"), m - _position("lead")) >= least_shared)
             & (F.struct("own.id", "own.at") > F.struct("lead.id", "lead.at")))
 
 
-ENTRY = ("id", "at", "n", "bits", "i")
-
-
-def _entries(lines: DataFrame, position: Column | None = None) -> DataFrame:
-    """A row per compared word of each line, with its first place and what the bounds need.
-
-    A word that occurs once in the corpus has no partner and is left out.
-    31 bits of a word are enough to meet in a join whose pairs are verified.
-    """
-    return lines.select("*", F.posexplode("sketch.prefix").alias("i", "word")).where(F.col("word") >= ONE_STEP).select(
-        "first.id", "first.at", "sketch.n", "sketch.bits", (F.col("i") if position is None else position).alias("i"),
-        F.col("word").bitwiseAND((1 << 31) - 1).cast("int").alias("token"))
-
-
 def _places(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.struct("own.id", "own.at").alias("place"),
                         F.struct("lead.id", "lead.at").alias("earlier")).distinct()
 
 
 def _pairs_with_first(lines: DataFrame, t: float) -> DataFrame:
-    """(place, earlier): each line with the earliest line that shares a compared word."""
-    by_word = Window.partitionBy("token").orderBy("id", "at")
-    return _places(_entries(lines).withColumn(
-        "lead", F.first(F.struct(*ENTRY)).over(by_word)).alias("own").where(_may_match(t)))
+    """(place, earlier): each line with the earliest line that shares a mark."""
+    marked = lines.select("first.id", "first.at", "n", "bits", F.explode("marks").alias("mark"))
+    return _places(marked.withColumn("lead", F.min(F.struct("id", "at", "n", "bits")).over(
+        Window.partitionBy("mark"))).alias("own").where(_may_match(t)))
 
 
 def _pairs_with_earlier(lines: DataFrame, settled: DataFrame, t: float) -> DataFrame:
@@ -134,40 +240,16 @@ def _pairs_with_earlier(lines: DataFrame, settled: DataFrame, t: float) -> DataF
     Both sides of the join are the same rows, so that they are shuffled once;
     the test for settled lines stands inside ``when`` to keep it above that shuffle.
     """
-    marked = lines.join(settled, F.col("first") == F.col("place"), "left")
-    entries = _entries(marked, F.when(F.col("place").isNull(), F.col("i")).otherwise(F.bitwise_not("i")))
-    wanted = F.when(F.col("own.i") >= 0, _may_match(t)).otherwise(F.col("lead.n") < 0)
+    marked = lines.where(F.size("prefix") > 0).join(settled, "key", "left")
+    entries = marked.select("first", "n", "bits", "settled", F.posexplode("prefix").alias("i", "token")).where(
+        "token <> 0").select("first.id", "first.at", "n", "bits", F.when(
+            F.col("settled").isNull(), F.col("i")).otherwise(F.bitwise_not("i")).alias("i"), "token")
+    near = F.least(F.col("own.n") - F.col("own.i"), F.col("lead.n") - _position("lead")) >= _least_shared(t)
+    wanted = F.when(F.col("own.i") >= 0, near & _may_match(t)).otherwise(F.col("lead.n") < 0)
     return _places(entries.alias("own").join(
         entries.alias("lead"), (F.col("own.token") == F.col("lead.token")) & wanted))
 
 
-def _cell(place: Column) -> Column:
-    return F.xxhash64(place).bitwiseAND(RARITY_CELLS - 1).cast("int")
-
-
-def _among(places: DataFrame, place: Column) -> Column:
-    """A test that all of ``places`` pass and few others, by an array of hash cells.
-
-    It keeps lines that no join will find from being shuffled.  The array's
-    size is fixed; with very many places it lets more lines pass.
-    """
-    table = [0] * RARITY_CELLS
-    for cell, in places.select(_cell(F.col("place"))).distinct().collect():
-        table[cell] = 1
-    cells = places.sparkSession.createDataFrame([(table,)], "cells array<tinyint>")
-    return F.get(cells.scalar(), _cell(place)) == 1
-
-
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    return docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-
-
-def _lines_with_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(id, at, key, line) of the lines that are not blank; equal lines have equal keys."""
-    return _lines(docs, doc_id, text).where(F.col("line").rlike(r"[^ \t-\r]")).select(
-        "id", "at", F.xxhash64("line").alias("key"), "line")
-
-
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    rules: LineRules = LineRules()) -> DataFrame:
     """(id, at) of every line that matches an earlier one.
@@ -177,38 +259,44 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     itself still counts.  Null texts have no lines.  Rows that share an id
     and a line number are one line.
     """
-    t = rules.similarity
+    with shuffles_freed(docs.sparkSession):
+        return stored(_repeated_lines(docs, doc_id, text, rules.similarity))
+
+
+def _repeated_lines(docs: DataFrame, doc_id: str, text: str, t: float) -> DataFrame:
     rarity = _rarity(docs, text)
-    lines = cut_lineage(_different_lines(docs, doc_id, text, rarity, rules))
+    lines = stored(_different_lines(docs, doc_id, text, rarity, t))
+    place = F.struct("id", "at")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Places whose words, read from the text again, are similar enough to an earlier line's."""
-        pairs = cut_lineage(pairs)
-        places = pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct()
-        place = F.struct("id", "at")
-        found = _lines(docs, doc_id, text).where(_among(places, place)).join(places, place == F.col("place"))
-        sets = cut_lineage(_with_tokens(found, rarity).select("place", "tokens").distinct())
+        pairs = stored(pairs)
+        places = stored(pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct())
+        found = _map_lines(docs, doc_id, text, "tokens array<long>", lambda lines: [pa.ListArray.from_arrays(
+            np.append(lines.starts, len(lines.hashes)).astype(np.int32), lines.hashes.view(np.int64))],
+            places=_place_cells(places))
+        sets = stored(found.select(place.alias("place"), "tokens").join(places, "place").distinct())
         earlier = sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("others"))
         shared = F.size(F.array_intersect("tokens", "others"))
-        return pairs.join(sets, "place").join(earlier, "earlier").where(
-            shared >= F.lit(t) * (F.size("tokens") + F.size("others") - shared) - F.lit(1e-9)
-        ).select("place").distinct()
+        # The words travel with every pair; one slice of the pairs after another keeps little of that on disk.
+        slices = [stored(pairs.where(F.pmod(F.hash("place"), F.lit(SLICES)) == k).join(sets, "place").join(
+            earlier, "earlier").where(
+                shared >= F.lit(t) * (F.size("tokens") + F.size("others") - shared) - F.lit(1e-9)
+            ).select("place").distinct()) for k in range(SLICES)]
+        return reduce(DataFrame.union, slices)
 
-    few = _only_equal(F.col("sketch.n"), t)
-    short = lines.where(few).select("first", F.col("sketch.prefix").alias("set"))
-    same_words = short.join(short.groupBy("set").agg(F.min("first").alias("earliest")), "set").where(
-        F.col("first") > F.col("earliest")).select(F.col("first").alias("place"))
-    compared = lines.where(~few)
+    def keys(places: DataFrame) -> DataFrame:
+        return lines.select("key", F.col("first").alias("place")).join(places, "place").select("key").distinct()
 
     # Most variants of a frequent line match the earliest one.  Settling those
     # first keeps large families from being compared pair by pair.
-    settled = cut_lineage(verified(_pairs_with_first(compared, t)))
-    near = settled.union(verified(_pairs_with_earlier(compared, settled, t))).union(same_words)
-
-    removed = lines.select("key", "first", "copies").join(near, F.col("first") == F.col("place"), "left").where(
-        "place is not null or copies > 1").select("key", "first", F.col("place").isNotNull().alias("near"))
-    return _lines_with_words(docs, doc_id, text).select("id", "at", "key").join(removed, "key").where(
-        F.col("near") | (F.struct("id", "at") > F.col("first"))).select("id", "at")
+    settled = stored(keys(verified(_pairs_with_first(lines, t))).withColumn("settled", F.lit(True)))
+    near = settled.select("key").union(keys(verified(_pairs_with_earlier(lines, settled, t))))
+    removed = lines.select("key", "first", "copies").join(
+        near.withColumn("near", F.lit(True)), "key", "left").where("near or copies > 1").select(
+            "key", "first", F.col("near").isNotNull().alias("near"))
+    return _map_lines(docs, doc_id, text, "key long", lambda found: [_keys(found)]).join(removed, "key").where(
+        F.col("near") | (place > F.col("first"))).select("id", "at")
 
 
 def _removed_per_document(docs: DataFrame, doc_id: str, text: str, rules: LineRules) -> DataFrame:
