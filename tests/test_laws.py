@@ -180,3 +180,13 @@ def test_incidents_match_model(spark, folder):
     got = {(r[0], int(r[1].timestamp() * 1000), int(r[2].timestamp() * 1000), r[3], r[4])
            for r in P.alert_incidents(spark, d).collect()}
     assert got == _incidents_model(alert_rows, members)
+
+
+def test_running_fold_persists_no_running_texts(spark):
+    records = spark.sql("""SELECT 0 AS kafka_partition, id AS kafka_offset, timestamp_seconds(id * 1800) AS ingest_time,
+        7 AS age, string(id) AS label, 'r' AS remark, 'v' AS value, '1' AS voice_value FROM range(4)""")
+    folded = Ro.fold_records_running(records)
+    plan = folded._jdf.queryExecution().withCachedData().toString()
+    assert "InMemoryRelation" in plan
+    assert not [line for line in plan.split("\n") if "InMemoryRelation" in line and "_w_label" in line]
+    assert [r.label for r in folded.orderBy("k").collect()] == ["0", "01", "012", "0123"]
