@@ -3,7 +3,7 @@
 Each stage takes the session, the documents its predecessor kept and the
 folder of landed tables.  Its result is written as Parquet to the shared
 checkpoint folder and read again, so a lost executor costs one stage's work
-at most.
+at most, and its shuffle files are dropped as its queries end.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm import decontamination, line_dedup, packing, quality, simhash
 from streamlens.llm.jobs import SEQUENCE_TOKENS, table, word_tokenizer
-from streamlens.session import scratch_path
+from streamlens.session import scratch_path, shuffles_freed
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     rows = table(spark, folder, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
-        stage(spark, rows, folder).write.parquet(path)
+        with shuffles_freed(spark):
+            stage(spark, rows, folder).write.parquet(path)
         rows = spark.read.parquet(path)
     return rows
