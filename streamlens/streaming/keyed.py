@@ -11,40 +11,69 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-# Shipped by value: executors need pandas, not this package.
+# Shipped by value: executors need numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class KeyState:
-    """What one key remembers: a list of rows, and timers in event time."""
+    """What one key remembers: a list of rows, and times to wake at in event time.
+
+    Every call to Spark's state is a message to another process.  Rows are
+    therefore read once per callback, and the times are stored as packed
+    lists, with a timer of Spark's for the earliest of each list only.
+    """
 
     def __init__(self, handle: StatefulProcessorHandle, schema: str):
         self._handle, self._rows = handle, handle.getListState("rows", schema)
+        self._times = handle.getListState("times", "packed binary")
+        self.start_callback()
+
+    def start_callback(self) -> None:
+        """Forget what was read for another key."""
+        self._read: list[tuple] | None = None
 
     def rows(self) -> list[tuple]:
-        return list(self._rows.get()) if self._rows.exists() else []
+        if self._read is None:
+            self._read = list(self._rows.get()) if self._rows.exists() else []
+        return list(self._read)
 
     def append(self, rows: list[tuple]) -> None:
         if rows:
             self._rows.appendList(rows)
+            if self._read is not None:
+                self._read += rows
 
     def replace(self, rows: list[tuple]) -> None:
         if rows:
             self._rows.put(rows)
-        else:
+        elif self._read != []:
             self._rows.clear()
+        self._read = list(rows)
 
     def wake_at(self, times_ms: Iterable[int]) -> None:
         """Call ``on_timer`` once the watermark reaches each time; equal times are one timer."""
-        for time_ms in set(times_ms):
-            self._handle.registerTimer(int(time_ms))
+        times = np.unique(np.fromiter(times_ms, np.int64))
+        if len(times):
+            self._times.appendValue((times.tobytes(),))
+            self._handle.registerTimer(int(times[0]))
+
+    def take_due(self, watermark_ms: int) -> list[int]:
+        """The times that the watermark has reached, in order; they are forgotten."""
+        packed = [np.frombuffer(p, np.int64) for p, in self._times.get()] if self._times.exists() else []
+        times = np.unique(np.concatenate(packed)) if packed else np.zeros(0, np.int64)
+        due = int(np.searchsorted(times, watermark_ms, side="right"))
+        if due:
+            self._times.clear()
+            self.wake_at(times[due:])
+        return times[:due].tolist()
 
 
 class _Processor(StatefulProcessor):
@@ -55,12 +84,16 @@ class _Processor(StatefulProcessor):
         self.state = KeyState(handle, self.schema)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        self.state.start_callback()
         out = self.on_rows(key, pd.concat(list(rows), ignore_index=True), self.state)
         return iter([] if out is None else [out])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        out = self.on_timer(key, expiredTimerInfo.getExpiryTimeInMs(), self.state)
-        return iter([] if out is None else [out])
+        self.state.start_callback()
+        for time_ms in self.state.take_due(timerValues.getCurrentWatermarkInMs()):
+            out = self.on_timer(key, time_ms, self.state)
+            if out is not None:
+                yield out
 
     def close(self) -> None:
         pass

@@ -3,6 +3,7 @@
 import pytest
 
 from streamlens.plans import logs as P
+from streamlens.streaming.keyed import KeyState
 from streamlens.streaming.timer_alerts import OUTPUT_SCHEMA, ExactTimerAlertJob, timer_alert_stream
 from tests.compare import assert_same, to_pandas
 from tests.conftest import data_dir
@@ -67,3 +68,41 @@ def test_exact_timer_job_stopped_and_resumed_equals_one_pass(spark, tmp_path, fo
     assert_same(job.alerts(spark), to_pandas(P.log_timer_alerts(spark, d)))
     # Old snapshots are deleted: two of each run stay.
     assert len(list((tmp_path / "state" / "buffer").glob("batch_id=*"))) <= 4
+
+
+class _Handle:
+    """A key's state in memory, which counts the calls it gets."""
+
+    def __init__(self):
+        self.lists, self.timers, self.calls = {}, [], 0
+
+    def getListState(self, name, schema):
+        handle, rows = self, self.lists.setdefault(name, [])
+
+        class Rows:
+            def __getattr__(self, call):
+                handle.calls += 1
+                return {"exists": lambda: bool(rows), "get": lambda: iter(list(rows)), "clear": rows.clear,
+                        "appendValue": rows.append, "appendList": rows.extend}[call]
+        return Rows()
+
+    def registerTimer(self, time_ms):
+        self.calls += 1
+        self.timers.append(time_ms)
+
+
+def test_many_wake_times_of_a_key_take_few_calls():
+    handle = _Handle()
+    state = KeyState(handle, "n int")
+    state.append([(1,), (2,)])
+    state.wake_at(range(5000, 0, -1))
+    state.wake_at([7, 7, 9000])
+    released = []
+    state.start_callback()
+    for time_ms in state.take_due(4000):
+        released.append((time_ms, state.rows()))
+        state.replace([])
+    assert released == [(1, [(1,), (2,)])] + [(t, []) for t in range(2, 4001)]
+    assert handle.timers == [1, 7, 4001] and handle.calls < 20
+    assert state.take_due(4000) == []
+    assert state.take_due(9000) == [*range(4001, 5001), 9000]
