@@ -22,6 +22,7 @@ from streamlens.session import scratch_path
 
 CELLS = 1 << 16  # words are hashed to so many features
 SLOT = 32        # rows of a matrix that are summed over tasks together
+TOGETHER = 128   # passages that are multiplied at once
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ def _rarity(hashed: DataFrame) -> np.ndarray:
         holders = np.zeros(CELLS, np.int64)
         for batch in batches:
             flat, offsets = _word_lists(batch)
-            for start, end in zip(offsets[:-1], offsets[1:]):
-                holders[np.unique(flat[start:end] & (CELLS - 1))] += 1
+            found = np.sort(np.repeat(np.arange(len(batch)) * CELLS, np.diff(offsets)) + (flat & (CELLS - 1)))
+            holders += np.bincount(found[np.diff(found, prepend=-1) > 0] & (CELLS - 1), minlength=CELLS)
         cells = np.flatnonzero(holders)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(holders[cells])], ["cell", "n"])
 
@@ -69,9 +70,9 @@ def _passages(flat: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np
     """Cells of successive passages, a row each and some rows at a time; CELLS fills up short ones."""
     starts = np.concatenate([np.arange(a, b, length) for a, b in zip(offsets[:-1], offsets[1:])] or [offsets[:0]])
     ends = np.repeat(offsets[1:], -(-np.diff(offsets) // length))
-    for at in range(0, len(starts), 256):
-        places = starts[at:at + 256, None] + np.arange(length)
-        inside = places < ends[at:at + 256, None]
+    for at in range(0, len(starts), TOGETHER):
+        places = starts[at:at + TOGETHER, None] + np.arange(length)
+        inside = places < ends[at:at + TOGETHER, None]
         yield np.where(inside, flat[np.where(inside, places, 0)] & (CELLS - 1), CELLS)
 
 
@@ -96,19 +97,22 @@ def singular_directions(texts: DataFrame, idf: np.ndarray, row_of: np.ndarray, l
     squares, row_of = np.append(idf ** 2, 0).astype(np.float32), np.append(row_of, width)
     for _ in range(3):
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            table = np.concatenate([basis * weight[:width, None], np.zeros_like(basis[:1])])
+            table = basis * weight[:width, None]
             total = np.zeros_like(table)
             for batch in batches:
                 flat, offsets = _word_lists(batch)
                 for cells in _passages(flat, offsets, length):
                     rows = row_of[cells]
-                    product = _row_sums(table, rows) / np.maximum(squares[cells].sum(1), 1e-9)[:, None]
-                    seen = np.zeros(width + 1, bool)
-                    seen[rows] = True
+                    passage, place = np.nonzero(rows < width)
+                    known = rows[passage, place]
+                    seen = np.zeros(width, bool)
+                    seen[known] = True
                     used = np.flatnonzero(seen)
-                    places = (np.cumsum(seen) - 1)[rows] + np.arange(len(rows))[:, None] * len(used)
-                    counts = np.bincount(places.ravel(), minlength=len(rows) * len(used)).reshape(len(rows), -1)
-                    total[used] += counts.astype(np.float32).T @ product * weight[used, None]
+                    counts = np.bincount(passage * len(used) + (np.cumsum(seen) - 1)[known],
+                                         minlength=len(rows) * len(used)).reshape(len(rows), len(used)).astype(
+                                             np.float32)
+                    product = counts @ table[used] / np.maximum(squares[cells].sum(1), 1e-9)[:, None]
+                    total[used] += counts.T @ product * weight[used, None]
             slots = range(0, width, SLOT)
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(
                 [total[a:min(a + SLOT, width)].tobytes() for a in slots], pa.binary())], ["slot", "part"])
@@ -148,6 +152,31 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _previous(rows: np.ndarray) -> np.ndarray:
+    """For each place, the last earlier one with the same value, or -1."""
+    order = np.argsort(rows, kind="stable")
+    before = np.full(len(rows), -1)
+    same = np.flatnonzero(rows[order[1:]] == rows[order[:-1]])
+    before[order[same + 1]] = order[same]
+    return before
+
+
+def _shared_words(rows: np.ndarray, before: np.ndarray, times: np.ndarray, low: np.ndarray,
+                  high: np.ndarray) -> np.ndarray:
+    """Per stretch from ``low`` to ``high``, the sum of ``times`` over its different values."""
+    first = int(low[0])  # stretches are in order
+    found = times[rows[first:high[-1]]]
+    at = np.flatnonzero(found)
+    place = at + first
+    begin = np.searchsorted(place, low)
+    n = np.searchsorted(place, high) - begin
+    stretch = np.repeat(np.arange(len(low)), n)
+    own = np.arange(len(stretch)) + (begin - np.cumsum(n) + n)[stretch]
+    # A value counts where it stands first in the stretch.
+    new = before[place[own]] < low[stretch]
+    return np.bincount(stretch[new], found[at[own[new]]], len(low))
+
+
 def common_words(item: list[int], passage: list[int]) -> list[int]:
     """Places in ``item`` of one longest common subsequence with ``passage``."""
     masks: dict[int, int] = {}
@@ -214,12 +243,13 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
     pieces = [(size, np.array(owners), _unit(np.array(vectors)).T) for size, (owners, vectors) in latent.items()]
     item_words = [w.tolist() for w in known["words"]]
     item_rows = [row_of[w & (CELLS - 1)] for w in known["words"]]
+    item_cells, item_times = zip(*[np.unique(r, return_counts=True) for r in item_rows])
     all_rows, lengths = np.concatenate(item_rows), np.array([len(w) for w in item_rows])
     first_row = np.cumsum(lengths) - lengths
     names = known["item"].tolist()
 
-    def candidates(rows: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(start, end, item, cosine) of the passages that resemble a piece of an item."""
+    def candidates(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, int, np.ndarray]]:
+        """(item, starts, length, cosines) of the passages that resemble a piece of an item."""
         present = np.zeros(len(used) + 1, bool)
         present[rows] = True
         # Items with too few words anywhere in the document cannot match.
@@ -236,29 +266,37 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
                 elif at:
                     break  # the last block stands in the passage before
                 cosine = _unit(sums) @ vectors[:, mine]
-                for passage, piece in zip(*np.nonzero(cosine >= rules.min_cosine)):
-                    start = at + int(passage) * size
-                    yield start, start + 2 * size, int(owners[mine[piece]]), float(cosine[passage, piece])
+                near = cosine >= rules.min_cosine
+                for piece in np.flatnonzero(near.any(0)):
+                    passages = np.flatnonzero(near[:, piece])
+                    yield int(owners[mine[piece]]), at + passages * size, 2 * size, cosine[passages, piece]
+
+    def verify(near: np.ndarray, item: int, cosine: float, best: dict[int, tuple[float, float]]) -> None:
+        own = item_words[item]
+        places = common_words(own, near.tolist())
+        tail = min(rules.answer_words, len(own))
+        if len(places) >= rules.min_common * len(own) and sum(
+                p >= len(own) - tail for p in places) >= rules.min_answer * tail:
+            found = (len(places) / len(own), cosine)
+            best[item] = max(best.get(item, found), found)
 
     def matches(words: np.ndarray) -> Iterator[tuple[int, float, float]]:
         rows = row_of[words & (CELLS - 1)]
-        present = np.zeros(len(used) + 1, bool)
+        before = None
+        times = np.zeros(len(used) + 1, np.int64)
         best: dict[int, tuple[float, float]] = {}
-        for start, end, item, cosine in candidates(rows):
+        for item, starts, length, cosines in candidates(rows):
+            if before is None:
+                before = _previous(rows)
             own = item_words[item]
             # The item may begin before the passage or end after it.
-            near = slice(max(0, start - len(own)), end + len(own))
-            present[rows[near]] = True
-            shared = np.count_nonzero(present[item_rows[item]])
-            present[rows[near]] = False
-            if shared < rules.min_common * len(own):
-                continue  # too few words in common in any order
-            places = common_words(own, words[near].tolist())
-            tail = min(rules.answer_words, len(own))
-            if len(places) >= rules.min_common * len(own) and sum(
-                    p >= len(own) - tail for p in places) >= rules.min_answer * tail:
-                found = (len(places) / len(own), cosine)
-                best[item] = max(best.get(item, found), found)
+            low, high = np.maximum(starts - len(own), 0), starts + length + len(own)
+            times[item_cells[item]] = item_times[item]
+            shared = _shared_words(rows, before, times, low, high)
+            times[item_cells[item]] = 0
+            # Others have too few words in common in any order.
+            for k in np.flatnonzero(shared >= rules.min_common * len(own)):
+                verify(words[low[k]:high[k]], item, float(cosines[k]), best)
         for item, (common, score) in best.items():
             yield item, score, common
 
