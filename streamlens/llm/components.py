@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.session import checkpoint_root, scratch_path
+from streamlens.session import checkpoint_root, scratch_path, shuffles_freed
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -23,6 +27,28 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def interim_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stored` for rows that only the steps inside the block need.
+
+    Their files are removed when the block ends, and each query inside it
+    drops its shuffle files, so that a job takes the disk of its largest step.
+    """
+    root, number = scratch_path(spark, "interim"), count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{root}/{next(number)}"
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        with shuffles_freed(spark):
+            yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _towards_smallest(links: DataFrame, only_larger: bool) -> DataFrame:
     """Relink each node's neighbours to the smallest node next to it.
 

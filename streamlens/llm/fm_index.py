@@ -8,26 +8,33 @@ from __future__ import annotations
 
 import numpy as np
 
+from streamlens.llm.phrase_index import stable_order
+
 
 class FmIndex:
-    """Finds patterns of up to 16 symbols; symbol 0 separates sequences and never matches."""
+    """Finds other places of the text's own patterns of ``length`` symbols, 4 to 16; symbol 0 separates sequences."""
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, length: int):
         n = len(symbols)
-        self.names, text = np.unique(symbols, return_inverse=True)
-        order, rank = np.argsort(text, kind="stable"), text.astype(np.int64)
+        self.length = length
+        self.known_symbols = 8 if length >= 8 else 4  # the intervals of so many are known from sorting
+        names, text = np.unique(symbols, return_inverse=True)
+        rank = text = text.astype(np.int64)
         for width in (1, 2, 4, 8):  # suffixes sorted by twice as many symbols each time
+            if width == self.known_symbols:
+                self.known, self.known_size = rank, np.bincount(rank)
             after = np.zeros(n, np.int64)
-            after[:n - width] = rank[width:] + 1
+            after[:max(0, n - width)] = rank[width:] + 1
             key = rank * (n + 2) + after
-            order = np.argsort(key, kind="stable")
+            order = stable_order(key, (n + 2) ** 2)
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) > 0)
         self.order = order
-        self.first = np.searchsorted(text[order], np.arange(len(self.names)))
-        row = text[order - 1].astype(np.int64)  # the symbol before each suffix
+        self.first = np.searchsorted(text[order], np.arange(len(names)))
+        self.text, self.known_low = text, np.cumsum(self.known_size) - self.known_size
+        row = text[order - 1]  # the symbol before each suffix
         self.levels = []
-        for bit in range(max(1, int(len(self.names) - 1).bit_length()) - 1, -1, -1):
+        for bit in range(max(1, int(len(names) - 1).bit_length()) - 1, -1, -1):
             ones = (row >> bit) & 1 == 1
             packed = np.zeros(n // 64 + 1, np.uint64)
             raw = np.packbits(ones, bitorder="little")
@@ -35,7 +42,7 @@ class FmIndex:
             before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)[:-1]])
             self.levels.append((bit, packed, before, n - int(ones.sum())))
             row = np.concatenate([row[~ones], row[ones]])
-        self.base = self._walk(np.arange(len(self.names)), np.zeros(len(self.names), np.int64))
+        self.base = self._walk(np.arange(len(names)), np.zeros(len(names), np.int64))
 
     def _walk(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Follow positions down the wavelet matrix along their symbols' bits."""
@@ -45,24 +52,24 @@ class FmIndex:
             at = np.where((symbol >> bit) & 1, zeros + ones, at - ones)
         return at
 
-    def intervals(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per pattern (a row), how many last symbols match and the interval of suffixes where they do."""
-        many = len(patterns)
-        low, high = np.zeros(many, np.int64), np.full(many, len(self.order), np.int64)
-        length, live = np.zeros(many, np.int64), np.arange(many)
-        for column in range(patterns.shape[1] - 1, -1, -1):
-            wanted = patterns[live, column]
-            symbol = np.minimum(np.searchsorted(self.names, wanted), len(self.names) - 1)
+    def intervals(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per pattern, which starts at one of ``places`` of the text, the interval of suffixes that begin with it.
+
+        The search begins with the known interval of the pattern's last symbols.
+        """
+        before = self.length - self.known_symbols
+        last = self.known[places + before]
+        low = self.known_low[last]
+        high = low + self.known_size[last]
+        for back in range(before - 1, -1, -1):
+            symbol = self.text[places + back]
             start = self.first[symbol] - self.base[symbol]
-            a, b = start + self._walk(symbol, low[live]), start + self._walk(symbol, high[live])
-            found = (a < b) & (self.names[symbol] == wanted) & (wanted != 0)
-            live, a, b = live[found], a[found], b[found]
-            low[live], high[live] = a, b
-            length[live] += 1
-        return length, low, high
+            low, high = start + self._walk(symbol, low), start + self._walk(symbol, high)
+        return low, high
 
     def least(self, values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The smallest of ``values`` (one per symbol) over each non-empty interval."""
-        pairs, back = np.unique(np.stack([low, high], 1), axis=0, return_inverse=True)
+        many = len(self.order) + 1
+        pairs, back = np.unique(low * many + high, return_inverse=True)
         sorted_values = np.append(values[self.order], np.iinfo(np.int64).max)
-        return np.minimum.reduceat(sorted_values, pairs.ravel())[::2][back.ravel()]
+        return np.minimum.reduceat(sorted_values, np.column_stack(np.divmod(pairs, many)).ravel())[::2][back]
