@@ -10,29 +10,20 @@ pairs inside the join, and the rest are verified on the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from streamlens.llm.components import interim_storage, stored
-from streamlens.llm.tokens import SPACE, Words, split_texts, text_slices
+from streamlens.llm.text import SPACE_CONTROLS
 
 CELLS = 1 << 17
-PLACE_STEP = 2654435761
-SLICES = 4
-# Odd factors that turn one hash of a word into several.
-MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
-                   0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
-WORD_ENDS = np.arange(256, dtype=np.uint8)
-WORD_ENDS[[9, 11, 12, 13]] = SPACE
+SLICES = 2
+BITS = ["bits", "bits1", "bits2", "bits3"]
+LONG_LINE = 64  # words beyond which 64 cells tell too few lines apart
 
 
 @dataclass(frozen=True)
@@ -40,167 +31,77 @@ class LineRules:
     similarity: float = 0.8  # Jaccard similarity of the sets of words
 
 
-class LineSets(NamedTuple):
-    """The lines with a word of several texts, and their different words from rare to common."""
+def _spaced(text: str, controls: str) -> Column:
+    """The text with plain spaces in place of ``controls``."""
+    return reduce(lambda out, c: F.replace(out, F.lit(c), F.lit(" ")), controls, F.col(text))
 
-    text: np.ndarray    # per line, the place of its text
-    at: np.ndarray      # per line, its number in the text
-    hashes: np.ndarray  # the words' hashes, line after line
-    starts: np.ndarray  # per line, where its words start
-    n: np.ndarray       # per line, how many it has
 
+def _cell(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(CELLS - 1).cast("int")
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * MIXERS[1]
-    x = (x ^ (x >> np.uint64(27))) * MIXERS[2]
-    return x ^ (x >> np.uint64(31))
 
-
-def _hashes(found: Words) -> np.ndarray:
-    """A hash of each different word: its bytes, each times a factor of its position, summed up and mixed."""
-    offsets = np.frombuffer(found.names.buffers()[1], np.int64)[:len(found.names) + 1]
-    raw = np.frombuffer(found.names.buffers()[2], np.uint8)[:offsets[-1]]
-    factors = _mixed(np.arange(1, np.diff(offsets).max() + 1, dtype=np.uint64) * MIXERS[0]) | np.uint64(1)
-    position = np.arange(len(raw)) - np.repeat(offsets[:-1], np.diff(offsets))
-    return _mixed(np.add.reduceat((raw + np.uint64(1)) * factors[position], offsets[:-1]))
-
-
-def line_sets(texts: pa.Array, rarity: np.ndarray | None = None) -> LineSets:
-    """``rarity`` tells how common the words of each hash cell are; without it words have no useful order."""
-    found = split_texts(texts, WORD_ENDS)
-    if not len(found.codes):
-        return LineSets(*[np.zeros(0, np.int64)] * 5)
-    hashes = _hashes(found)
-    order = np.lexsort((hashes, rarity[hashes % CELLS])) if rarity is not None else np.arange(len(hashes))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    pairs = np.sort(found.phrase * len(order) + rank[found.codes])
-    line, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(order))
-    starts = np.flatnonzero(np.diff(line, prepend=-1))
-    breaks = pc.fill_null(pc.count_substring(texts, "\n"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    first = np.cumsum(breaks + 1) - breaks - 1
-    text = np.searchsorted(first, line[starts], side="right") - 1
-    return LineSets(text, line[starts] - first[text], hashes[order][word], starts,
-                    np.diff(np.append(starts, len(line))))
-
-
-def _keys(lines: LineSets) -> np.ndarray:
-    """Per line, a hash of its set of words."""
-    return np.add.reduceat(lines.hashes, lines.starts).view(np.int64)
-
-
-def _map_lines(docs: DataFrame, doc_id: str, text: str, schema: str, columns: Callable[[LineSets], list],
-               rarity: np.ndarray | None = None, places: np.ndarray | None = None) -> DataFrame:
-    """(id, at, ...) of every line that has a word, with ``columns`` of ``schema``.
-
-    ``places`` (see :func:`_place_cells`) leaves out most other lines.
-    """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if places is not None:
-                batch = batch.filter(pa.array(_listed(places, batch.column("hash").to_numpy(), -1)))
-            for part in text_slices(batch):
-                lines = line_sets(part.column("text"), rarity)
-                if places is not None:
-                    lines = _only(lines, _listed(places, part.column("hash").to_numpy()[lines.text], lines.at))
-                if len(lines.n):
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(lines.text)), pa.array(lines.at.astype(np.int32)),
-                         *map(pa.array, columns(lines))], names)
-
-    source = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("hash"), F.col(text).alias("text"))
-    fields = StructType([source.schema["id"], *StructType.fromDDL("at int, " + schema)])
-    names = fields.names
-    return source.mapInArrow(cut, fields)
-
-
-def _only(lines: LineSets, keep: np.ndarray) -> LineSets:
-    n = lines.n[keep]
-    return LineSets(lines.text[keep], lines.at[keep], lines.hashes[np.repeat(keep, lines.n)], np.cumsum(n) - n, n)
-
-
-def _place_cells(places: DataFrame) -> np.ndarray:
-    """Bits that are set for all of ``places`` and their documents and for few others.
-
-    There are at least eight bits a place, up to 32 MB; beyond that more lines pass.
-    """
-    size = 1 << min(28, max(17, (8 * places.count()).bit_length()))
-    cell = F.xxhash64("place.id").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).bitwiseAND(size - 1) + 1
-    cells = places.select("place", F.explode(F.array(F.col("place.at").cast("long"), F.lit(-1).cast("long"))).alias("at")).select(
-        cell.alias("cell"))
-    table = np.zeros(size // 8, np.uint8)
-    for block, bits in cells.groupBy(F.bitmap_bucket_number("cell")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("cell"))).collect():
-        table[(block - 1) * 4096:block * 4096] = np.frombuffer(bits, np.uint8)
-    return table
-
-
-def _listed(places: np.ndarray, hashes: np.ndarray, at: np.ndarray | int) -> np.ndarray:
-    cell = (hashes ^ (np.int64(PLACE_STEP) * at)) & (len(places) * 8 - 1)
-    return (places[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def _rarity(docs: DataFrame, text: str) -> np.ndarray:
-    """Per hash cell, how common its words are, on a log scale.
+def _rarity(docs: DataFrame, text: str) -> Column:
+    """An array that tells per hash cell how common its words are, on a log scale.
 
     Any fixed order of words gives the same matches; this one keeps common
     words out of the compared prefixes.  All lines of all documents count,
     and the array's size does not depend on their number.  Only cells with a
     single occurrence hold 0.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for part in text_slices(batch):
-                found = split_texts(part.column("text"), WORD_ENDS)
-                if len(found.codes):
-                    counts += np.bincount((_hashes(found) % CELLS).astype(np.int64)[found.codes], minlength=CELLS)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "n"])
-
-    cells = docs.select(F.col(text).alias("text")).mapInArrow(count, "cell int, n long").groupBy("cell").agg(
-        F.sum("n").alias("n"))
-    scale = F.least(F.lit(127), F.ceil(F.log2("n") * 4)).cast("int")
-    packed = cells.groupBy(F.shiftright("cell", 8).alias("block")).agg(
-        F.collect_list(F.col("cell").bitwiseAND(255) * 128 + scale).alias("entries"))
-    table = np.zeros(CELLS, np.int8)
-    for block, entries in packed.collect():
-        entries = np.array(entries)
-        table[block * 256 + entries // 128] = entries % 128
-    return table
-
-
-def _sketches(lines: LineSets, rarity: np.ndarray, t: float) -> list:
-    """Columns key, n, bits, marks and prefix of each line.
-
-    ``bits`` is the parity of the words in each of 64 cells: sets differ in at
-    least as many words as bits.  Each of the ``marks`` joins two minimum
-    hashes, so similar lines mostly share one.  ``prefix`` holds 31 bits of
-    each compared word, which are enough to meet in a join whose pairs are
-    verified; 0 stands for a word that occurs once in the corpus.  A set so
-    small that one word more or less is too much has no prefix.
+    words = docs.select(F.explode(F.split(_spaced(text, SPACE_CONTROLS), " ")).alias("word"))
+    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    scale = ["0"] * CELLS
+    for cell, level in counts.select("cell", F.least(F.lit(127), F.ceil(F.log2("n") * 4)).cast("int")).collect():
+        scale[cell] = str(level)
+    # One text that Spark turns into a constant array is planned much faster than a literal per cell.
+    return F.split(F.lit(",".join(scale)), ",").cast("array<int>")
+
+
+def _cut_lines(docs: DataFrame, doc_id: str, text: str, rarity: Column, t: float) -> DataFrame:
+    """Every line that has a word: its place, its text and what the join compares.
+
+    ``key`` is a hash of the set of words.  The ``bits`` are the parity of the
+    words in each of 64 cells: sets differ in at least as many words as bits.
+    Long lines have 256 cells; the other columns hold three quarters of them,
+    and ``bits`` the four quarters laid over each other.
+    Each of the ``marks`` joins two words that similar lines mostly share.
+    ``prefix`` holds 31 bits of each compared word, which are enough to meet
+    in a join whose pairs are verified; 0 stands for a word that occurs once
+    in the corpus.  A set so small that one word more or less is too much has
+    no prefix.
     """
-    h, starts, n = lines.hashes, lines.starts, lines.n
-    bits = np.bitwise_xor.reduceat(np.uint64(1) << (h >> np.uint64(58)), starts).view(np.int64)
-    least = [np.minimum.reduceat((h ^ (h >> np.uint64(29))) * m, starts) for m in MIXERS]
-    marks = np.stack([(a * MIXERS[0] + b) * MIXERS[1] >> np.uint64(32) for a, b in zip(least[::2], least[1::2])], axis=1)
-    size = np.where(n < (n + 1) * t - 1e-9, 0, n - np.ceil(n * t - 1e-9).astype(np.int64) + 1)
-    compared = np.arange(len(h)) - np.repeat(starts, n) < np.repeat(size, n)
-    token = np.where(rarity[h % CELLS] > 0, np.maximum(h >> np.uint64(20) & np.uint64((1 << 31) - 1), 1), 0)[compared]
-    return [_keys(lines), n.astype(np.int32), bits,
-            pa.ListArray.from_arrays(pa.array(np.arange(0, marks.size + 1, marks.shape[1], dtype=np.int32)),
-                                     pa.array(marks.ravel().astype(np.uint32).view(np.int32))),
-            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
-                                     pa.array(token.astype(np.int32)))]
-
-
-def _different_lines(docs: DataFrame, doc_id: str, text: str, rarity: np.ndarray, t: float) -> DataFrame:
+    lines = docs.select(F.col(doc_id).alias("id"), F.posexplode(
+        F.split(_spaced(text, SPACE_CONTROLS.replace("\n", "")), "\n")).alias("at", "line")).where(F.trim("line") != "")
+    hashed = lines.withColumn("words", F.sort_array(F.array_remove(F.array_distinct(
+        F.transform(F.split("line", " "), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))))
+    n = F.size("words")
+    ordered = hashed.withColumn("n", n).withColumn("ordered", F.sort_array(F.transform("words", lambda h: F.shiftleft(
+        F.coalesce(F.get(rarity, _cell(h)), F.lit(0)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8)))))
+    compared = F.when(F.col("n") < (F.col("n") + 1) * F.lit(t) - F.lit(1e-9), 0).otherwise(
+        F.col("n") - F.ceil(F.col("n") * F.lit(t) - F.lit(1e-9)) + 1).cast("int")
+    token = lambda w: F.when(w >= 1 << 56, F.greatest(w.bitwiseAND((1 << 31) - 1), F.lit(1))).otherwise(0).cast("int")
+
+    def parity(cells: Callable[[Column], Column] | None = None) -> Column:
+        def add(bits: Column, h: Column) -> Column:
+            changed = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))
+            return F.when(cells(h), changed).otherwise(bits) if cells else changed
+        return F.aggregate("words", F.lit(0).cast("long"), add)
+
+    quarters = [F.when(F.col("n") > LONG_LINE, parity(lambda h, k=k: h.bitwiseAND(192) == k * 64)).otherwise(
+        F.lit(0).cast("long")).alias(BITS[k]) for k in (1, 2, 3)]
+    return ordered.select(
+        "id", "at", "line", F.xxhash64("words").alias("key"), "n", parity().alias("bits"), *quarters,
+        F.array(F.hash(F.get("words", F.lit(0)), F.get("words", F.lit(1))),
+                F.hash(F.get("words", F.col("n") - 1), F.get("words", F.col("n") - 2)),
+                F.hash(F.get("ordered", F.lit(0)), F.get("ordered", F.lit(1)))).alias("marks"),
+        F.transform(F.slice("ordered", F.lit(1), compared), token).alias("prefix"))
+
+
+def _different_lines(cut: DataFrame) -> DataFrame:
     """One row per different set of words: its first place, its copies and what the join compares."""
-    lines = _map_lines(docs, doc_id, text, "key long, n int, bits long, marks array<int>, prefix array<int>",
-                       lambda found: _sketches(found, rarity, t), rarity)
-    return lines.groupBy("key").agg(
+    return cut.groupBy("key").agg(
         F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.first(F.struct("n", "bits", "marks", "prefix")).alias("sketch")).select("key", "first", "copies", "sketch.*")
+        F.first(F.struct("n", *BITS, "marks", "prefix")).alias("sketch")).select("key", "first", "copies", "sketch.*")
 
 
 def _position(side: str) -> Column:
@@ -215,9 +116,11 @@ def _least_shared(t: float) -> Column:
 def _may_match(t: float) -> Column:
     """Whether ``lead`` is earlier than ``own`` and neither length nor bitmap tells them apart."""
     n, m = F.col("own.n"), F.col("lead.n")
-    apart = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("lead.bits")))
-    return (((n + m - apart) / 2 >= _least_shared(t))
-            & (n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
+    bits, *quarters = [F.col(f"own.{b}").bitwiseXOR(F.col(f"lead.{b}")) for b in BITS]
+    apart = F.when(F.least(n, m) > LONG_LINE, reduce(Column.__add__, map(F.bit_count, [
+        reduce(Column.bitwiseXOR, quarters, bits), *quarters]))).otherwise(F.bit_count(bits))
+    return ((n >= m * F.lit(t) - F.lit(1e-9)) & (m >= n * F.lit(t) - F.lit(1e-9))
+            & ((n + m - apart) / 2 >= _least_shared(t))
             & (F.struct("own.id", "own.at") > F.struct("lead.id", "lead.at")))
 
 
@@ -228,20 +131,21 @@ def _places(pairs: DataFrame) -> DataFrame:
 
 def _pairs_with_first(lines: DataFrame, t: float) -> DataFrame:
     """(place, earlier): each line with the earliest line that shares a mark."""
-    marked = lines.select("first.id", "first.at", "n", "bits", F.explode("marks").alias("mark"))
-    return _places(marked.withColumn("lead", F.min(F.struct("id", "at", "n", "bits")).over(
+    marked = lines.select("first.id", "first.at", "n", *BITS, F.explode("marks").alias("mark"))
+    return _places(marked.withColumn("lead", F.min(F.struct("id", "at", "n", *BITS)).over(
         Window.partitionBy("mark"))).alias("own").where(_may_match(t)))
 
 
-def _pairs_with_earlier(lines: DataFrame, settled: DataFrame, t: float) -> DataFrame:
+def _pairs_with_earlier(lines: DataFrame, settled: DataFrame, t: float, part: int) -> DataFrame:
     """(place, earlier): each line that is not settled with every earlier line that shares a compared word.
 
-    Both sides of the join are the same rows, so that they are shuffled once;
-    the test for settled lines stands inside ``when`` to keep it above that shuffle.
+    Only words of one of the ``SLICES`` parts count.  Both sides of the join
+    are the same rows, so that they are shuffled once; the test for settled
+    lines stands inside ``when`` to keep it above that shuffle.
     """
     marked = lines.where(F.size("prefix") > 0).join(settled, "key", "left")
-    entries = marked.select("first", "n", "bits", "settled", F.posexplode("prefix").alias("i", "token")).where(
-        "token <> 0").select("first.id", "first.at", "n", "bits", F.when(
+    entries = marked.select("first", "n", *BITS, "settled", F.posexplode("prefix").alias("i", "token")).where(
+        (F.col("token") != 0) & (F.col("token") % SLICES == part)).select("first.id", "first.at", "n", *BITS, F.when(
             F.col("settled").isNull(), F.col("i")).otherwise(F.bitwise_not("i")).alias("i"), "token")
     near = F.least(F.col("own.n") - F.col("own.i"), F.col("lead.n") - _position("lead")) >= _least_shared(t)
     wanted = F.when(F.col("own.i") >= 0, near & _may_match(t)).otherwise(F.col("lead.n") < 0)
@@ -263,41 +167,31 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _repeated_lines(docs: DataFrame, doc_id: str, text: str, t: float, keep: Callable[..., DataFrame]) -> DataFrame:
-    rarity = _rarity(docs, text)
-    lines = keep(_different_lines(docs, doc_id, text, rarity, t))
+    cut = keep(_cut_lines(docs, doc_id, text, _rarity(docs, text), t))
+    lines = keep(_different_lines(cut))
     place = F.struct("id", "at")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Places whose words, read from the text again, are similar enough to an earlier line's."""
-        with interim_storage(docs.sparkSession) as keep_shortly:
-            return keep(similar(keep_shortly(pairs), keep_shortly))
-
-    def similar(pairs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
-        places = keep(pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct())
-        found = _map_lines(docs, doc_id, text, "tokens array<long>", lambda lines: [pa.ListArray.from_arrays(
-            np.append(lines.starts, len(lines.hashes)).astype(np.int32), lines.hashes.view(np.int64))],
-            places=_place_cells(places))
-        sets = keep(found.select(place.alias("place"), "tokens").join(places, "place").distinct())
-        earlier = sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("others"))
-        shared = F.size(F.array_intersect("tokens", "others"))
-        # The words travel with every pair; one slice of the pairs after another keeps little of that on disk.
-        slices = [keep(pairs.where(F.pmod(F.hash("place"), F.lit(SLICES)) == k).join(sets, "place").join(
-            earlier, "earlier").where(
-                shared >= F.lit(t) * (F.size("tokens") + F.size("others") - shared) - F.lit(1e-9)
-            ).select("place").distinct()) for k in range(SLICES)]
-        return reduce(DataFrame.union, slices)
-
-    def keys(places: DataFrame) -> DataFrame:
-        return lines.select("key", F.col("first").alias("place")).join(places, "place").select("key").distinct()
+        """Keys of the lines whose words are similar enough to an earlier line's."""
+        places = pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct()
+        texts = keep(cut.select(place.alias("place"), "line").join(places, "place").distinct())
+        sets = texts.select("place", F.array_remove(F.array_distinct(F.split("line", " ")), "").alias("words"))
+        earlier = sets.select(F.col("place").alias("earlier"), F.col("words").alias("others"))
+        shared = F.size(F.array_intersect("words", "others"))
+        similar = pairs.join(sets, "place").join(earlier, "earlier").where(
+            shared >= F.lit(t) * (F.size("words") + F.size("others") - shared) - F.lit(1e-9)).select("place").distinct()
+        return lines.select("key", F.col("first").alias("place")).join(similar, "place").select("key").distinct()
 
     # Most variants of a frequent line match the earliest one.  Settling those
     # first keeps large families from being compared pair by pair.
-    settled = keep(keys(verified(_pairs_with_first(lines, t))).withColumn("settled", F.lit(True)))
-    near = settled.select("key").union(keys(verified(_pairs_with_earlier(lines, settled, t))))
+    settled = keep(verified(keep(_pairs_with_first(lines, t))).withColumn("settled", F.lit(True)))
+    # One part of the words after another keeps few of the join's rows on disk.
+    pairs = reduce(DataFrame.union, [keep(_pairs_with_earlier(lines, settled, t, k)) for k in range(SLICES)])
+    near = settled.select("key").union(verified(keep(pairs.distinct())))
     removed = lines.select("key", "first", "copies").join(
         near.withColumn("near", F.lit(True)), "key", "left").where("near or copies > 1").select(
             "key", "first", F.col("near").isNotNull().alias("near"))
-    return _map_lines(docs, doc_id, text, "key long", lambda found: [_keys(found)]).join(removed, "key").where(
+    return cut.select("id", "at", "key").join(removed, "key").where(
         F.col("near") | (place > F.col("first"))).select("id", "at")
 
 
